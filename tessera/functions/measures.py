@@ -7,12 +7,8 @@ from pyspark.sql import functions as F
 
 
 def hours_from_seconds(total_seconds: Column, places: int = 2) -> Column:
-    """Seconds as hours rounded half-up to ``places``, as a double.
-
-    The division and rounding are done on decimals so that halves round up exactly.
-    """
-    exact = total_seconds.cast("decimal(38,0)") / F.lit(3600).cast("decimal(38,0)")
-    return F.round(exact, places).cast("double")
+    """Seconds as hours rounded half-up to ``places``, as a double."""
+    return ratio_half_up(total_seconds, F.lit(3600), places)
 
 
 def round_half_up(c: Column, places: int = 2) -> Column:
@@ -21,9 +17,23 @@ def round_half_up(c: Column, places: int = 2) -> Column:
 
 
 def ratio_half_up(num: Column, den: Column, places: int) -> Column:
-    """``num / den`` rounded half-up to ``places`` as a double; null when ``den`` is 0 or null."""
-    exact = F.try_divide(num.cast("decimal(38,0)"), den.cast("decimal(38,0)"))
-    return F.round(exact, places).cast("double")
+    """``num / den`` of two integers rounded half-up (away from zero) to ``places``, as a double.
+
+    Computed with exact integer division, ``(2 |num| 10^p + |den|) div (2 |den|)``,
+    because a decimal division already rounds its quotient to a fixed scale and a
+    second rounding could then move a value across a half.  Null when ``den`` is 0.
+    """
+    scale = 10**places
+    n = num.cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    q = integral_div(F.abs(n) * F.lit(2 * scale) + F.abs(d), F.abs(d) * F.lit(2))
+    signed = F.when(F.signum(n) * F.signum(d) < 0, -q).otherwise(q)
+    return F.when(d != 0, (signed.cast("decimal(38,0)") / F.lit(scale)).cast("double"))
+
+
+def integral_div(a: Column, b: Column) -> Column:
+    """The exact integral quotient ``a div b``, truncated toward zero, as a long."""
+    return F.call_function("div", a, b)
 
 
 def net_amount(food: Column, alcohol: Column, discount: Column) -> Column:

@@ -278,4 +278,7 @@ def star_paths(folder: str) -> dict[str, str]:
 
 def read_star(spark: SparkSession, folder: str) -> Star:
     paths = star_paths(folder)
-    return Star(**{name: spark.read.parquet(paths[name]) for name in STAR_TABLES})
+    tables = {name: spark.read.parquet(paths[name]) for name in STAR_TABLES}
+    # The year folder name comes back as the last column; restore the declared order.
+    tables["fact"] = tables["fact"].select(*FACT_COLUMNS)
+    return Star(**tables)
