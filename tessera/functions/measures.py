@@ -45,3 +45,14 @@ def whole_number_text(c: Column) -> Column:
     """A figure truncated toward zero and written with ',' between groups of three digits."""
     # A cast to long truncates toward zero; a decimal-to-decimal cast would round.
     return F.format_number(c.cast("long"), 0)
+
+
+def mean_half_up(total: Column, count: Column, scale: int, places: int = 2) -> Column:
+    """Mean ``total / count`` of values with ``scale`` decimal places, rounded half-up exactly.
+
+    The total is scaled to an integer first, so the rounding is exact however many
+    rows are averaged.  Returned as ``decimal(38, places)``.
+    """
+    factor = F.lit(10**scale)
+    ratio = ratio_half_up(total * factor, count * factor, places)
+    return ratio.cast(f"decimal(38,{places})")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera import workspace
+from tessera.plans import restaurant as rm
+from tessera.plans import revenue_reports as rr
 from tessera.plans import star_checks as sc
 from tessera.plans import viewing_reports as vr
 from tessera.plans import warehouse as wh
@@ -217,3 +219,98 @@ def check_star_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = _viewing_sources(spark, tables_dir)
     staged = wh.stage_transactions(src.legacy_txns, src.csv_txns)
     return sc.check_star_unique(stored_star(spark, tables_dir), staged)
+
+
+# ---------------------------------------------------------------------------
+# restaurant model
+
+
+def _model_folder(spark: SparkSession, tables_dir: str) -> str:
+    def build(folder: str) -> None:
+        src = SourceTables(spark, tables_dir)
+        rm.load_restaurant_model(spark, src.visit_extract, src.restaurant_master, folder)
+
+    return workspace.stored_once(spark, "restaurant", tables_dir, build)
+
+
+def stored_model(spark: SparkSession, tables_dir: str) -> rm.RestaurantModel:
+    """The restaurant model loaded from ``tables_dir``, stored once per application."""
+    return rm.read_model(spark, _model_folder(spark, tables_dir))
+
+
+def load_restaurant_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalise the visit export and the restaurant list into nine tables; rows stored per table."""
+    src = SourceTables(spark, tables_dir)
+    folder = workspace.new_version_folder(spark, "restaurant-load")
+    return rm.load_restaurant_model(spark, src.visit_extract, src.restaurant_master, folder)
+
+
+def clean_visit_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every export line cleaned into typed visit, order and payment values."""
+    return rm.clean_visit_extract(SourceTables(spark, tables_dir).visit_extract)
+
+
+def match_restaurant_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each export restaurant name matches the restaurant list."""
+    src = SourceTables(spark, tables_dir)
+    return rm.match_restaurant_names(src.visit_extract, src.restaurant_master).select(*rm.MATCH_COLUMNS)
+
+
+def build_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored restaurant table."""
+    return stored_model(spark, tables_dir).restaurant
+
+
+def build_servers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored server table."""
+    return stored_model(spark, tables_dir).server
+
+
+def map_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each export employee id mapped to one server key, namesakes merged."""
+    return rm.map_employees(rm.server_tuples(SourceTables(spark, tables_dir).visit_extract))
+
+
+def build_restaurant_servers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored restaurant-to-server bridge."""
+    return stored_model(spark, tables_dir).restaurant_server
+
+
+def build_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored customer table."""
+    return stored_model(spark, tables_dir).customer
+
+
+def build_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored visit table."""
+    return stored_model(spark, tables_dir).visit
+
+
+def build_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored order table."""
+    return stored_model(spark, tables_dir).order
+
+
+def build_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored payment table."""
+    return stored_model(spark, tables_dir).payment
+
+
+def restaurant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant: visits, customers, loyalty customers and net spent."""
+    return rr.restaurant_summary(stored_model(spark, tables_dir))
+
+
+def recent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant revenue, mean net and mean party size over the two latest years."""
+    return rr.recent_sales(stored_model(spark, tables_dir))
+
+
+def state_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue per year for Florida restaurants."""
+    return rr.state_revenue_trend(stored_model(spark, tables_dir))
+
+
+def state_revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue per state and year."""
+    return rr.state_revenue_by_year(stored_model(spark, tables_dir))
