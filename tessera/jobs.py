@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera import workspace
 from tessera.plans import restaurant as rm
+from tessera.plans import restaurant_checks as rc
 from tessera.plans import revenue_reports as rr
 from tessera.plans import star_checks as sc
 from tessera.plans import viewing_reports as vr
@@ -314,3 +315,59 @@ def state_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net revenue per state and year."""
     return rr.state_revenue_by_year(stored_model(spark, tables_dir))
+
+
+def reconcile_restaurant_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four count and four amount tests of the stored model against the export."""
+    return rc.reconcile_load(SourceTables(spark, tables_dir).visit_extract, stored_model(spark, tables_dir))
+
+
+def check_restaurant_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls in every declared not-null column of the model."""
+    return rc.check_not_null(stored_model(spark, tables_dir))
+
+
+def check_restaurant_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicated primary and unique keys of the model."""
+    return rc.check_unique(stored_model(spark, tables_dir))
+
+
+def check_restaurant_row_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking each declared row rule or length limit."""
+    return rc.check_row_rules(stored_model(spark, tables_dir))
+
+
+def quarantine_invalid_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits breaking a rule, with the rules broken; valid and rejected rows are stored apart."""
+    model = stored_model(spark, tables_dir)
+    parts = rc.split_valid_visits(model)
+    folder = workspace.new_version_folder(spark, "quarantine")
+    for name, df in parts.items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/rejected_visit")
+
+
+def check_restaurant_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Child rows whose key names no parent row."""
+    return rc.check_foreign_keys(stored_model(spark, tables_dir))
+
+
+def check_functional_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The design's functional dependencies on the raw export and the list."""
+    src = SourceTables(spark, tables_dir)
+    return rc.check_functional_dependencies(src.visit_extract, src.restaurant_master)
+
+
+def check_visit_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every visit has an order and every order exactly one payment."""
+    return rc.check_visit_cardinality(stored_model(spark, tables_dir))
+
+
+def check_restaurant_business_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """No alcohol ordered means no alcohol bill; every customer has an identifier."""
+    return rc.check_business_rules(stored_model(spark, tables_dir))
+
+
+def duplicate_customer_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phone and email pairs held by more than one customer row."""
+    return rc.duplicate_customer_contacts(stored_model(spark, tables_dir))
