@@ -29,7 +29,7 @@ def _viewing_sources(spark: SparkSession, tables_dir: str) -> SourceTables:
     return SourceTables(spark, tables_dir)
 
 
-def _star_folder(spark: SparkSession, tables_dir: str) -> str:
+def _star_builder(spark: SparkSession, tables_dir: str):
     def build(folder: str) -> None:
         src = _viewing_sources(spark, tables_dir)
         _load_star(
@@ -37,7 +37,11 @@ def _star_folder(spark: SparkSession, tables_dir: str) -> str:
             src.subscribers, src.postal_codes, src.cities, folder,
         )
 
-    return workspace.stored_once(spark, "star", tables_dir, build)
+    return build
+
+
+def _star_folder(spark: SparkSession, tables_dir: str) -> str:
+    return workspace.stored_once(spark, "star", tables_dir, _star_builder(spark, tables_dir))
 
 
 def stored_star(spark: SparkSession, tables_dir: str) -> wh.Star:
@@ -46,13 +50,9 @@ def stored_star(spark: SparkSession, tables_dir: str) -> wh.Star:
 
 
 def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh the star schema from both transaction sources and the lists; rows stored per stage."""
-    folder = workspace.new_version_folder(spark, "star-refresh")
-    src = _viewing_sources(spark, tables_dir)
-    return _load_star(
-        spark, src.legacy_txns, src.csv_txns, src.countries, src.media_assets,
-        src.subscribers, src.postal_codes, src.cities, folder,
-    )
+    """Refresh the stored star schema from both transaction sources and the lists; rows stored per stage."""
+    folder = workspace.refresh_stored(spark, "star", tables_dir, _star_builder(spark, tables_dir))
+    return spark.read.parquet(wh.star_paths(folder)["load_report"])
 
 
 def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,12 +226,16 @@ def check_star_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 # restaurant model
 
 
-def _model_folder(spark: SparkSession, tables_dir: str) -> str:
+def _model_builder(spark: SparkSession, tables_dir: str):
     def build(folder: str) -> None:
         src = SourceTables(spark, tables_dir)
         rm.load_restaurant_model(spark, src.visit_extract, src.restaurant_master, folder)
 
-    return workspace.stored_once(spark, "restaurant", tables_dir, build)
+    return build
+
+
+def _model_folder(spark: SparkSession, tables_dir: str) -> str:
+    return workspace.stored_once(spark, "restaurant", tables_dir, _model_builder(spark, tables_dir))
 
 
 def stored_model(spark: SparkSession, tables_dir: str) -> rm.RestaurantModel:
@@ -240,10 +244,9 @@ def stored_model(spark: SparkSession, tables_dir: str) -> rm.RestaurantModel:
 
 
 def load_restaurant_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Normalise the visit export and the restaurant list into nine tables; rows stored per table."""
-    src = SourceTables(spark, tables_dir)
-    folder = workspace.new_version_folder(spark, "restaurant-load")
-    return rm.load_restaurant_model(spark, src.visit_extract, src.restaurant_master, folder)
+    """Normalise the visit export and the restaurant list into the stored nine tables; rows per table."""
+    folder = workspace.refresh_stored(spark, "restaurant", tables_dir, _model_builder(spark, tables_dir))
+    return spark.read.parquet(rm.model_paths(folder)["load_report"])
 
 
 def clean_visit_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def load_star_schema(
     everything and yields identical tables and keys.  The fact is built from the
     stored staging set and key maps, which cuts the lineage back to the sources.
     After the load the five fact tests run on the stored fact and their verdicts are
-    stored next to it; then the staging set is cleared.
+    stored next to it; then the staging set and the unkeyed cells are cleared.
     """
     paths = wh.star_paths(folder)
     refresh_table(wh.build_dim_country(countries), paths["dim_country"])
@@ -44,16 +44,17 @@ def load_star_schema(
     refresh_table(wh.map_asset_sport(assets), paths["asset_sport_map"])
 
     read = spark.read.parquet
-    fact = wh.build_fact(
+    cells = wh.fact_cells(
         read(paths["staged"]), read(paths["user_country_map"]), read(paths["asset_sport_map"]),
         read(paths["dim_sport"]), start, end,
     )
-    write_partitioned_fact(fact, paths["fact"])
+    refresh_table(cells, paths["fact_cells"])
+    write_partitioned_fact(wh.number_fact(read(paths["fact_cells"])), paths["fact"])
 
     counts = row_counts(spark, {stage: paths[stage] for stage in STAGES}, name_col="stage_name")
     refresh_table(counts, paths["load_report"])
     refresh_table(validate_star(wh.read_star(spark, folder)), paths["validation"])
     # Clear staging: the table stays, empty, as a truncated staging table would.
-    staged_schema = read(paths["staged"]).schema
-    refresh_table(spark.createDataFrame([], staged_schema), paths["staged"])
+    for name in ("staged", "fact_cells"):
+        refresh_table(spark.createDataFrame([], read(paths[name]).schema), paths[name])
     return read(paths["load_report"])

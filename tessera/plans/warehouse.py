@@ -189,7 +189,7 @@ FACT_COLUMNS = (
 )
 
 
-def build_fact(
+def fact_cells(
     staged: DataFrame,
     user_country: DataFrame,
     asset_sport: DataFrame,
@@ -197,13 +197,13 @@ def build_fact(
     start: dt.date = CALENDAR_START,
     end: dt.date = CALENDAR_END,
 ) -> DataFrame:
-    """Seconds and event counts per day, country, sport and device.
+    """Seconds and event counts per day, country, sport and device (the fact without its key).
 
     Plan: keep staged rows inside the calendar (a range filter, pushed to the scan);
     attach the user's country with the null users spread so they never pile into one
     task; pre-aggregate per (day, asset, country, device), which collapses a hot asset
     to at most one row per cell before the asset join; attach the sport; aggregate
-    to the fact's grain; number rows by date bucket.
+    to the fact's grain.
     """
     in_calendar = staged.filter(
         (F.col("streaming_date") >= F.lit(start)) & (F.col("streaming_date") <= F.lit(end))
@@ -230,7 +230,7 @@ def build_fact(
     with_sport = per_asset.join(sports, "asset_id", "left").withColumn(
         "sport_pk", F.coalesce(F.col("sport_pk"), F.lit(0)).cast("int")
     )
-    cells = (
+    return (
         with_sport.withColumn("date_pk", cal.date_key(F.col("streaming_date")))
         .groupBy("date_pk", "country_pk", "sport_pk", "device_type")
         .agg(
@@ -239,6 +239,14 @@ def build_fact(
         )
         .withColumn("streaming_year", (F.col("date_pk") / 10000).cast("int"))
     )
+
+
+def number_fact(cells: DataFrame) -> DataFrame:
+    """Give fact cells ``fact_pk`` 1, 2, 3 ... by date, country, sport, then device (null first).
+
+    Numbering reads its input twice (bucket sizes, then rows), so ``cells`` should be
+    a stored table rather than the aggregation that produced it.
+    """
     keyed = assign_keys(
         cells,
         [F.col("date_pk"), F.col("country_pk"), F.col("sport_pk"), F.col("device_type").asc_nulls_first()],
@@ -248,6 +256,18 @@ def build_fact(
     return keyed.select(*FACT_COLUMNS)
 
 
+def build_fact(
+    staged: DataFrame,
+    user_country: DataFrame,
+    asset_sport: DataFrame,
+    dim_sport: DataFrame,
+    start: dt.date = CALENDAR_START,
+    end: dt.date = CALENDAR_END,
+) -> DataFrame:
+    """The keyed fact in one lazy plan (for small inputs; the load stores the cells first)."""
+    return number_fact(fact_cells(staged, user_country, asset_sport, dim_sport, start, end))
+
+
 # ---------------------------------------------------------------------------
 # the stored star
 
@@ -272,7 +292,7 @@ STAR_TABLES = ("dim_country", "dim_sport", "dim_date", "fact", "user_country_map
 
 
 def star_paths(folder: str) -> dict[str, str]:
-    names = STAR_TABLES + ("staged", "load_report", "validation")
+    names = STAR_TABLES + ("staged", "fact_cells", "load_report", "validation")
     return {name: f"{folder.rstrip('/')}/{name}" for name in names}
 
 

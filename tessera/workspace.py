@@ -19,14 +19,22 @@ class WorkspaceNotConfigured(RuntimeError):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    A session in local mode that names none gets a fresh folder of its own, since
+    driver and executors share one machine there.  On a cluster the folder must be
+    named: a machine-local folder would not be seen by the executors.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise WorkspaceNotConfigured(
+                "set spark.checkpoint.dir to a folder shared by the driver and all executors"
+            )
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-local-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise WorkspaceNotConfigured(
-            "set spark.checkpoint.dir to a folder shared by the driver and all executors"
-        )
     return root.rstrip("/")
 
 
@@ -64,6 +72,23 @@ def stored_once(
     return folder
 
 
+def refresh_stored(
+    spark: SparkSession, kind: str, source_dir: str, build: Callable[[str], None]
+) -> str:
+    """Rebuild the application's stored model from ``source_dir`` in place and return its folder.
+
+    ``build`` overwrites every table, so a rerun (also after a stop part way) leaves
+    the same tables; later readers in the application see the refreshed model.
+    """
+    key = (spark.sparkContext.applicationId, kind, source_dir)
+    with _lock:
+        folder = job_folder(spark, kind, fingerprint(source_dir))
+        _stored.pop(key, None)
+        build(folder)
+        _stored[key] = folder
+    return folder
+
+
 def new_version_folder(spark: SparkSession, kind: str) -> str:
     """A fresh folder for one run of a job that writes a new table state."""
     import uuid
