@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera import workspace
+from tessera.plans import ingest as ig
+from tessera.plans import maintenance as mt
 from tessera.plans import restaurant as rm
 from tessera.plans import restaurant_checks as rc
 from tessera.plans import revenue_reports as rr
@@ -374,3 +376,52 @@ def check_restaurant_business_rules(spark: SparkSession, tables_dir: str) -> Dat
 def duplicate_customer_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phone and email pairs held by more than one customer row."""
     return rc.duplicate_customer_contacts(stored_model(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# write path and maintenance: each run writes a new version of the affected tables
+
+
+def _write_version(spark: SparkSession, kind: str, tables: dict[str, DataFrame], report: DataFrame) -> DataFrame:
+    """Write every table of a new version, then its report last; return the stored report."""
+    folder = workspace.new_version_folder(spark, kind)
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    report.write.mode("overwrite").parquet(f"{folder}/_report")
+    return spark.read.parquet(f"{folder}/_report")
+
+
+def store_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the keyed visit requests to the model: one row per request with its new visit id."""
+    out = ig.store_visits(stored_model(spark, tables_dir), SourceTables(spark, tables_dir).keyed_requests)
+    return _write_version(spark, "store-visits", out.rows, out.results)
+
+
+def store_new_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the named visit requests, creating missing entities: one row per request with its keys."""
+    out = ig.store_new_visits(stored_model(spark, tables_dir), SourceTables(spark, tables_dir).visit_requests)
+    return _write_version(spark, "store-new-visits", out.rows, out.results)
+
+
+def delete_restaurants_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove the restaurants matched to no list entry, with everything that depends on them."""
+    out = mt.delete_restaurants_cascade(spark, stored_model(spark, tables_dir))
+    return _write_version(spark, "delete-restaurants", out.tables, out.report)
+
+
+def delete_customers_set_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove customers without any identifier; their visits keep a null customer key."""
+    out = mt.delete_customers_set_null(spark, stored_model(spark, tables_dir))
+    return _write_version(spark, "delete-customers", out.tables, out.report)
+
+
+def delete_lookup_restrict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Try to remove every meal and payment code; codes in use are kept."""
+    out = mt.delete_lookup_restrict(spark, stored_model(spark, tables_dir))
+    return _write_version(spark, "delete-lookups", out.tables, out.report)
+
+
+def update_keys_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shift every restaurant key by 1000 and carry the new keys into the child tables."""
+    out = mt.update_keys_cascade(spark, stored_model(spark, tables_dir))
+    return _write_version(spark, "update-keys", out.tables, out.report)
