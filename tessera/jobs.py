@@ -22,6 +22,8 @@ from tessera.plans import viewing_reports as vr
 from tessera.plans import warehouse as wh
 from tessera.plans.star_load import load_star_schema as _load_star
 from tessera.sources.tables import SourceTables
+from tessera.streaming import staging as stream_staging
+from tessera.streaming import visit_requests as stream_requests
 
 # ---------------------------------------------------------------------------
 # viewing model
@@ -425,3 +427,30 @@ def update_keys_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shift every restaurant key by 1000 and carry the new keys into the child tables."""
     out = mt.update_keys_cascade(spark, stored_model(spark, tables_dir))
     return _write_version(spark, "update-keys", out.tables, out.report)
+
+
+# ---------------------------------------------------------------------------
+# streams
+
+
+def stream_stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the legacy rows, then the CSV export read as a stream; the staged table at the end."""
+    folder = workspace.new_version_folder(spark, "stream-staging")
+    src = _viewing_sources(spark, tables_dir)
+    query = stream_staging.start_staging_stream(
+        spark, src.legacy_txns, stream_staging.read_csv_stream(spark, tables_dir),
+        f"{folder}/staged", f"{folder}/_checkpoint",
+    )
+    query.awaitTermination()
+    return stream_staging.read_staged(spark, f"{folder}/staged")
+
+
+def stream_store_new_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the named visit requests read as a stream; one result row per request at the end."""
+    folder = workspace.new_version_folder(spark, "stream-visits")
+    query = stream_requests.start_request_stream(
+        spark, stored_model(spark, tables_dir), stream_requests.read_request_stream(spark, tables_dir),
+        folder, f"{folder}/_checkpoint",
+    )
+    query.awaitTermination()
+    return stream_requests.read_results(spark, folder)
