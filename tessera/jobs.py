@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera import workspace
+from tessera.plans import catalog as ct
 from tessera.plans import ingest as ig
 from tessera.plans import maintenance as mt
 from tessera.plans import restaurant as rm
@@ -454,3 +455,39 @@ def stream_store_new_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return stream_requests.read_results(spark, folder)
+
+
+# ---------------------------------------------------------------------------
+# catalog tables
+
+
+def _loaded_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    model = stored_model(spark, tables_dir)
+    star = stored_star(spark, tables_dir)
+    tables = {name: df for name, df in model.tables().items() if name not in ("meal", "payment_type")}
+    tables.update({
+        "dim_country": star.dim_country, "dim_sport": star.dim_sport, "dim_date": star.dim_date,
+        "fact": star.fact, "user_country_map": star.user_country_map, "asset_sport_map": star.asset_sport_map,
+    })
+    return tables
+
+
+def _run_database(spark: SparkSession) -> tuple[str, str]:
+    folder = workspace.new_version_folder(spark, "catalog")
+    return "tessera_" + folder.rsplit("/", 1)[-1], folder
+
+
+def create_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create both models' typed tables and check that the loaded models conform to them."""
+    database, folder = _run_database(spark)
+    created = ct.create_model_tables(spark, database, folder)
+    conforms = ct.schema_conformance(spark, database, _loaded_tables(spark, tables_dir))
+    return created.join(conforms, "table_name", "left")
+
+
+def drop_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create and fill both models' tables from the loaded models, then drop them children first."""
+    database, folder = _run_database(spark)
+    ct.create_model_tables(spark, database, folder)
+    ct.fill_tables(spark, database, _loaded_tables(spark, tables_dir))
+    return ct.drop_model_tables(spark, database)
