@@ -74,3 +74,14 @@ def substring_index(master: DataFrame, text_col: str, id_col: str) -> DataFrame:
 def lowest_by(df: DataFrame, keys: Sequence[str], value: str, name: str | None = None) -> DataFrame:
     """One row per key with the smallest ``value``."""
     return df.groupBy(*keys).agg(F.min(value).alias(name or value))
+
+
+def left_join_spread(df: DataFrame, other: DataFrame, key: str, unique: str) -> DataFrame:
+    """``df`` left-joined to ``other`` on ``key``, with null keys spread over all tasks.
+
+    Rows of ``df`` whose key is null match nothing; their join key is replaced by a
+    value derived from ``df``'s unique column so they do not all hash to one task.
+    """
+    right = other.withColumnRenamed(key, "_join_key").withColumn("_join_key", F.col("_join_key").cast("string"))
+    left = df.withColumn("_join_key", spread_null_key(F.col(key), F.col(unique)))
+    return left.join(right, "_join_key", "left").drop("_join_key")

@@ -17,8 +17,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import left_join_spread
 from tessera.plans.restaurant import RestaurantModel
 
+# The unique column of each table that can carry a null foreign key.
+ROW_KEY = {
+    "restaurant": "rest_id", "server": "server_id", "customer": "cust_id", "visit": "visit_id",
+    "order": "order_id", "payment": "pay_id", "meal": "meal_type", "payment_type": "method_id",
+    "restaurant_server": None,
+}
+
 
 @dataclass
 class Rewrite:
@@ -89,7 +97,7 @@ def delete_customers_set_null(
     """Remove customers; their visits stay, with a null customer key."""
     ids = _keys(spark, anonymous_customers(model) if cust_ids is None else cust_ids, "cust_id")
     marked = ids.withColumn("_removed", F.lit(True))
-    visits = model.visit.join(marked, "cust_id", "left")
+    visits = left_join_spread(model.visit, marked, "cust_id", "visit_id")
     new_visits = visits.withColumn(
         "cust_id", F.when(F.col("_removed").isNull(), F.col("cust_id")).cast("long")
     ).select(*model.visit.columns)
@@ -202,7 +210,8 @@ def update_keys_cascade(
     for table, column in targets:
         base = new.get(table, getattr(model, table))
         m = mapping.select(F.col("old_key").alias(column), F.col("new_key").alias("_new"))
-        joined = base.join(m, column, "left")
+        unique = ROW_KEY[table]
+        joined = base.join(m, column, "left") if unique is None else left_join_spread(base, m, column, unique)
         changed = F.col("_new").isNotNull() & (F.col("_new") != F.col(column))
         counted = joined.agg(F.count_if(changed).alias("updated_rows"))
         frames.append(counted.select(

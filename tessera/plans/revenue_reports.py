@@ -29,24 +29,28 @@ def _net(model: RestaurantModel, how: str) -> DataFrame:
 def restaurant_summary(model: RestaurantModel) -> DataFrame:
     """Per restaurant: visits, distinct customers, distinct loyalty customers, net spent.
 
-    Restaurants without visits are kept with 0, 0, 0 and a null total.  Visit rows are
-    aggregated per restaurant before joining the (one row per restaurant) table.
+    Restaurants without visits are kept with 0, 0, 0 and a null total.  Customers are
+    counted from distinct (restaurant, customer) pairs of identified visits, reduced
+    in each task before the shuffle, so anonymous visits (a null customer) never
+    meet the customer join and no restaurant's visits gather in one task.
     """
-    loyal = model.customer.select("cust_id", "loyalty_member")
-    per_rest = (
-        _net(model, "left")
-        .join(loyal, "cust_id", "left")
+    amounts = _net(model, "left").groupBy("rest_id").agg(
+        F.count_distinct("visit_id").alias("total_visits"),
+        F.round(F.sum("net"), 2).cast("decimal(38,2)").alias("total_spent"),
+    )
+    pairs = model.visit.filter(F.col("cust_id").isNotNull()).select("rest_id", "cust_id").distinct()
+    customers = (
+        pairs.join(model.customer.select("cust_id", "loyalty_member"), "cust_id", "left")
         .groupBy("rest_id")
         .agg(
-            F.count_distinct("visit_id").alias("total_visits"),
-            F.count_distinct("cust_id").alias("unique_customers"),
-            F.count_distinct(F.when(F.col("loyalty_member"), F.col("cust_id"))).alias("loyalty_members"),
-            F.round(F.sum("net"), 2).cast("decimal(38,2)").alias("total_spent"),
+            F.count(F.lit(1)).alias("unique_customers"),
+            F.count_if(F.coalesce(F.col("loyalty_member"), F.lit(False))).alias("loyalty_members"),
         )
     )
     return (
         model.restaurant.select("rest_id", F.col("rest_name").alias("restaurant"))
-        .join(per_rest, "rest_id", "left")
+        .join(amounts, "rest_id", "left")
+        .join(customers, "rest_id", "left")
         .select(
             "restaurant",
             F.coalesce("total_visits", F.lit(0)).cast("long").alias("total_visits"),
