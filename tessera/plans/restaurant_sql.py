@@ -251,3 +251,217 @@ FROM net_rows n JOIN restaurant r ON r.rest_id = n.rest_id
 WHERE n.visit_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------------------
+# quality checks
+
+_NOT_NULL = {
+    "restaurant": ("rest_name", "city", "state", "has_service"),
+    "server": ("server_name", "work_start", "hourly_rate"),
+    "restaurant_server": ("rest_id", "server_id"),
+    "customer": ("loyalty_member",),
+    "visit": ("rest_id", "visit_date", "party_size"),
+    "meal": ("meal_name",),
+    "order": ("visit_id", "meal_type", "ordered_alcohol", "food_bill", "alcohol_bill"),
+    "payment_type": ("method_name",),
+    "payment": ("order_id", "method_id", "tip", "discount"),
+}
+
+
+def _q(table: str) -> str:
+    return f'"{table}"'
+
+
+CHECK_RESTAURANT_NOT_NULL_SQL = MODEL_CTES + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) "
+    f"AS null_count, COUNT(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM {_q(t)}"
+    for t, cols in _NOT_NULL.items() for c in cols
+)
+
+_KEYS = (
+    ("restaurant", ("rest_id",)), ("restaurant", ("rest_name",)), ("server", ("server_id",)),
+    ("restaurant_server", ("rest_id", "server_id")), ("customer", ("cust_id",)),
+    ("customer", ("cust_phone", "cust_email")), ("visit", ("visit_id",)), ("meal", ("meal_type",)),
+    ("meal", ("meal_name",)), ("order", ("order_id",)), ("payment_type", ("method_id",)),
+    ("payment_type", ("method_name",)), ("payment", ("pay_id",)),
+)
+
+CHECK_RESTAURANT_UNIQUE_SQL = MODEL_CTES + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{','.join(k)}' AS key_columns, CAST(COUNT(*) AS BIGINT) AS duplicate_keys, "
+    f"COUNT(*) = 0 AS passed FROM (SELECT {', '.join(k)} FROM {_q(t)} "
+    f"WHERE {' AND '.join(f'{c} IS NOT NULL' for c in k)} GROUP BY {', '.join(k)} HAVING COUNT(*) > 1)"
+    for t, k in _KEYS
+)
+
+_ROW_RULES = (
+    ("restaurant", "rest_name_length", "length(rest_name) <= 100"),
+    ("restaurant", "city_length", "length(city) <= 50"),
+    ("restaurant", "state_length", "length(state) <= 2"),
+    ("server", "hourly_rate_nonnegative", "hourly_rate >= 0"),
+    ("server", "work_end_after_start", "work_end IS NULL OR work_end >= work_start"),
+    ("server", "server_name_length", "length(server_name) <= 100"),
+    ("server", "tin_length", "length(tin) <= 11"),
+    ("customer", "cust_name_length", "length(cust_name) <= 100"),
+    ("customer", "cust_phone_length", "length(cust_phone) <= 20"),
+    ("customer", "cust_email_length", "length(cust_email) <= 100"),
+    ("visit", "gender_domain", "gender IN ('all_male', 'all_female', 'mixed', 'unknown')"),
+    ("visit", "party_size_positive", "party_size > 0"),
+    ("visit", "wait_time_nonnegative", "wait_time >= 0"),
+    ("visit", "gender_length", "length(gender) <= 50"),
+    ("order", "food_bill_nonnegative", "food_bill >= 0"),
+    ("order", "alcohol_bill_nonnegative", "alcohol_bill >= 0"),
+    ("payment", "tip_nonnegative", "tip >= 0"),
+    ("payment", "discount_fraction", "discount BETWEEN 0 AND 1"),
+)
+
+CHECK_RESTAURANT_ROW_RULES_SQL = MODEL_CTES + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{r}' AS rule_name, CAST(COUNT(*) FILTER (WHERE NOT ({p})) AS BIGINT) "
+    f"AS failed_rows, COUNT(*) FILTER (WHERE NOT ({p})) = 0 AS passed FROM {_q(t)}"
+    for t, r, p in _ROW_RULES
+)
+
+
+def _failures(table: str, rows: str) -> str:
+    """(visit_id, rule) for each rule broken by a row of ``rows`` (``table``'s rows with their visit id)."""
+    checks = [(f"{c}_not_null", f"{c} IS NULL") for c in _NOT_NULL[table]]
+    checks += [(r, f"NOT ({p})") for t, r, p in _ROW_RULES if t == table and not r.endswith("_length")]
+    return "\nUNION ALL\n".join(
+        f"SELECT _visit AS visit_id, '{name}' AS rule FROM ({rows}) x WHERE {cond}" for name, cond in checks
+    )
+
+
+QUARANTINE_INVALID_VISITS_SQL = MODEL_CTES + f""",
+failures AS (
+    {_failures("visit", "SELECT *, visit_id AS _visit FROM visit")}
+    UNION ALL
+    {_failures("order", 'SELECT *, visit_id AS _visit FROM "order"')}
+    UNION ALL
+    {_failures("payment", 'SELECT p.*, o.visit_id AS _visit FROM payment p JOIN "order" o ON o.order_id = p.order_id')}
+)
+SELECT visit_id, list_sort(list(DISTINCT rule)) AS failed_rules
+FROM failures WHERE visit_id IS NOT NULL GROUP BY visit_id
+"""
+
+_REFS = (
+    ("restaurant_server", "rest_id", "restaurant", "rest_id"),
+    ("restaurant_server", "server_id", "server", "server_id"),
+    ("visit", "rest_id", "restaurant", "rest_id"),
+    ("visit", "server_id", "server", "server_id"),
+    ("visit", "cust_id", "customer", "cust_id"),
+    ("order", "visit_id", "visit", "visit_id"),
+    ("order", "meal_type", "meal", "meal_type"),
+    ("payment", "order_id", "order", "order_id"),
+    ("payment", "method_id", "payment_type", "method_id"),
+)
+
+CHECK_RESTAURANT_FOREIGN_KEYS_SQL = MODEL_CTES + "\nUNION ALL\n".join(
+    f"SELECT '{c}.{col}' AS child, '{p}' AS parent, CAST(COUNT(*) AS BIGINT) AS orphan_rows, COUNT(*) = 0 AS passed "
+    f"FROM {_q(c)} ch WHERE ch.{col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {_q(p)} pa WHERE pa.{key} = ch.{col})"
+    for c, col, p, key in _REFS
+)
+
+_EXPORT_FIELDS = (
+    "Restaurant", "ServerEmpID", "ServerName", "ServerBirthDate", "StartDateHired", "EndDateHired", "HourlyRate",
+    "ServerTIN", "CustomerName", "CustomerPhone", "CustomerEmail", "LoyaltyMember", "VisitDate", "VisitTime",
+    "WaitTime", "PartySize", "Genders", "MealType", "orderedAlcohol", "FoodBill", "AlcoholBill", "PaymentMethod",
+    "TipAmount", "DiscountApplied",
+)
+
+
+def _tuple_text(cols) -> str:
+    """A text that is equal exactly when the tuples are equal, nulls included."""
+    return " || chr(1) || ".join(f"COALESCE('v' || {c}, 'n')" for c in cols)
+
+
+def _dependency(name: str, table: str, lhs, rhs) -> str:
+    usable = " AND ".join(f"{c} IS NOT NULL AND {c} NOT IN ('', 'N/A')" for c in lhs)
+    return (
+        f"SELECT '{name}' AS dependency, CAST(COUNT(*) AS BIGINT) AS determinant_values, "
+        f"CAST(COUNT(*) FILTER (WHERE n > 1) AS BIGINT) AS violations, COUNT(*) FILTER (WHERE n > 1) = 0 AS passed "
+        f"FROM (SELECT {', '.join(lhs)}, COUNT(DISTINCT {_tuple_text(rhs)}) AS n FROM {table} "
+        f"WHERE {usable} GROUP BY {', '.join(lhs)})"
+    )
+
+
+_VISIT_KEY = ("Restaurant", "VisitDate", "VisitTime", "ServerEmpID")
+
+CHECK_FUNCTIONAL_DEPENDENCIES_SQL = "\nUNION ALL\n".join([
+    _dependency("restaurant", "restaurant_master", ("rname",), ("city", "state", "hasService")),
+    _dependency("employee", "visit_extract", ("ServerEmpID",),
+                ("ServerName", "ServerBirthDate", "StartDateHired", "EndDateHired", "HourlyRate", "ServerTIN")),
+    _dependency("phone_email", "visit_extract", ("CustomerPhone", "CustomerEmail"), ("CustomerName", "LoyaltyMember")),
+    _dependency("email", "visit_extract", ("CustomerEmail",), ("CustomerName", "CustomerPhone", "LoyaltyMember")),
+    _dependency("visit_key", "visit_extract", _VISIT_KEY, tuple(f for f in _EXPORT_FIELDS if f not in _VISIT_KEY)),
+])
+
+CHECK_VISIT_CARDINALITY_SQL = MODEL_CTES + """
+SELECT 'visit_has_order' AS rule_name, CAST(COUNT(*) AS BIGINT) AS failing, COUNT(*) = 0 AS passed
+FROM visit v WHERE NOT EXISTS (SELECT 1 FROM "order" o WHERE o.visit_id = v.visit_id)
+UNION ALL
+SELECT 'order_has_one_payment', CAST(COUNT(*) AS BIGINT), COUNT(*) = 0
+FROM "order" o WHERE (SELECT COUNT(*) FROM payment p WHERE p.order_id = o.order_id) <> 1
+"""
+
+CHECK_RESTAURANT_BUSINESS_RULES_SQL = MODEL_CTES + """
+SELECT 'no_alcohol_zero_bill' AS rule_name,
+       CAST(COUNT(*) FILTER (WHERE NOT ordered_alcohol AND alcohol_bill IS NOT NULL AND alcohol_bill <> 0) AS BIGINT)
+           AS failed_rows,
+       COUNT(*) FILTER (WHERE NOT ordered_alcohol AND alcohol_bill IS NOT NULL AND alcohol_bill <> 0) = 0 AS passed
+FROM "order"
+UNION ALL
+SELECT 'customer_identified',
+       CAST(COUNT(*) FILTER (WHERE cust_name IS NULL AND cust_phone IS NULL AND cust_email IS NULL) AS BIGINT),
+       COUNT(*) FILTER (WHERE cust_name IS NULL AND cust_phone IS NULL AND cust_email IS NULL) = 0
+FROM customer
+"""
+
+DUPLICATE_CUSTOMER_CONTACTS_SQL = MODEL_CTES + """
+SELECT cust_phone, cust_email, CAST(COUNT(*) AS BIGINT) AS customer_count, list_sort(list(cust_id)) AS cust_ids,
+       CAST(COUNT(DISTINCT cust_name) AS BIGINT) AS names, MIN(loyalty_member) <> MAX(loyalty_member) AS loyalty_differs
+FROM customer WHERE cust_phone IS NOT NULL AND cust_email IS NOT NULL
+GROUP BY cust_phone, cust_email HAVING COUNT(*) > 1
+"""
+
+
+def _number_sum(c: str) -> str:
+    return f"SUM(TRY_CAST({c} AS DECIMAL(38, 18)))"
+
+
+RECONCILE_RESTAURANT_LOAD_SQL = MODEL_CTES + f""",
+src AS (
+    SELECT COUNT(DISTINCT Restaurant) + MAX(CASE WHEN Restaurant IS NULL THEN 1 ELSE 0 END) AS restaurants,
+           COUNT(DISTINCT CASE WHEN NOT ({_blank('CustomerName')} AND {_blank('CustomerPhone')}
+                                         AND {_blank('CustomerEmail')})
+                               THEN {_tuple_text(('CustomerName', 'CustomerPhone', 'CustomerEmail'))} END) AS customers,
+           COUNT(DISTINCT CASE WHEN NOT {_blank('ServerName')} AND ServerName <> 'N/A'
+                                    AND NOT {_blank('ServerEmpID')} THEN ServerEmpID END) AS servers,
+           COUNT(*) AS visits,
+           {_number_sum('FoodBill')} AS food, {_number_sum('AlcoholBill')} AS alcohol, {_number_sum('TipAmount')} AS tips
+    FROM visit_extract
+),
+tgt AS (
+    SELECT (SELECT COUNT(*) FROM restaurant) AS restaurants, (SELECT COUNT(*) FROM customer) AS customers,
+           (SELECT COUNT(*) FROM server) AS servers, (SELECT COUNT(*) FROM visit) AS visits,
+           (SELECT SUM(food_bill) FROM "order") AS food, (SELECT SUM(alcohol_bill) FROM "order") AS alcohol,
+           (SELECT SUM(tip) FROM payment) AS tips
+),
+pairs AS (
+    SELECT 1 AS test_no, 'restaurants' AS check_name, CAST(s.restaurants AS DECIMAL(38, 4)) AS source_value,
+           CAST(t.restaurants AS DECIMAL(38, 4)) AS target_value FROM src s, tgt t
+    UNION ALL SELECT 2, 'customers', s.customers, t.customers FROM src s, tgt t
+    UNION ALL SELECT 3, 'servers', s.servers, t.servers FROM src s, tgt t
+    UNION ALL SELECT 4, 'visits', s.visits, t.visits FROM src s, tgt t
+    UNION ALL SELECT 5, 'food', s.food, t.food FROM src s, tgt t
+    UNION ALL SELECT 6, 'alcohol', s.alcohol, t.alcohol FROM src s, tgt t
+    UNION ALL SELECT 7, 'tips', s.tips, t.tips FROM src s, tgt t
+    UNION ALL SELECT 8, 'combined', COALESCE(s.food, 0) + COALESCE(s.alcohol, 0) + COALESCE(s.tips, 0),
+                     COALESCE(t.food, 0) + COALESCE(t.alcohol, 0) + COALESCE(t.tips, 0) FROM src s, tgt t
+)
+SELECT CAST(test_no AS INTEGER) AS test_no, check_name, CAST(source_value AS DECIMAL(38, 4)) AS source_value,
+       CAST(target_value AS DECIMAL(38, 4)) AS target_value,
+       COALESCE(CASE WHEN test_no <= 4 THEN source_value = target_value
+                     ELSE abs(source_value - target_value) < 0.01 END, FALSE) AS passed
+FROM pairs
+"""

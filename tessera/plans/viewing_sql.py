@@ -86,7 +86,7 @@ fact AS (
 # Half-up rounding of a non-negative integer ratio, exact: (2 num 10^p + den) // (2 den) / 10^p.
 _HOURS = "CAST((2 * CAST(SUM(f.streaming_time_sec) AS HUGEINT) * 100 + 3600) // 7200 AS DOUBLE) / 100"
 
-HOURS_BY_SPORT_YEAR_SQL = STAR_CTES + f"""
+HOURS_BY_SPORT_YEAR_BODY = f"""
 SELECT ds.sport_name, CAST(dd.year AS INTEGER) AS year, {_HOURS} AS total_streaming_hours,
        CAST(SUM(f.streaming_event_count) AS BIGINT) AS event_count
 FROM fact f JOIN dim_sport ds ON f.sport_pk = ds.sport_pk JOIN dim_date dd ON f.date_pk = dd.date_pk
@@ -94,7 +94,7 @@ WHERE f.sport_pk > 0
 GROUP BY ds.sport_name, dd.year
 """
 
-EVENTS_BY_SPORT_YEAR_SQL = STAR_CTES + f"""
+EVENTS_BY_SPORT_YEAR_BODY = f"""
 SELECT ds.sport_name, CAST(dd.year AS INTEGER) AS year,
        CAST(SUM(f.streaming_event_count) AS BIGINT) AS total_events, {_HOURS} AS total_streaming_hours
 FROM fact f JOIN dim_sport ds ON f.sport_pk = ds.sport_pk JOIN dim_date dd ON f.date_pk = dd.date_pk
@@ -102,7 +102,7 @@ WHERE f.sport_pk > 0
 GROUP BY ds.sport_name, dd.year
 """
 
-WEEKLY_ACTIVITY_SQL = STAR_CTES + f"""
+WEEKLY_ACTIVITY_BODY = f"""
 SELECT CAST(dd.week_of_year AS INTEGER) AS week_number,
        CAST(SUM(f.streaming_event_count) AS BIGINT) AS total_events, {_HOURS} AS total_streaming_hours,
        CAST(COUNT(DISTINCT f.date_pk) AS BIGINT) AS active_days
@@ -113,7 +113,7 @@ GROUP BY dd.week_of_year
 
 
 def _metrics(name: str, dim: str, key: str) -> str:
-    return STAR_CTES + f"""
+    return f"""
 SELECT d.{name}, CAST(SUM(f.streaming_event_count) AS BIGINT) AS total_streams,
        CAST(COUNT(*) AS BIGINT) AS total_fact_records, {_HOURS} AS total_streaming_hours,
        CAST((2 * CAST(SUM(f.streaming_time_sec) AS HUGEINT) * 10000 + COUNT(*) * 3600)
@@ -126,12 +126,12 @@ GROUP BY d.{name}
 """
 
 
-METRICS_BY_SPORT_SQL = _metrics("sport_name", "dim_sport", "sport_pk")
-METRICS_BY_COUNTRY_SQL = _metrics("country_name", "dim_country", "country_pk")
+METRICS_BY_SPORT_BODY = _metrics("sport_name", "dim_sport", "sport_pk")
+METRICS_BY_COUNTRY_BODY = _metrics("country_name", "dim_country", "country_pk")
 
 
 def _profile(name: str, dim: str, key: str) -> str:
-    return STAR_CTES + f"""
+    return f"""
 SELECT d.{name}, dd.day_of_week, CAST(SUM(f.streaming_event_count) AS BIGINT) AS total_events,
        {_HOURS} AS total_streaming_hours, CAST(COUNT(DISTINCT f.date_pk) AS BIGINT) AS number_of_days
 FROM fact f JOIN {dim} d ON f.{key} = d.{key} JOIN dim_date dd ON f.date_pk = dd.date_pk
@@ -140,8 +140,111 @@ GROUP BY d.{name}, dd.day_of_week
 """
 
 
-WEEKDAY_PROFILE_SPORT_SQL = _profile("sport_name", "dim_sport", "sport_pk")
-WEEKDAY_PROFILE_COUNTRY_SQL = _profile("country_name", "dim_country", "country_pk")
+WEEKDAY_PROFILE_SPORT_BODY = _profile("sport_name", "dim_sport", "sport_pk")
+WEEKDAY_PROFILE_COUNTRY_BODY = _profile("country_name", "dim_country", "country_pk")
+
+HOURS_BY_SPORT_YEAR_SQL = STAR_CTES + HOURS_BY_SPORT_YEAR_BODY
+EVENTS_BY_SPORT_YEAR_SQL = STAR_CTES + EVENTS_BY_SPORT_YEAR_BODY
+WEEKLY_ACTIVITY_SQL = STAR_CTES + WEEKLY_ACTIVITY_BODY
+METRICS_BY_SPORT_SQL = STAR_CTES + METRICS_BY_SPORT_BODY
+METRICS_BY_COUNTRY_SQL = STAR_CTES + METRICS_BY_COUNTRY_BODY
+WEEKDAY_PROFILE_SPORT_SQL = STAR_CTES + WEEKDAY_PROFILE_SPORT_BODY
+WEEKDAY_PROFILE_COUNTRY_SQL = STAR_CTES + WEEKDAY_PROFILE_COUNTRY_BODY
+
+
+def _on(body: str, query: str) -> str:
+    """``query`` over the rows of a report, available as ``r`` (``query`` may add CTEs first)."""
+    return STAR_CTES + f", r AS ({body})\n{query.strip()}"
+
+
+def _round2_sum(c: str) -> str:
+    """Sum of values with 2 decimals, exact, as a double."""
+    return f"CAST(SUM(CAST({c} AS DECIMAL(38, 2))) AS DOUBLE)"
+
+
+def _half_up(num: str, den: str, places: int) -> str:
+    """Half-up ``num / den`` of non-negative integers to ``places``, exact, as a double."""
+    scale = 10 ** places
+    return (f"CASE WHEN {den} = 0 THEN NULL ELSE CAST((2 * CAST({num} AS HUGEINT) * {scale} + {den}) "
+            f"// (2 * CAST({den} AS HUGEINT)) AS DOUBLE) / {scale} END")
+
+
+def _peaks(name: str) -> str:
+    return f"""
+SELECT {name}, day_of_week, total_streaming_hours,
+       CAST(ROW_NUMBER() OVER (ORDER BY total_streaming_hours DESC, {name}) AS INTEGER) AS peak_rank
+FROM (SELECT {name}, arg_min(day_of_week, (-total_streaming_hours, day_of_week)) AS day_of_week,
+             MAX(total_streaming_hours) AS total_streaming_hours
+      FROM r GROUP BY {name})
+"""
+
+
+PEAK_WEEKDAY_SPORT_SQL = _on(WEEKDAY_PROFILE_SPORT_BODY, _peaks("sport_name"))
+PEAK_WEEKDAY_COUNTRY_SQL = _on(WEEKDAY_PROFILE_COUNTRY_BODY, _peaks("country_name"))
+
+HOURS_HEADLINE_SQL = _on(HOURS_BY_SPORT_YEAR_BODY, f"""
+, s AS (SELECT sport_name, SUM(CAST(total_streaming_hours AS DECIMAL(38, 2))) AS h FROM r GROUP BY sport_name)
+SELECT (SELECT CAST(MIN(year) AS INTEGER) FROM r) AS first_year,
+       (SELECT CAST(MAX(year) AS INTEGER) FROM r) AS last_year,
+       (SELECT {_round2_sum('total_streaming_hours')} FROM r) AS total_hours,
+       (SELECT arg_min(sport_name, (-h, sport_name)) FROM s) AS top_sport,
+       (SELECT CAST(MAX(h) AS DOUBLE) FROM s) AS top_sport_hours
+""")
+
+EVENTS_HEADLINE_SQL = _on(EVENTS_BY_SPORT_YEAR_BODY, """
+, s AS (SELECT sport_name, SUM(total_events) AS e FROM r GROUP BY sport_name)
+SELECT (SELECT CAST(MIN(year) AS INTEGER) FROM r) AS first_year,
+       (SELECT CAST(MAX(year) AS INTEGER) FROM r) AS last_year,
+       (SELECT CAST(SUM(total_events) AS BIGINT) FROM r) AS total_events,
+       (SELECT arg_min(sport_name, (-e, sport_name)) FROM s) AS top_sport,
+       (SELECT CAST(MAX(e) AS BIGINT) FROM s) AS top_sport_events
+""")
+
+WEEKLY_HEADLINE_SQL = _on(WEEKLY_ACTIVITY_BODY, f"""
+, p AS (SELECT arg_min(week_number, (-total_events, week_number)) AS w FROM r)
+SELECT CAST(COUNT(*) AS BIGINT) AS week_count, CAST(SUM(total_events) AS BIGINT) AS total_events,
+       {_round2_sum('total_streaming_hours')} AS total_hours,
+       (SELECT w FROM p) AS peak_week,
+       (SELECT CAST(total_events AS BIGINT) FROM r WHERE week_number = (SELECT w FROM p)) AS peak_week_events,
+       (SELECT total_streaming_hours FROM r WHERE week_number = (SELECT w FROM p)) AS peak_week_hours,
+       {_half_up('SUM(total_events)', 'COUNT(*)', 2)} AS avg_events_per_week,
+       {_half_up('SUM(CAST(ROUND(total_streaming_hours * 100) AS BIGINT))', 'COUNT(*) * 100', 2)}
+           AS avg_hours_per_week
+FROM r
+""")
+
+
+def _dimension_headline(body: str, name: str) -> str:
+    return _on(body, f"""
+, l AS (SELECT arg_min({name}, (-total_streams, {name})) AS n FROM r)
+SELECT CAST(COUNT(*) AS BIGINT) AS member_count, CAST(SUM(total_streams) AS BIGINT) AS total_streams,
+       {_round2_sum('total_streaming_hours')} AS total_hours,
+       (SELECT n FROM l) AS leader,
+       (SELECT CAST(total_streams AS BIGINT) FROM r WHERE {name} = (SELECT n FROM l)) AS leader_streams,
+       (SELECT total_streaming_hours FROM r WHERE {name} = (SELECT n FROM l)) AS leader_hours,
+       {_half_up('SUM(CAST(ROUND(total_streaming_hours * 100) AS BIGINT))', 'COUNT(*) * 100', 2)}
+           AS avg_hours_per_member
+FROM r
+""")
+
+
+DIMENSION_HEADLINE_SPORT_SQL = _dimension_headline(METRICS_BY_SPORT_BODY, "sport_name")
+DIMENSION_HEADLINE_COUNTRY_SQL = _dimension_headline(METRICS_BY_COUNTRY_BODY, "country_name")
+
+
+def _peak_day_headline(body: str, name: str) -> str:
+    return _on(body, f"""
+SELECT arg_min(day_of_week, (-total_streaming_hours, {name}, day_of_week)) AS peak_day,
+       arg_min(total_streaming_hours, (-total_streaming_hours, {name}, day_of_week)) AS peak_day_hours,
+       CAST(COUNT(DISTINCT {name}) AS BIGINT) AS member_count,
+       (SELECT CAST(MAX(year) - 2 AS INTEGER) FROM dim_date) AS first_year,
+       (SELECT CAST(MAX(year) AS INTEGER) FROM dim_date) AS last_year
+FROM r
+""")
+
+
+PEAK_DAY_HEADLINE_SPORT_SQL = _peak_day_headline(WEEKDAY_PROFILE_SPORT_BODY, "sport_name")
+PEAK_DAY_HEADLINE_COUNTRY_SQL = _peak_day_headline(WEEKDAY_PROFILE_COUNTRY_BODY, "country_name")
 
 FACT_SQL = STAR_CTES + "SELECT * FROM fact"
 
@@ -189,6 +292,12 @@ SELECT 'sport_pk', CAST(COUNT(*) AS BIGINT), COUNT(*) = 0
 FROM fact f WHERE f.sport_pk <> 0 AND f.sport_pk NOT IN (SELECT sport_pk FROM dim_sport)
 """
 
+CHECK_FACT_NOT_NULL_SQL = STAR_CTES + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+    f"COUNT(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM fact"
+    for c in ("date_pk", "country_pk", "streaming_time_sec", "streaming_event_count")
+)
+
 CHECK_FACT_POSITIVE_SQL = STAR_CTES + """
 SELECT 'streaming_time_sec' AS measure, CAST(COUNT(*) FILTER (WHERE streaming_time_sec <= 0) AS BIGINT)
            AS nonpositive_rows, COUNT(*) FILTER (WHERE streaming_time_sec <= 0) = 0 AS passed FROM fact
@@ -196,3 +305,19 @@ UNION ALL
 SELECT 'streaming_event_count', CAST(COUNT(*) FILTER (WHERE streaming_event_count <= 0) AS BIGINT),
        COUNT(*) FILTER (WHERE streaming_event_count <= 0) = 0 FROM fact
 """
+
+
+def _display(c: str) -> str:
+    return f"CASE WHEN h.{c} IS NULL THEN NULL ELSE format('{{:,}}', CAST(trunc(h.{c}) AS BIGINT)) END"
+
+
+_FIGURES = ("total_events", "total_hours", "peak_week_events", "peak_week_hours", "avg_events_per_week",
+            "avg_hours_per_week")
+
+FORMAT_HEADLINE_FIGURES_SQL = (
+    "SELECT f.figure, CASE f.figure "
+    + " ".join(f"WHEN '{c}' THEN {_display(c)}" for c in _FIGURES)
+    + f" END AS display FROM ({WEEKLY_HEADLINE_SQL}) h CROSS JOIN (VALUES "
+    + ", ".join(f"('{c}')" for c in _FIGURES)
+    + ") f(figure)"
+)

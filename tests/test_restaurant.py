@@ -25,6 +25,16 @@ CASES = [
     ("recent_sales", rsql.RECENT_SALES_SQL),
     ("state_revenue_trend", rsql.STATE_REVENUE_TREND_SQL),
     ("state_revenue_by_year", rsql.STATE_REVENUE_BY_YEAR_SQL),
+    ("check_restaurant_not_null", rsql.CHECK_RESTAURANT_NOT_NULL_SQL),
+    ("check_restaurant_unique", rsql.CHECK_RESTAURANT_UNIQUE_SQL),
+    ("check_restaurant_row_rules", rsql.CHECK_RESTAURANT_ROW_RULES_SQL),
+    ("quarantine_invalid_visits", rsql.QUARANTINE_INVALID_VISITS_SQL),
+    ("check_restaurant_foreign_keys", rsql.CHECK_RESTAURANT_FOREIGN_KEYS_SQL),
+    ("check_functional_dependencies", rsql.CHECK_FUNCTIONAL_DEPENDENCIES_SQL),
+    ("check_visit_cardinality", rsql.CHECK_VISIT_CARDINALITY_SQL),
+    ("check_restaurant_business_rules", rsql.CHECK_RESTAURANT_BUSINESS_RULES_SQL),
+    ("duplicate_customer_contacts", rsql.DUPLICATE_CUSTOMER_CONTACTS_SQL),
+    ("reconcile_restaurant_load", rsql.RECONCILE_RESTAURANT_LOAD_SQL),
 ]
 
 

@@ -29,6 +29,17 @@ CASES = [
     ("check_fact_positive", vsql.CHECK_FACT_POSITIVE_SQL),
     ("check_fact_seconds_per_event", vsql.CHECK_FACT_SECONDS_PER_EVENT_SQL),
     ("check_country_balance", vsql.CHECK_COUNTRY_BALANCE_SQL),
+    ("check_fact_not_null", vsql.CHECK_FACT_NOT_NULL_SQL),
+    ("peak_weekday_sport", vsql.PEAK_WEEKDAY_SPORT_SQL),
+    ("peak_weekday_country", vsql.PEAK_WEEKDAY_COUNTRY_SQL),
+    ("hours_headline", vsql.HOURS_HEADLINE_SQL),
+    ("events_headline", vsql.EVENTS_HEADLINE_SQL),
+    ("weekly_headline", vsql.WEEKLY_HEADLINE_SQL),
+    ("dimension_headline_sport", vsql.DIMENSION_HEADLINE_SPORT_SQL),
+    ("dimension_headline_country", vsql.DIMENSION_HEADLINE_COUNTRY_SQL),
+    ("peak_day_headline_sport", vsql.PEAK_DAY_HEADLINE_SPORT_SQL),
+    ("peak_day_headline_country", vsql.PEAK_DAY_HEADLINE_COUNTRY_SQL),
+    ("format_headline_figures", vsql.FORMAT_HEADLINE_FIGURES_SQL),
 ]
 
 
