@@ -16,13 +16,23 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_partitioned_fact(df: DataFrame, path: str, year_col: str = "streaming_year") -> None:
+def write_partitioned_fact(
+    df: DataFrame, path: str, year_col: str = "streaming_year", order_col: str = "date_pk"
+) -> None:
     """Store the fact with one folder per year, replacing what was there.
 
-    Rows are sorted by year within each task so a task keeps one file open at a time;
+    Rows are range-partitioned on the date key first, so each task writes a run of
+    consecutive days and each year folder holds a few files rather than one per task;
     a report that filters on the year column reads only that year's folder.
     """
-    df.sortWithinPartitions(year_col).write.mode("overwrite").partitionBy(year_col).parquet(path)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        df.repartitionByRange(parts, order_col)
+        .sortWithinPartitions(year_col)
+        .write.mode("overwrite")
+        .partitionBy(year_col)
+        .parquet(path)
+    )
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
