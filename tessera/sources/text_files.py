@@ -15,21 +15,28 @@ def scan_csv(
     path: str,
     columns: Sequence[str],
     order_col: str = "line_no",
-    null_value: str | None = None,
+    null_value: str = "NA",
 ) -> DataFrame:
     """Read a headered CSV export with every named column as text, plus its line order.
 
     Columns are taken by header name, so the file's column order does not matter.
-    Doubled quotes are escapes.  ``order_col`` numbers the lines 1, 2, 3 ... in file
-    order: by file, then by position within the file, which the scan records as it
-    reads each split.
+    Doubled quotes are escapes and edge blanks are kept.  ``null_value`` (``NA``) and an
+    unquoted empty field read as null, a quoted empty field as an empty text; the
+    cleaning rules treat both alike.  ``order_col`` numbers the lines 1, 2, 3 ... in file
+    order: by file, then by position within the file, as the scan reads each split.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    raw = reader.schema(", ".join(f"`{c}` string" for c in columns)).option("enforceSchema", False).csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("escape", '"')
+        .option("nullValue", null_value)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     scanned = raw.select(
-        "*",
+        *[F.col(f"`{c}`") for c in columns],
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
