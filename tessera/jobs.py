@@ -113,6 +113,11 @@ def events_by_sport_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vr.events_by_sport_year(stored_star(spark, tables_dir))
 
 
+def device_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per viewing year and device: events, hours and share of the year's events."""
+    return vr.device_share_by_year(stored_star(spark, tables_dir))
+
+
 def weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, hours and active days per week of the calendar's last year."""
     return vr.weekly_activity(stored_star(spark, tables_dir))
@@ -325,6 +330,16 @@ def state_revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rr.state_revenue_by_year(stored_model(spark, tables_dir))
 
 
+def revenue_by_meal_and_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits, net revenue and mean tip per visit year, meal and payment method."""
+    return rr.revenue_by_meal_and_payment(stored_model(spark, tables_dir))
+
+
+def server_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server: visits, restaurants, customers and net revenue."""
+    return rr.server_workload(stored_model(spark, tables_dir))
+
+
 def reconcile_restaurant_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four count and four amount tests of the stored model against the export."""
     return rc.reconcile_load(SourceTables(spark, tables_dir).visit_extract, stored_model(spark, tables_dir))

@@ -465,3 +465,30 @@ SELECT CAST(test_no AS INTEGER) AS test_no, check_name, CAST(source_value AS DEC
                      ELSE abs(source_value - target_value) < 0.01 END, FALSE) AS passed
 FROM pairs
 """
+
+
+REVENUE_BY_MEAL_AND_PAYMENT_SQL = MODEL_CTES + f"""
+SELECT CAST(year(v.visit_date) AS INTEGER) AS year, m.meal_name, pt.method_name,
+       CAST(COUNT(DISTINCT v.visit_id) AS BIGINT) AS visits,
+       CAST(ROUND(SUM((o.food_bill + o.alcohol_bill) * (1 - p.discount)), 2) AS DECIMAL(38, 2)) AS total_revenue,
+       {_mean_cents("SUM(p.tip)", "COUNT(p.tip)", 2)} AS avg_tip
+FROM visit v JOIN "order" o ON o.visit_id = v.visit_id JOIN payment p ON p.order_id = o.order_id
+LEFT JOIN meal m ON m.meal_type = o.meal_type LEFT JOIN payment_type pt ON pt.method_id = p.method_id
+WHERE v.visit_date IS NOT NULL
+GROUP BY 1, o.meal_type, p.method_id, m.meal_name, pt.method_name
+"""
+
+SERVER_WORKLOAD_SQL = MODEL_CTES + """,
+served AS (
+    SELECT v.server_id, COUNT(DISTINCT v.visit_id) AS visits, COUNT(DISTINCT v.rest_id) AS restaurants,
+           COUNT(DISTINCT v.cust_id) AS customers,
+           ROUND(SUM((o.food_bill + o.alcohol_bill) * (1 - p.discount)), 2) AS total_revenue
+    FROM visit v LEFT JOIN "order" o ON o.visit_id = v.visit_id LEFT JOIN payment p ON p.order_id = o.order_id
+    WHERE v.server_id IS NOT NULL
+    GROUP BY v.server_id
+)
+SELECT s.server_id, s.server_name, CAST(COALESCE(x.visits, 0) AS BIGINT) AS visits,
+       CAST(COALESCE(x.restaurants, 0) AS BIGINT) AS restaurants, CAST(COALESCE(x.customers, 0) AS BIGINT) AS customers,
+       CAST(x.total_revenue AS DECIMAL(38, 2)) AS total_revenue
+FROM server s LEFT JOIN served x ON x.server_id = s.server_id
+"""

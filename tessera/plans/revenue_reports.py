@@ -117,3 +117,61 @@ def _state_year(model: RestaurantModel, state: str | None) -> DataFrame:
 def state_revenue_trend(model: RestaurantModel, state: str = "FL") -> DataFrame:
     """Unrounded net revenue per visit year for restaurants in one state."""
     return _state_year(model, state).select("year", "total_revenue").orderBy("year")
+
+
+def revenue_by_meal_and_payment(model: RestaurantModel) -> DataFrame:
+    """Per visit year, meal and payment method: visits, net revenue and mean tip.
+
+    Visits with an order and a payment and a known date count; the meal and method
+    names come from the lookup tables (codes without a name keep a null name).
+    """
+    rows = (
+        model.visit.select("visit_id", "visit_date")
+        .filter(F.col("visit_date").isNotNull())
+        .join(model.order.select("order_id", "visit_id", "meal_type", "food_bill", "alcohol_bill"), "visit_id")
+        .join(model.payment.select("order_id", "method_id", "tip", "discount"), "order_id")
+        .withColumn("net", net_amount(F.col("food_bill"), F.col("alcohol_bill"), F.col("discount")))
+    )
+    per_cell = rows.groupBy(F.year("visit_date").cast("int").alias("year"), "meal_type", "method_id").agg(
+        F.count_distinct("visit_id").alias("visits"),
+        F.round(F.sum("net"), 2).cast("decimal(38,2)").alias("total_revenue"),
+        mean_half_up(F.sum("tip"), F.count("tip"), 2).alias("avg_tip"),
+    )
+    return (
+        per_cell.join(model.meal, "meal_type", "left")
+        .join(model.payment_type, "method_id", "left")
+        .select("year", "meal_name", "method_name", "visits", "total_revenue", "avg_tip")
+        .orderBy("year", "meal_name", "method_name")
+    )
+
+
+def server_workload(model: RestaurantModel) -> DataFrame:
+    """Per server: visits served, distinct restaurants and customers, and their net revenue.
+
+    Visits without a server never meet the server table: they are dropped before the
+    aggregation, which runs per server id before the (small) server table is joined.
+    """
+    served = model.visit.filter(F.col("server_id").isNotNull()).select("visit_id", "server_id", "rest_id", "cust_id")
+    amounts = (
+        served.join(model.order.select("order_id", "visit_id", "food_bill", "alcohol_bill"), "visit_id", "left")
+        .join(model.payment.select("order_id", "discount"), "order_id", "left")
+        .withColumn("net", net_amount(F.col("food_bill"), F.col("alcohol_bill"), F.col("discount")))
+    )
+    per_server = amounts.groupBy("server_id").agg(
+        F.count_distinct("visit_id").alias("visits"),
+        F.count_distinct("rest_id").alias("restaurants"),
+        F.count_distinct("cust_id").alias("customers"),
+        F.round(F.sum("net"), 2).cast("decimal(38,2)").alias("total_revenue"),
+    )
+    return (
+        model.server.select("server_id", "server_name")
+        .join(per_server, "server_id", "left")
+        .select(
+            "server_id", "server_name",
+            F.coalesce("visits", F.lit(0)).cast("long").alias("visits"),
+            F.coalesce("restaurants", F.lit(0)).cast("long").alias("restaurants"),
+            F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
+            "total_revenue",
+        )
+        .orderBy("server_id")
+    )

@@ -271,3 +271,24 @@ def format_headline_figures(weekly: DataFrame) -> DataFrame:
         *[F.struct(F.lit(f).alias("figure"), whole_number_text(F.col(f)).alias("display")) for f in HEADLINE_FIGURES]
     )
     return weekly.select(F.explode(pairs).alias("r")).select("r.figure", "r.display")
+
+
+def device_share_by_year(star: Star) -> DataFrame:
+    """Per viewing year and device: events, hours and the device's share of the year's events.
+
+    A null device is its own group.  The share is rounded half-up to 4 places; the
+    year totals come from a second aggregate over the (small) per-device rows.
+    """
+    per_device = star.fact.groupBy("streaming_year", "device_type").agg(
+        _events().alias("total_events"), _hours()
+    )
+    per_year = per_device.groupBy("streaming_year").agg(F.sum("total_events").alias("_year_events"))
+    return (
+        per_device.join(per_year, "streaming_year")
+        .select(
+            F.col("streaming_year").cast("int").alias("year"), "device_type", "total_events",
+            "total_streaming_hours",
+            ratio_half_up(F.col("total_events"), F.col("_year_events"), 4).alias("share_of_events"),
+        )
+        .orderBy("year", F.col("total_events").desc(), F.col("device_type").asc_nulls_first())
+    )

@@ -321,3 +321,16 @@ FORMAT_HEADLINE_FIGURES_SQL = (
     + ", ".join(f"('{c}')" for c in _FIGURES)
     + ") f(figure)"
 )
+
+
+DEVICE_SHARE_BY_YEAR_SQL = STAR_CTES + f""",
+per_device AS (
+    SELECT f.streaming_year, f.device_type, SUM(f.streaming_event_count) AS e, {_HOURS} AS h
+    FROM fact f GROUP BY f.streaming_year, f.device_type
+)
+SELECT CAST(d.streaming_year AS INTEGER) AS year, d.device_type, CAST(d.e AS BIGINT) AS total_events,
+       d.h AS total_streaming_hours,
+       {_half_up("d.e", "y.e", 4)} AS share_of_events
+FROM per_device d JOIN (SELECT streaming_year, SUM(e) AS e FROM per_device GROUP BY streaming_year) y
+  ON y.streaming_year = d.streaming_year
+"""

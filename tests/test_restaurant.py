@@ -35,6 +35,8 @@ CASES = [
     ("check_restaurant_business_rules", rsql.CHECK_RESTAURANT_BUSINESS_RULES_SQL),
     ("duplicate_customer_contacts", rsql.DUPLICATE_CUSTOMER_CONTACTS_SQL),
     ("reconcile_restaurant_load", rsql.RECONCILE_RESTAURANT_LOAD_SQL),
+    ("revenue_by_meal_and_payment", rsql.REVENUE_BY_MEAL_AND_PAYMENT_SQL),
+    ("server_workload", rsql.SERVER_WORKLOAD_SQL),
 ]
 
 

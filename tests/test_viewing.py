@@ -40,6 +40,7 @@ CASES = [
     ("peak_day_headline_sport", vsql.PEAK_DAY_HEADLINE_SPORT_SQL),
     ("peak_day_headline_country", vsql.PEAK_DAY_HEADLINE_COUNTRY_SQL),
     ("format_headline_figures", vsql.FORMAT_HEADLINE_FIGURES_SQL),
+    ("device_share_by_year", vsql.DEVICE_SHARE_BY_YEAR_SQL),
 ]
 
 
