@@ -49,13 +49,26 @@ def _star_folder(spark: SparkSession, tables_dir: str) -> str:
     return workspace.stored_once(spark, "star", tables_dir, _star_builder(spark, tables_dir))
 
 
+# Table handles of the stored models, per application and source folder.  A load
+# that refreshes a model drops its handles, since their file listings are then stale.
+_handles: dict[tuple[str, str, str], object] = {}
+
+
+def _handle_key(spark: SparkSession, kind: str, tables_dir: str) -> tuple[str, str, str]:
+    return (spark.sparkContext.applicationId, kind, tables_dir)
+
+
 def stored_star(spark: SparkSession, tables_dir: str) -> wh.Star:
     """The star schema loaded from ``tables_dir``, stored once per application."""
-    return wh.read_star(spark, _star_folder(spark, tables_dir))
+    key = _handle_key(spark, "star", tables_dir)
+    if key not in _handles:
+        _handles[key] = wh.read_star(spark, _star_folder(spark, tables_dir))
+    return _handles[key]
 
 
 def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the stored star schema from both transaction sources and the lists; rows stored per stage."""
+    _handles.pop(_handle_key(spark, "star", tables_dir), None)
     folder = workspace.refresh_stored(spark, "star", tables_dir, _star_builder(spark, tables_dir))
     return spark.read.parquet(wh.star_paths(folder)["load_report"])
 
@@ -227,9 +240,8 @@ def validate_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_star_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicated keys in the star, its staging set and its key maps."""
-    src = _viewing_sources(spark, tables_dir)
-    staged = wh.stage_transactions(src.legacy_txns, src.csv_txns)
-    return sc.check_star_unique(stored_star(spark, tables_dir), staged)
+    staged_check = spark.read.parquet(wh.star_paths(_star_folder(spark, tables_dir))["staged_check"])
+    return sc.check_star_unique(stored_star(spark, tables_dir), staged_check)
 
 
 # ---------------------------------------------------------------------------
@@ -250,11 +262,15 @@ def _model_folder(spark: SparkSession, tables_dir: str) -> str:
 
 def stored_model(spark: SparkSession, tables_dir: str) -> rm.RestaurantModel:
     """The restaurant model loaded from ``tables_dir``, stored once per application."""
-    return rm.read_model(spark, _model_folder(spark, tables_dir))
+    key = _handle_key(spark, "restaurant", tables_dir)
+    if key not in _handles:
+        _handles[key] = rm.read_model(spark, _model_folder(spark, tables_dir))
+    return _handles[key]
 
 
 def load_restaurant_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalise the visit export and the restaurant list into the stored nine tables; rows per table."""
+    _handles.pop(_handle_key(spark, "restaurant", tables_dir), None)
     folder = workspace.refresh_stored(spark, "restaurant", tables_dir, _model_builder(spark, tables_dir))
     return spark.read.parquet(rm.model_paths(folder)["load_report"])
 

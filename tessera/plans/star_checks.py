@@ -152,8 +152,17 @@ def duplicate_key_count(df: DataFrame, table: str, keys: Sequence[str]) -> DataF
     )
 
 
-def check_star_unique(star: Star, staged: DataFrame) -> DataFrame:
-    """Primary and unique keys of the star, its staging set and its key maps."""
+def staged_key_check(staged: DataFrame) -> DataFrame:
+    """The key check of a staging set, one row; the load records it before clearing staging."""
+    return duplicate_key_count(staged, "staged", ["transaction_id", "asset_id", "streaming_date"])
+
+
+def check_star_unique(star: Star, staged_check: DataFrame) -> DataFrame:
+    """Primary and unique keys of the star, its staging set and its key maps.
+
+    ``staged_check`` is the staging set's key check (see ``staged_key_check``), taken
+    while the staging set existed.
+    """
     checks = [
         (star.dim_country, "dim_country", ["country_pk"]),
         (star.dim_sport, "dim_sport", ["sport_pk"]),
@@ -161,8 +170,8 @@ def check_star_unique(star: Star, staged: DataFrame) -> DataFrame:
         (star.dim_date, "dim_date", ["date_pk"]),
         (star.dim_date, "dim_date", ["full_date"]),
         (star.fact, "fact", ["fact_pk", "streaming_year"]),
-        (staged, "staged", ["transaction_id", "asset_id", "streaming_date"]),
         (star.user_country_map, "user_country_map", ["user_id"]),
         (star.asset_sport_map, "asset_sport_map", ["asset_id"]),
     ]
-    return _union([duplicate_key_count(df, t, k) for df, t, k in checks])
+    frames = [duplicate_key_count(df, t, k) for df, t, k in checks]
+    return _union(frames[:6] + [staged_check] + frames[6:])

@@ -334,3 +334,40 @@ SELECT CAST(d.streaming_year AS INTEGER) AS year, d.device_type, CAST(d.e AS BIG
 FROM per_device d JOIN (SELECT streaming_year, SUM(e) AS e FROM per_device GROUP BY streaming_year) y
   ON y.streaming_year = d.streaming_year
 """
+
+
+_STAR_KEYS = (
+    ("dim_country", ("country_pk",)), ("dim_sport", ("sport_pk",)), ("dim_sport", ("sport_name",)),
+    ("dim_date", ("date_pk",)), ("dim_date", ("full_date",)), ("fact", ("fact_pk", "streaming_year")),
+    ("staged", ("transaction_id", "asset_id", "streaming_date")), ("user_country_map", ("user_id",)),
+    ("asset_sport_map", ("asset_id",)),
+)
+
+CHECK_STAR_UNIQUE_SQL = STAR_CTES + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{','.join(k)}' AS key_columns, CAST(COUNT(*) AS BIGINT) AS duplicate_keys, "
+    f"COUNT(*) = 0 AS passed FROM (SELECT {', '.join(k)} FROM {t} "
+    f"WHERE {' AND '.join(f'{c} IS NOT NULL' for c in k)} GROUP BY {', '.join(k)} HAVING COUNT(*) > 1)"
+    for t, k in _STAR_KEYS
+)
+
+VALIDATE_STAR_SQL = STAR_CTES + """,
+t AS (
+    SELECT
+        (SELECT COUNT(*) FROM fact f WHERE f.date_pk NOT IN (SELECT date_pk FROM dim_date))
+        + (SELECT COUNT(*) FROM fact f WHERE f.country_pk NOT IN (SELECT country_pk FROM dim_country))
+        + (SELECT COUNT(*) FROM fact f WHERE f.sport_pk <> 0 AND f.sport_pk NOT IN (SELECT sport_pk FROM dim_sport))
+            AS orphans,
+        (SELECT COUNT(*) FROM fact WHERE date_pk IS NULL OR country_pk IS NULL OR streaming_time_sec IS NULL
+                                      OR streaming_event_count IS NULL) AS nulls,
+        (SELECT COUNT(*) FROM fact WHERE streaming_time_sec <= 0 OR streaming_event_count <= 0) AS nonpositive,
+        (SELECT AVG(CAST(streaming_time_sec AS DOUBLE) / streaming_event_count) FROM fact
+          WHERE streaming_event_count > 0) AS mean_ratio,
+        (SELECT CAST(MAX(e) AS DOUBLE) / MIN(e)
+           FROM (SELECT SUM(streaming_event_count) AS e FROM fact GROUP BY country_pk)) AS balance
+)
+SELECT 1 AS test_no, 'orphan_keys' AS test_name, orphans = 0 AS passed FROM t
+UNION ALL SELECT 2, 'not_null', nulls = 0 FROM t
+UNION ALL SELECT 3, 'positive_measures', nonpositive = 0 FROM t
+UNION ALL SELECT 4, 'seconds_per_event', COALESCE(mean_ratio BETWEEN 1000 AND 10000, FALSE) FROM t
+UNION ALL SELECT 5, 'country_balance', COALESCE(balance <= 50, FALSE) FROM t
+"""

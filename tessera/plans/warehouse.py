@@ -124,11 +124,13 @@ def build_dim_country(countries: DataFrame) -> DataFrame:
 
 
 def build_dim_sport(assets: DataFrame) -> DataFrame:
-    """Distinct sport texts numbered 1, 2, 3 ... in code-point order; 0 stays 'unknown'."""
+    """Distinct sport texts numbered 1, 2, 3 ... in code-point order; 0 stays 'unknown'.
+
+    The sport list is a small dimension (its size follows the catalogue of sports, not
+    the viewing volume), so one ordered window over the distinct names numbers it.
+    """
     sports = assets.select(F.col("sport").alias("sport_name")).filter("sport_name IS NOT NULL").distinct()
-    # The first character's code point never decreases along code-point order.
-    keyed = assign_keys(sports, [F.col("sport_name")], "sport_pk", F.ascii("sport_name"))
-    return keyed.select(F.col("sport_pk").cast("int"), "sport_name")
+    return sports.select(F.row_number().over(Window.orderBy("sport_name")).cast("int").alias("sport_pk"), "sport_name")
 
 
 def build_dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
@@ -285,14 +287,16 @@ class Star:
 
     def last_calendar_year(self) -> int | None:
         """The calendar's largest year (a one-value aggregate of the small date dimension)."""
-        return self.dim_date.agg(F.max("year")).first()[0]
+        if not hasattr(self, "_last_year"):
+            self._last_year = self.dim_date.agg(F.max("year")).first()[0]
+        return self._last_year
 
 
 STAR_TABLES = ("dim_country", "dim_sport", "dim_date", "fact", "user_country_map", "asset_sport_map")
 
 
 def star_paths(folder: str) -> dict[str, str]:
-    names = STAR_TABLES + ("staged", "fact_cells", "load_report", "validation")
+    names = STAR_TABLES + ("staged", "fact_cells", "staged_check", "load_report", "validation")
     return {name: f"{folder.rstrip('/')}/{name}" for name in names}
 
 
