@@ -302,15 +302,58 @@ def model_paths(folder: str) -> dict[str, str]:
     return {name: f"{folder}/{name}" for name in names}
 
 
+# Tables stored bucketed on their join key, so that visit and order join without a
+# shuffle and payments meet orders partitioned the same way.
+BUCKET_KEYS = {"visit": "visit_id", "order": "visit_id", "payment": "order_id"}
+
+
+def model_database(folder: str) -> str:
+    """The catalog database that holds the bucketed tables of the model stored in ``folder``."""
+    import hashlib
+
+    return "tessera_" + hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def write_model_table(spark: SparkSession, df: DataFrame, folder: str, name: str, buckets: int | None = None) -> None:
+    """Store one model table; visit, order and payment are bucketed on their join keys.
+
+    Bucketed tables are catalog tables whose files live at the model's own path, so
+    reading them through the catalog lets joins on the bucket key skip the shuffle,
+    and reading the folder directly still works.
+    """
+    path = model_paths(folder)[name]
+    key = BUCKET_KEYS.get(name)
+    if key is None:
+        refresh_table(df, path)
+        return
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    database = model_database(folder)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder.rstrip('/')}/_catalog'")
+    (
+        df.repartition(buckets, key)
+        .write.mode("overwrite")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .saveAsTable(f"`{database}`.`{name}`")
+    )
+
+
 def read_model(spark: SparkSession, folder: str) -> RestaurantModel:
     paths = model_paths(folder)
-    return RestaurantModel(**{name: spark.read.parquet(paths[name]) for name in MODEL_TABLES})
+    database = model_database(folder)
+    tables = {}
+    for name in MODEL_TABLES:
+        if name in BUCKET_KEYS and spark.catalog.tableExists(f"{database}.{name}"):
+            tables[name] = spark.table(f"`{database}`.`{name}`")
+        else:
+            tables[name] = spark.read.parquet(paths[name])
+    return RestaurantModel(**tables)
 
 
-def write_model(model: RestaurantModel, folder: str) -> None:
-    paths = model_paths(folder)
+def write_model(spark: SparkSession, model: RestaurantModel, folder: str) -> None:
     for name, df in model.tables().items():
-        refresh_table(df, paths[name])
+        write_model_table(spark, df, folder, name)
 
 
 def load_restaurant_model(spark: SparkSession, extract: DataFrame, master: DataFrame, folder: str) -> DataFrame:
@@ -333,9 +376,9 @@ def load_restaurant_model(spark: SparkSession, extract: DataFrame, master: DataF
     restaurants, employees = read(paths["restaurant"]), read(paths["employee_map"])
     refresh_table(build_restaurant_servers(extract, restaurants, employees), paths["restaurant_server"])
     lines = numbered_lines(extract)
-    refresh_table(build_visits(lines, restaurants, employees, read(paths["customer"])), paths["visit"])
-    refresh_table(build_orders(lines), paths["order"])
-    refresh_table(build_payments(lines), paths["payment"])
+    write_model_table(spark, build_visits(lines, restaurants, employees, read(paths["customer"])), folder, "visit")
+    write_model_table(spark, build_orders(lines), folder, "order")
+    write_model_table(spark, build_payments(lines), folder, "payment")
     counts = row_counts(spark, {name: paths[name] for name in MODEL_TABLES})
     refresh_table(counts, paths["load_report"])
     return read(paths["load_report"])

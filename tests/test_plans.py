@@ -88,3 +88,16 @@ def test_staged_plus_rejects_cover_every_source_row(spark, small_dir, odd_dir):
         staged = wh.stage_transactions(src.legacy_txns, src.csv_txns).count()
         rejected = wh.staging_rejects(src.legacy_txns, src.csv_txns).count()
         assert staged + rejected == src.legacy_txns.count() + src.csv_txns.count()
+
+
+def test_visit_and_order_join_without_shuffle(spark, small_dir):
+    model = jobs.stored_model(spark, small_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(model.visit.join(model.order, "visit_id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    assert "Exchange" not in plan.split("== Physical Plan ==")[1].split("\n\n")[0]

@@ -37,11 +37,12 @@ def _verdicts(df, key):
 
 def test_planted_restaurant_faults_fail(spark, model):
     visit = model.visit
-    bad_visit = visit.limit(1).withColumn("visit_id", F.lit(10**9)).withColumn("party_size", F.lit(-2)) \
+    dated = visit.filter(F.col("visit_date").isNotNull() & F.col("wait_time").isNotNull()).orderBy("visit_id")
+    bad_visit = dated.limit(1).withColumn("visit_id", F.lit(10**9)).withColumn("party_size", F.lit(-2)) \
         .withColumn("gender", F.lit("other")).withColumn("rest_id", F.lit(10**9))
-    bad_order = model.order.limit(1).withColumn("order_id", F.lit(10**9)).withColumn("visit_id", F.lit(10**9)) \
+    bad_order = model.order.orderBy("order_id").limit(1).withColumn("order_id", F.lit(10**9)).withColumn("visit_id", F.lit(10**9)) \
         .withColumn("food_bill", F.lit(Decimal("-1.00")).cast("decimal(10,2)"))
-    dup_payment = model.payment.limit(1)
+    dup_payment = model.payment.orderBy("pay_id").limit(1)
     planted = _with(
         model,
         visit=visit.unionByName(bad_visit),
