@@ -131,6 +131,11 @@ def device_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vr.device_share_by_year(stored_star(spark, tables_dir))
 
 
+def country_sport_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and hours per known country and known sport over the last three calendar years."""
+    return vr.country_sport_matrix(stored_star(spark, tables_dir))
+
+
 def weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, hours and active days per week of the calendar's last year."""
     return vr.weekly_activity(stored_star(spark, tables_dir))
@@ -356,6 +361,11 @@ def server_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rr.server_workload(stored_model(spark, tables_dir))
 
 
+def loyalty_revenue_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant and visit year: visits and net revenue of loyalty, other and anonymous visits."""
+    return rr.loyalty_revenue_split(stored_model(spark, tables_dir))
+
+
 def reconcile_restaurant_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four count and four amount tests of the stored model against the export."""
     return rc.reconcile_load(SourceTables(spark, tables_dir).visit_extract, stored_model(spark, tables_dir))

@@ -492,3 +492,17 @@ SELECT s.server_id, s.server_name, CAST(COALESCE(x.visits, 0) AS BIGINT) AS visi
        CAST(x.total_revenue AS DECIMAL(38, 2)) AS total_revenue
 FROM server s LEFT JOIN served x ON x.server_id = s.server_id
 """
+
+LOYALTY_REVENUE_SPLIT_SQL = MODEL_CTES + """
+SELECT r.rest_name AS restaurant, CAST(year(v.visit_date) AS INTEGER) AS year,
+       CASE WHEN v.cust_id IS NULL THEN 'anonymous' WHEN COALESCE(c.loyalty_member, false) THEN 'loyalty'
+            ELSE 'other' END AS segment,
+       CAST(COUNT(DISTINCT v.visit_id) AS BIGINT) AS visits,
+       CAST(ROUND(SUM((o.food_bill + o.alcohol_bill) * (1 - p.discount)), 2) AS DECIMAL(38, 2)) AS total_revenue
+FROM visit v JOIN restaurant r ON r.rest_id = v.rest_id
+LEFT JOIN customer c ON c.cust_id = v.cust_id
+LEFT JOIN "order" o ON o.visit_id = v.visit_id
+LEFT JOIN payment p ON p.order_id = o.order_id
+WHERE v.visit_date IS NOT NULL
+GROUP BY r.rest_id, r.rest_name, 2, 3
+"""

@@ -175,3 +175,46 @@ def server_workload(model: RestaurantModel) -> DataFrame:
         )
         .orderBy("server_id")
     )
+
+
+def loyalty_revenue_split(model: RestaurantModel) -> DataFrame:
+    """Per restaurant and visit year: visits and net revenue of three customer segments.
+
+    The segments are ``loyalty`` (a customer who is a loyalty member), ``other`` (any
+    other identified customer) and ``anonymous`` (no customer).  Dated visits count,
+    with or without an order or payment.  Net is summed per visit first (visits and
+    orders share their bucketing key), then per (restaurant, year, customer), so the
+    customer join sees at most one row per customer and restaurant-year, and the
+    anonymous visits collapse to one row per restaurant-year before any join.
+    """
+    per_visit = (
+        model.visit.filter(F.col("visit_date").isNotNull())
+        .select("visit_id", "rest_id", "cust_id", F.year("visit_date").cast("int").alias("year"))
+        .join(model.order.select("order_id", "visit_id", "food_bill", "alcohol_bill"), "visit_id", "left")
+        .join(model.payment.select("order_id", "discount"), "order_id", "left")
+        .withColumn("net", net_amount(F.col("food_bill"), F.col("alcohol_bill"), F.col("discount")))
+        .groupBy("visit_id", "rest_id", "cust_id", "year")
+        .agg(F.sum("net").alias("net"))
+    )
+    per_customer = per_visit.groupBy("rest_id", "year", "cust_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("net").alias("net")
+    )
+    segment = (
+        F.when(F.col("cust_id").isNull(), F.lit("anonymous"))
+        .when(F.coalesce(F.col("loyalty_member"), F.lit(False)), F.lit("loyalty"))
+        .otherwise(F.lit("other"))
+    )
+    per_segment = (
+        per_customer.join(model.customer.select("cust_id", "loyalty_member"), "cust_id", "left")
+        .groupBy("rest_id", "year", segment.alias("segment"))
+        .agg(
+            F.sum("visits").cast("long").alias("visits"),
+            F.round(F.sum("net"), 2).cast("decimal(38,2)").alias("total_revenue"),
+        )
+    )
+    return (
+        model.restaurant.select("rest_id", F.col("rest_name").alias("restaurant"))
+        .join(per_segment, "rest_id")
+        .select("restaurant", "year", "segment", "visits", "total_revenue")
+        .orderBy("restaurant", "year", "segment")
+    )

@@ -130,6 +130,34 @@ def weekday_profile_country(star: Star) -> DataFrame:
     return _weekday_profile(star, fact, "country_name")
 
 
+def country_sport_matrix(star: Star, years: int = 3) -> DataFrame:
+    """Per known country and known sport over the last ``years`` calendar years: events and hours.
+
+    The cross view behind the two weekday profiles.  The fact is reduced to one row
+    per (country key, sport key) before the two dimensions are joined, and the year
+    filter names the fact's partition column.
+    """
+    last = star.last_calendar_year()
+    first = None if last is None else last - (years - 1)
+    per_keys = (
+        star.fact.filter(
+            (F.col("streaming_year") >= F.lit(first)) & (F.col("country_pk") > 0) & (F.col("sport_pk") > 0)
+        )
+        .groupBy("country_pk", "sport_pk")
+        .agg(
+            F.sum("streaming_event_count").alias("streaming_event_count"),
+            F.sum("streaming_time_sec").alias("streaming_time_sec"),
+        )
+    )
+    return (
+        per_keys.join(star.dim_country, "country_pk")
+        .join(star.dim_sport, "sport_pk")
+        .groupBy("country_name", "sport_name")
+        .agg(_events().alias("total_events"), _hours())
+        .orderBy(F.col("country_name"), F.col("total_streaming_hours").desc(), F.col("sport_name"))
+    )
+
+
 def peak_weekday(profile: DataFrame, name: str) -> DataFrame:
     """Each member's weekday with the most (rounded) hours, ranked by those hours.
 

@@ -371,3 +371,12 @@ UNION ALL SELECT 3, 'positive_measures', nonpositive = 0 FROM t
 UNION ALL SELECT 4, 'seconds_per_event', COALESCE(mean_ratio BETWEEN 1000 AND 10000, FALSE) FROM t
 UNION ALL SELECT 5, 'country_balance', COALESCE(balance <= 50, FALSE) FROM t
 """
+
+COUNTRY_SPORT_MATRIX_SQL = STAR_CTES + f"""
+SELECT dc.country_name, ds.sport_name, CAST(SUM(f.streaming_event_count) AS BIGINT) AS total_events,
+       {_HOURS} AS total_streaming_hours
+FROM fact f JOIN dim_country dc ON f.country_pk = dc.country_pk JOIN dim_sport ds ON f.sport_pk = ds.sport_pk
+JOIN dim_date dd ON f.date_pk = dd.date_pk
+WHERE f.country_pk > 0 AND f.sport_pk > 0 AND dd.year >= (SELECT MAX(year) - 2 FROM dim_date)
+GROUP BY dc.country_name, ds.sport_name
+"""

@@ -37,6 +37,7 @@ CASES = [
     ("reconcile_restaurant_load", rsql.RECONCILE_RESTAURANT_LOAD_SQL),
     ("revenue_by_meal_and_payment", rsql.REVENUE_BY_MEAL_AND_PAYMENT_SQL),
     ("server_workload", rsql.SERVER_WORKLOAD_SQL),
+    ("loyalty_revenue_split", rsql.LOYALTY_REVENUE_SPLIT_SQL),
 ]
 
 

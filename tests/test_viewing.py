@@ -41,6 +41,7 @@ CASES = [
     ("peak_day_headline_country", vsql.PEAK_DAY_HEADLINE_COUNTRY_SQL),
     ("format_headline_figures", vsql.FORMAT_HEADLINE_FIGURES_SQL),
     ("device_share_by_year", vsql.DEVICE_SHARE_BY_YEAR_SQL),
+    ("country_sport_matrix", vsql.COUNTRY_SPORT_MATRIX_SQL),
     ("check_star_unique", vsql.CHECK_STAR_UNIQUE_SQL),
     ("validate_star", vsql.VALIDATE_STAR_SQL),
 ]
