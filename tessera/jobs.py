@@ -22,6 +22,7 @@ from tessera.plans import star_checks as sc
 from tessera.plans import viewing_reports as vr
 from tessera.plans import warehouse as wh
 from tessera.plans.star_load import load_star_schema as _load_star
+from tessera.sources.sinks import read_table
 from tessera.sources.tables import SourceTables
 from tessera.streaming import staging as stream_staging
 from tessera.streaming import visit_requests as stream_requests
@@ -70,7 +71,7 @@ def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the stored star schema from both transaction sources and the lists; rows stored per stage."""
     _handles.pop(_handle_key(spark, "star", tables_dir), None)
     folder = workspace.refresh_stored(spark, "star", tables_dir, _star_builder(spark, tables_dir))
-    return spark.read.parquet(wh.star_paths(folder)["load_report"])
+    return read_table(spark, wh.star_paths(folder)["load_report"])
 
 
 def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,7 +246,7 @@ def validate_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_star_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicated keys in the star, its staging set and its key maps."""
-    staged_check = spark.read.parquet(wh.star_paths(_star_folder(spark, tables_dir))["staged_check"])
+    staged_check = read_table(spark, wh.star_paths(_star_folder(spark, tables_dir))["staged_check"])
     return sc.check_star_unique(stored_star(spark, tables_dir), staged_check)
 
 
@@ -277,7 +278,7 @@ def load_restaurant_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalise the visit export and the restaurant list into the stored nine tables; rows per table."""
     _handles.pop(_handle_key(spark, "restaurant", tables_dir), None)
     folder = workspace.refresh_stored(spark, "restaurant", tables_dir, _model_builder(spark, tables_dir))
-    return spark.read.parquet(rm.model_paths(folder)["load_report"])
+    return read_table(spark, rm.model_paths(folder)["load_report"])
 
 
 def clean_visit_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions import cleaning as cl
 from tessera.operators.keys import assign_keys, value_bucket
 from tessera.operators.relational import null_safe_text_key, spread_null_key, substring_index
-from tessera.sources.sinks import refresh_table, row_counts
+from tessera.sources.sinks import forget_schema, read_table, refresh_table, row_counts
 
 SERVER_FIELDS = (
     "ServerEmpID", "ServerName", "ServerBirthDate", "StartDateHired", "EndDateHired", "HourlyRate", "ServerTIN",
@@ -337,6 +337,7 @@ def write_model_table(spark: SparkSession, df: DataFrame, folder: str, name: str
         .option("path", path)
         .saveAsTable(f"`{database}`.`{name}`")
     )
+    forget_schema(spark, path)
 
 
 def read_model(spark: SparkSession, folder: str) -> RestaurantModel:
@@ -347,7 +348,7 @@ def read_model(spark: SparkSession, folder: str) -> RestaurantModel:
         if name in BUCKET_KEYS and spark.catalog.tableExists(f"{database}.{name}"):
             tables[name] = spark.table(f"`{database}`.`{name}`")
         else:
-            tables[name] = spark.read.parquet(paths[name])
+            tables[name] = read_table(spark, paths[name])
     return RestaurantModel(**tables)
 
 
@@ -364,7 +365,10 @@ def load_restaurant_model(spark: SparkSession, extract: DataFrame, master: DataF
     is overwritten, so a rerun on the same input yields the same rows and ids.
     """
     paths = model_paths(folder)
-    read = spark.read.parquet
+
+    def read(path: str) -> DataFrame:
+        return read_table(spark, path)
+
     refresh_table(seed_meals(spark), paths["meal"])
     refresh_table(seed_payment_types(spark), paths["payment_type"])
     refresh_table(build_restaurants(extract, master), paths["restaurant"])

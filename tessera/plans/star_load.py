@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import warehouse as wh
 from tessera.plans.star_checks import staged_key_check, validate_star
-from tessera.sources.sinks import refresh_table, row_counts, write_partitioned_fact
+from tessera.sources.sinks import read_table, refresh_table, row_counts, write_partitioned_fact
 
 STAGES = ("dim_country", "dim_sport", "dim_date", "staged", "user_country_map", "asset_sport_map", "fact")
 
@@ -40,11 +40,14 @@ def load_star_schema(
     refresh_table(wh.build_dim_sport(assets), paths["dim_sport"])
     refresh_table(wh.build_dim_date(spark, start, end), paths["dim_date"])
     refresh_table(wh.stage_transactions(legacy, csv), paths["staged"])
-    refresh_table(staged_key_check(spark.read.parquet(paths["staged"])), paths["staged_check"])
+    refresh_table(staged_key_check(read_table(spark, paths["staged"])), paths["staged_check"])
     refresh_table(wh.map_user_country(subscribers, postal_codes, cities), paths["user_country_map"])
     refresh_table(wh.map_asset_sport(assets), paths["asset_sport_map"])
 
-    read = spark.read.parquet
+
+    def read(path: str) -> DataFrame:
+        return read_table(spark, path)
+
     cells = wh.fact_cells(
         read(paths["staged"]), read(paths["user_country_map"]), read(paths["asset_sport_map"]),
         read(paths["dim_sport"]), start, end,

@@ -18,6 +18,7 @@ from tessera.functions import calendar as cal
 from tessera.functions.cleaning import truncated_int
 from tessera.operators.keys import assign_keys, dedupe_by_priority
 from tessera.operators.relational import spread_null_key
+from tessera.sources.sinks import read_table
 
 # The calendar the fact is loaded against: one row per day.
 CALENDAR_START = dt.date(2019, 1, 1)
@@ -302,7 +303,7 @@ def star_paths(folder: str) -> dict[str, str]:
 
 def read_star(spark: SparkSession, folder: str) -> Star:
     paths = star_paths(folder)
-    tables = {name: spark.read.parquet(paths[name]) for name in STAR_TABLES}
+    tables = {name: read_table(spark, paths[name]) for name in STAR_TABLES}
     # The year folder name comes back as the last column; restore the declared order.
     tables["fact"] = tables["fact"].select(*FACT_COLUMNS)
     return Star(**tables)

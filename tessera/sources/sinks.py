@@ -2,18 +2,39 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Schemas of the Parquet tables read so far, per application and path.  Reading with
+# a known schema skips the footer-reading job that schema inference runs on every
+# read; every write through this module forgets the path's schema.
+_schemas: dict[tuple[str, str], StructType] = {}
+_schemas_lock = threading.Lock()
+
+
+def _schema_key(spark: SparkSession, path: str) -> tuple[str, str]:
+    return (spark.sparkContext.applicationId, path.rstrip("/"))
+
+
+def forget_schema(spark: SparkSession, path: str) -> None:
+    """Drop the remembered schema of ``path`` (its table was just rewritten)."""
+    with _schemas_lock:
+        _schemas.pop(_schema_key(spark, path), None)
 
 
 def refresh_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df``, so a rerun gives the same table."""
     df.write.mode("overwrite").parquet(path)
+    forget_schema(df.sparkSession, path)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df``'s rows to the table at ``path``."""
     df.write.mode("append").parquet(path)
+    forget_schema(df.sparkSession, path)
 
 
 def write_partitioned_fact(
@@ -33,10 +54,20 @@ def write_partitioned_fact(
         .partitionBy(year_col)
         .parquet(path)
     )
+    forget_schema(df.sparkSession, path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """Read the Parquet table at ``path``; its schema is inferred on the first read only."""
+    key = _schema_key(spark, path)
+    with _schemas_lock:
+        schema = _schemas.get(key)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    with _schemas_lock:
+        _schemas[key] = df.schema
+    return df
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 50_000,
@@ -53,7 +84,7 @@ def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 50_000,
 def row_counts(spark: SparkSession, tables: dict[str, str], name_col: str = "table_name") -> DataFrame:
     """One row per stored table with the number of rows read back from storage."""
     frames = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+        read_table(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias(name_col), "row_count"
         )
         for name, path in tables.items()

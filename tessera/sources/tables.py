@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.sources.sinks import read_table
+
 # The flat visit export: its 24 fields in header order, all read as text.
 VISIT_EXPORT_FIELDS = (
     "Restaurant", "ServerEmpID", "ServerName", "ServerBirthDate", "StartDateHired",
@@ -54,7 +56,7 @@ class SourceTables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return read_table(self.spark, self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera import jobs
 from tessera.plans import catalog
-from tessera.sources.sinks import write_partitioned_fact
+from tessera.sources.sinks import read_table, refresh_table, write_partitioned_fact
 from tessera.sources.tables import VISIT_EXPORT_FIELDS, SourceTables
 from tessera.sources.text_files import scan_csv
 
@@ -65,3 +65,15 @@ def test_catalog_create_is_idempotent(spark):
     assert dropped["payment"] == ("dropped", False)
     again = {r.table_name: r.status for r in catalog.drop_model_tables(spark, "catalog_test").collect()}
     assert set(again.values()) == {"absent"}
+
+
+def test_read_table_sees_a_rewritten_schema(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="schema-"), "t")
+    refresh_table(spark.createDataFrame([(1, "a")], "k int, v string"), path)
+    assert read_table(spark, path).columns == ["k", "v"]
+    # The second read reuses the remembered schema and still returns the rows.
+    assert [tuple(r) for r in read_table(spark, path).collect()] == [(1, "a")]
+    refresh_table(spark.createDataFrame([(2.5,)], "w double"), path)
+    back = read_table(spark, path)
+    assert back.columns == ["w"]
+    assert [tuple(r) for r in back.collect()] == [(2.5,)]
