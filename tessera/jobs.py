@@ -390,11 +390,16 @@ def check_restaurant_row_rules(spark: SparkSession, tables_dir: str) -> DataFram
 def quarantine_invalid_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits breaking a rule, with the rules broken; valid and rejected rows are stored apart."""
     model = stored_model(spark, tables_dir)
-    parts = rc.split_valid_visits(model)
     folder = workspace.new_version_folder(spark, "quarantine")
-    for name, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return spark.read.parquet(f"{folder}/rejected_visit")
+    # The rejected visits are stored first and read back, so the three valid tables
+    # reuse them instead of each recomputing every rule.
+    rejected_path = f"{folder}/rejected_visit"
+    rc.quarantine_invalid_visits(model).write.mode("overwrite").parquet(rejected_path)
+    rejected = read_table(spark, rejected_path)
+    parts = rc.split_valid_visits(model, rejected)
+    for name in ("visit", "order", "payment"):
+        parts[name].write.mode("overwrite").parquet(f"{folder}/{name}")
+    return rejected
 
 
 def check_restaurant_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -150,7 +150,10 @@ def _failure_names(table: str) -> Column:
 
 
 def visit_failures(model: RestaurantModel) -> DataFrame:
-    """(visit_id, rule) for every rule a visit, its orders or its orders' payments break."""
+    """(visit_id, rule) for every rule a visit, its orders or its orders' payments break.
+
+    A pair repeats when several orders or payments of one visit break the same rule.
+    """
     visits = model.visit.select("visit_id", F.explode(_failure_names("visit")).alias("rule"))
     orders = model.order.select("visit_id", F.explode(_failure_names("order")).alias("rule"))
     payments = (
@@ -158,21 +161,27 @@ def visit_failures(model: RestaurantModel) -> DataFrame:
         .join(model.order.select("order_id", "visit_id"), "order_id")
         .select("visit_id", "rule")
     )
-    return visits.unionByName(orders).unionByName(payments).filter(F.col("visit_id").isNotNull()).distinct()
+    return visits.unionByName(orders).unionByName(payments).filter(F.col("visit_id").isNotNull())
 
 
 def quarantine_invalid_visits(model: RestaurantModel) -> DataFrame:
     """Each visit with at least one broken rule and the sorted names of the rules it breaks.
 
-    Failures are reduced to distinct (visit, rule) pairs before grouping, so a visit's
-    list never holds more entries than there are rules.
+    One shuffle on the visit key: each task collects a set of rule names per visit
+    before the exchange, so a visit's set never holds more entries than there are
+    rules, however many orders and payments repeat a failure.
     """
-    return visit_failures(model).groupBy("visit_id").agg(F.array_sort(F.collect_list("rule")).alias("failed_rules"))
+    return visit_failures(model).groupBy("visit_id").agg(F.array_sort(F.collect_set("rule")).alias("failed_rules"))
 
 
-def split_valid_visits(model: RestaurantModel) -> dict[str, DataFrame]:
-    """Valid visits, orders and payments, and the rejected visits with their rule names."""
-    rejected = quarantine_invalid_visits(model)
+def split_valid_visits(model: RestaurantModel, rejected: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Valid visits, orders and payments, and the rejected visits with their rule names.
+
+    ``rejected`` is the stored result of ``quarantine_invalid_visits`` when the caller
+    has one; the three valid tables then read it instead of recomputing it.
+    """
+    if rejected is None:
+        rejected = quarantine_invalid_visits(model)
     bad = rejected.select("visit_id")
     visits = model.visit.join(bad, "visit_id", "left_anti")
     orders = model.order.join(bad, "visit_id", "left_anti")

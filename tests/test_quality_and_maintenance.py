@@ -63,6 +63,27 @@ def test_planted_restaurant_faults_fail(spark, model):
     assert quarantined[10**9] == ["food_bill_nonnegative", "gender_domain", "party_size_positive"]
 
 
+def test_quarantine_lists_a_repeated_failure_once_and_splits_every_visit(spark, model):
+    visit = model.visit.orderBy("visit_id").limit(1).withColumn("visit_id", F.lit(10**9)) \
+        .withColumn("party_size", F.lit(3))
+    # Two orders of the planted visit break the same rule.
+    negative = F.lit(Decimal("-1.00")).cast("decimal(10,2)")
+    orders = model.order.orderBy("order_id").limit(1).withColumn("visit_id", F.lit(10**9)) \
+        .withColumn("food_bill", negative)
+    orders = orders.withColumn("order_id", F.lit(10**9)).unionByName(orders.withColumn("order_id", F.lit(10**9 + 1)))
+    planted = _with(model, visit=model.visit.unionByName(visit), order=model.order.unionByName(orders))
+    rejected = rc.quarantine_invalid_visits(planted)
+    failed = {r.visit_id: r.failed_rules for r in rejected.collect()}
+    assert "food_bill_nonnegative" in failed[10**9]
+    assert failed[10**9].count("food_bill_nonnegative") == 1
+    assert all(len(rules) == len(set(rules)) for rules in failed.values())
+    parts = rc.split_valid_visits(planted, rejected)
+    valid = {r.visit_id for r in parts["visit"].select("visit_id").collect()}
+    every = {r.visit_id for r in planted.visit.select("visit_id").collect()}
+    assert valid.isdisjoint(failed) and valid | set(failed) == every
+    assert parts["order"].filter(F.col("visit_id") == 10**9).count() == 0
+
+
 def test_fact_tests_fail_on_planted_rows(spark, star):
     planted_row = star.fact.limit(1).withColumn("fact_pk", F.lit(10**9)) \
         .withColumn("streaming_time_sec", F.lit(-60).cast("long")).withColumn("country_pk", F.lit(999))
