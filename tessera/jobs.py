@@ -362,6 +362,11 @@ def server_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rr.server_workload(stored_model(spark, tables_dir))
 
 
+def wait_time_by_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant and weekday: visits, mean wait minutes and mean party size."""
+    return rr.wait_time_by_weekday(stored_model(spark, tables_dir))
+
+
 def loyalty_revenue_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per restaurant and visit year: visits and net revenue of loyalty, other and anonymous visits."""
     return rr.loyalty_revenue_split(stored_model(spark, tables_dir))

@@ -506,3 +506,13 @@ LEFT JOIN payment p ON p.order_id = o.order_id
 WHERE v.visit_date IS NOT NULL
 GROUP BY r.rest_id, r.rest_name, 2, 3
 """
+
+WAIT_TIME_BY_RESTAURANT_SQL = MODEL_CTES + f"""
+SELECT r.rest_name AS restaurant, CAST(isodow(v.visit_date) AS INTEGER) AS weekday_no,
+       dayname(v.visit_date) AS weekday, CAST(COUNT(*) AS BIGINT) AS visits,
+       {_mean_cents("SUM(v.wait_time)", "COUNT(v.wait_time)", 0)} AS avg_wait_minutes,
+       {_mean_cents("SUM(v.party_size)", "COUNT(v.party_size)", 0)} AS avg_party_size
+FROM visit v JOIN restaurant r ON r.rest_id = v.rest_id
+WHERE v.visit_date IS NOT NULL
+GROUP BY r.rest_id, r.rest_name, 2, 3
+"""

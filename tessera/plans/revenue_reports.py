@@ -218,3 +218,29 @@ def loyalty_revenue_split(model: RestaurantModel) -> DataFrame:
         .select("restaurant", "year", "segment", "visits", "total_revenue")
         .orderBy("restaurant", "year", "segment")
     )
+
+
+def wait_time_by_weekday(model: RestaurantModel) -> DataFrame:
+    """Per restaurant and weekday of the visit: visits, mean wait minutes, mean party size.
+
+    The service-speed view of the model.  Dated visits count; each mean skips nulls
+    and is rounded half-up to 2 places.  Visits are reduced per restaurant key and
+    weekday (partial aggregation, so a busy restaurant never gathers in one task)
+    before the restaurant table is joined.  Weekdays are numbered 1 (Monday) to 7.
+    """
+    dated = model.visit.filter(F.col("visit_date").isNotNull())
+    per_day = dated.groupBy(
+        "rest_id",
+        (F.weekday("visit_date") + 1).cast("int").alias("weekday_no"),
+        F.date_format("visit_date", "EEEE").alias("weekday"),
+    ).agg(
+        F.count(F.lit(1)).alias("visits"),
+        mean_half_up(F.sum("wait_time"), F.count("wait_time"), 0).alias("avg_wait_minutes"),
+        mean_half_up(F.sum("party_size"), F.count("party_size"), 0).alias("avg_party_size"),
+    )
+    return (
+        model.restaurant.select("rest_id", F.col("rest_name").alias("restaurant"))
+        .join(per_day, "rest_id")
+        .select("restaurant", "weekday_no", "weekday", "visits", "avg_wait_minutes", "avg_party_size")
+        .orderBy("restaurant", "weekday_no")
+    )

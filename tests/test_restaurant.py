@@ -38,6 +38,7 @@ CASES = [
     ("revenue_by_meal_and_payment", rsql.REVENUE_BY_MEAL_AND_PAYMENT_SQL),
     ("server_workload", rsql.SERVER_WORKLOAD_SQL),
     ("loyalty_revenue_split", rsql.LOYALTY_REVENUE_SPLIT_SQL),
+    ("wait_time_by_restaurant", rsql.WAIT_TIME_BY_RESTAURANT_SQL),
 ]
 
 
