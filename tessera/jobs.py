@@ -137,6 +137,13 @@ def country_sport_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vr.country_sport_matrix(stored_star(spark, tables_dir))
 
 
+def active_users_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct subscribers with any staged viewing per known country and year."""
+    src = _viewing_sources(spark, tables_dir)
+    staged = wh.stage_transactions(src.legacy_txns, src.csv_txns)
+    return vr.active_users_by_country_year(staged, stored_star(spark, tables_dir))
+
+
 def weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, hours and active days per week of the calendar's last year."""
     return vr.weekly_activity(stored_star(spark, tables_dir))

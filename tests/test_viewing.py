@@ -42,6 +42,7 @@ CASES = [
     ("format_headline_figures", vsql.FORMAT_HEADLINE_FIGURES_SQL),
     ("device_share_by_year", vsql.DEVICE_SHARE_BY_YEAR_SQL),
     ("country_sport_matrix", vsql.COUNTRY_SPORT_MATRIX_SQL),
+    ("active_users_by_country_year", vsql.ACTIVE_USERS_BY_COUNTRY_YEAR_SQL),
     ("check_star_unique", vsql.CHECK_STAR_UNIQUE_SQL),
     ("validate_star", vsql.VALIDATE_STAR_SQL),
 ]
