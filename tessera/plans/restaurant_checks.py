@@ -334,20 +334,23 @@ def reconcile_load(extract: DataFrame, model: RestaurantModel) -> DataFrame:
                  "target", ["food", "alcohol"]),
         _stacked(model.payment.agg(F.sum("tip").alias("tips")), "target", ["tips"]),
     ])
+    # Each amount row also counts toward "combined" (a missing amount as zero), so the
+    # sides are aggregated in one pass: every other check has one row per side.
     amounts = ("food", "alcohol", "tips")
-    combined = (
-        rows.filter(F.col("check_name").isin(*amounts))
-        .groupBy("side")
-        .agg(F.sum(F.coalesce("value", F.lit(0))).cast("decimal(38,18)").alias("value"))
-        .select("side", F.lit("combined").alias("check_name"), "value")
-    )
+    tagged = rows.select(
+        "side",
+        F.explode(
+            F.array(F.col("check_name"), F.when(F.col("check_name").isin(*amounts), F.lit("combined")))
+        ).alias("check_name"),
+        "value",
+    ).filter(F.col("check_name").isNotNull())
+    value = F.when(F.col("check_name") == "combined", F.coalesce("value", F.lit(0))).otherwise(F.col("value"))
     names = F.array(*[F.lit(t) for t in RECONCILE_TESTS])
     paired = (
-        rows.unionByName(combined)
-        .groupBy("check_name")
+        tagged.groupBy("check_name")
         .agg(
-            F.max(F.when(F.col("side") == "source", F.col("value"))).cast("decimal(38,4)").alias("source_value"),
-            F.max(F.when(F.col("side") == "target", F.col("value"))).cast("decimal(38,4)").alias("target_value"),
+            F.sum(F.when(F.col("side") == "source", value)).cast("decimal(38,4)").alias("source_value"),
+            F.sum(F.when(F.col("side") == "target", value)).cast("decimal(38,4)").alias("target_value"),
         )
         .withColumn("test_no", F.array_position(names, F.col("check_name")).cast("int"))
     )
