@@ -23,7 +23,7 @@ from tessera.plans import viewing_reports as vr
 from tessera.plans import warehouse as wh
 from tessera.plans.star_load import load_star_schema as _load_star
 from tessera.sources.sinks import read_table
-from tessera.sources.tables import SourceTables
+from tessera.sources.tables import RESTAURANT_TABLES, VIEWING_TABLES, SourceTables
 from tessera.streaming import staging as stream_staging
 from tessera.streaming import visit_requests as stream_requests
 
@@ -47,7 +47,7 @@ def _star_builder(spark: SparkSession, tables_dir: str):
 
 
 def _star_folder(spark: SparkSession, tables_dir: str) -> str:
-    return workspace.stored_once(spark, "star", tables_dir, _star_builder(spark, tables_dir))
+    return workspace.stored_once(spark, "star", _source_state(spark, "star", tables_dir), _star_builder(spark, tables_dir))
 
 
 # Table handles of the stored models, per application and source folder.  A load
@@ -55,8 +55,14 @@ def _star_folder(spark: SparkSession, tables_dir: str) -> str:
 _handles: dict[tuple[str, str, str], object] = {}
 
 
+def _source_state(spark: SparkSession, kind: str, tables_dir: str) -> str:
+    """What a stored model is built from: the folder and the state of its source files."""
+    names = VIEWING_TABLES if kind == "star" else RESTAURANT_TABLES
+    return f"{tables_dir}\n{SourceTables(spark, tables_dir).state(names)}"
+
+
 def _handle_key(spark: SparkSession, kind: str, tables_dir: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, kind, tables_dir)
+    return (spark.sparkContext.applicationId, kind, _source_state(spark, kind, tables_dir))
 
 
 def stored_star(spark: SparkSession, tables_dir: str) -> wh.Star:
@@ -70,7 +76,7 @@ def stored_star(spark: SparkSession, tables_dir: str) -> wh.Star:
 def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the stored star schema from both transaction sources and the lists; rows stored per stage."""
     _handles.pop(_handle_key(spark, "star", tables_dir), None)
-    folder = workspace.refresh_stored(spark, "star", tables_dir, _star_builder(spark, tables_dir))
+    folder = workspace.refresh_stored(spark, "star", _source_state(spark, "star", tables_dir), _star_builder(spark, tables_dir))
     return read_table(spark, wh.star_paths(folder)["load_report"])
 
 
@@ -270,7 +276,8 @@ def _model_builder(spark: SparkSession, tables_dir: str):
 
 
 def _model_folder(spark: SparkSession, tables_dir: str) -> str:
-    return workspace.stored_once(spark, "restaurant", tables_dir, _model_builder(spark, tables_dir))
+    source = _source_state(spark, "restaurant", tables_dir)
+    return workspace.stored_once(spark, "restaurant", source, _model_builder(spark, tables_dir))
 
 
 def stored_model(spark: SparkSession, tables_dir: str) -> rm.RestaurantModel:
@@ -284,7 +291,8 @@ def stored_model(spark: SparkSession, tables_dir: str) -> rm.RestaurantModel:
 def load_restaurant_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalise the visit export and the restaurant list into the stored nine tables; rows per table."""
     _handles.pop(_handle_key(spark, "restaurant", tables_dir), None)
-    folder = workspace.refresh_stored(spark, "restaurant", tables_dir, _model_builder(spark, tables_dir))
+    source = _source_state(spark, "restaurant", tables_dir)
+    folder = workspace.refresh_stored(spark, "restaurant", source, _model_builder(spark, tables_dir))
     return read_table(spark, rm.model_paths(folder)["load_report"])
 
 
@@ -465,6 +473,24 @@ def store_new_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_version(spark, "store-new-visits", out.rows, out.results)
 
 
+def apply_visit_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add all pending requests as a new version of the model and report every restaurant from it."""
+    src, before = SourceTables(spark, tables_dir), stored_model(spark, tables_dir)
+    folder, after = workspace.new_version_folder(spark, "applied-requests"), before
+    for step, (store, requests) in {"keyed": (ig.store_visits, src.keyed_requests),
+                                    "named": (ig.store_new_visits, src.visit_requests)}.items():
+        added = store(after, requests).rows
+        for name, rows in added.items():
+            rows.write.parquet(f"{folder}/{step}/{name}")
+        after = after.with_rows({name: spark.read.parquet(f"{folder}/{step}/{name}") for name in added})
+    return rr.growth_by_restaurant(before, after)
+
+
+def label_state_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currency labels of one state's revenue per year."""
+    return rr.label_state_revenue(stored_model(spark, tables_dir))
+
+
 def delete_restaurants_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove the restaurants matched to no list entry, with everything that depends on them."""
     out = mt.delete_restaurants_cascade(spark, stored_model(spark, tables_dir))
@@ -498,7 +524,7 @@ def stream_stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame
     folder = workspace.new_version_folder(spark, "stream-staging")
     src = _viewing_sources(spark, tables_dir)
     query = stream_staging.start_staging_stream(
-        spark, src.legacy_txns, stream_staging.read_csv_stream(spark, tables_dir),
+        spark, src.legacy_txns, stream_staging.read_csv_stream(spark, src.path("csv_txns")),
         f"{folder}/staged", f"{folder}/_checkpoint",
     )
     query.awaitTermination()
@@ -509,7 +535,8 @@ def stream_store_new_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the named visit requests read as a stream; one result row per request at the end."""
     folder = workspace.new_version_folder(spark, "stream-visits")
     query = stream_requests.start_request_stream(
-        spark, stored_model(spark, tables_dir), stream_requests.read_request_stream(spark, tables_dir),
+        spark, stored_model(spark, tables_dir),
+        stream_requests.read_request_stream(spark, SourceTables(spark, tables_dir).path("visit_requests")),
         folder, f"{folder}/_checkpoint",
     )
     query.awaitTermination()
@@ -545,8 +572,11 @@ def create_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create and fill both models' tables from the loaded models, then drop them children first."""
+    """Create both models' tables over the loaded models' files, then drop them children first.
+
+    The files are neither copied nor removed.
+    """
     database, folder = _run_database(spark)
     ct.create_model_tables(spark, database, folder)
-    ct.fill_tables(spark, database, _loaded_tables(spark, tables_dir))
+    ct.register_tables(spark, database, folder, _loaded_tables(spark, tables_dir))
     return ct.drop_model_tables(spark, database)

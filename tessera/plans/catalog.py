@@ -127,8 +127,15 @@ def schema_conformance(spark: SparkSession, database: str, tables: dict[str, Dat
     return spark.createDataFrame(rows, "table_name string, declared_columns int, conforms boolean")
 
 
-def fill_tables(spark: SparkSession, database: str, tables: dict[str, DataFrame]) -> None:
-    """Append built tables to the catalog tables of the same name, by declared column order."""
+def register_tables(spark: SparkSession, database: str, folder: str, tables: dict[str, DataFrame]) -> None:
+    """Point the catalog's tables at stored files; dropping them leaves the files in place."""
     for table, df in tables.items():
-        target = _name(database, table)
-        df.select(*spark.table(target).columns).write.insertInto(target)
+        place = df.inputFiles()
+        root = place[0].split(f"/{table}/")[0] if place else None
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        partition = " PARTITIONED BY (streaming_year)" if table == "fact" else ""
+        location = f"{root}/{table}" if root else f"{folder.rstrip('/')}/{table}"
+        spark.sql(f"DROP TABLE IF EXISTS {_name(database, table)}")
+        spark.sql(f"CREATE TABLE {_name(database, table)} ({columns}) USING parquet{partition} LOCATION '{location}'")
+        if partition:
+            spark.sql(f"MSCK REPAIR TABLE {_name(database, table)}")

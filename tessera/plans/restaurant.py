@@ -295,10 +295,17 @@ class RestaurantModel:
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in MODEL_TABLES}
 
+    def with_rows(self, added: dict[str, DataFrame]) -> RestaurantModel:
+        """A version of the model that also holds ``added`` rows; this one stays as it is."""
+        tables = self.tables()
+        for name, rows in added.items():
+            tables[name] = tables[name].unionByName(rows.select(*tables[name].columns))
+        return RestaurantModel(**tables)
+
 
 def model_paths(folder: str) -> dict[str, str]:
     folder = folder.rstrip("/")
-    names = MODEL_TABLES + ("employee_map", "server_tuples", "load_report")
+    names = MODEL_TABLES + ("employee_map", "server_tuples", "numbered_lines", "load_report")
     return {name: f"{folder}/{name}" for name in names}
 
 
@@ -352,11 +359,6 @@ def read_model(spark: SparkSession, folder: str) -> RestaurantModel:
     return RestaurantModel(**tables)
 
 
-def write_model(spark: SparkSession, model: RestaurantModel, folder: str) -> None:
-    for name, df in model.tables().items():
-        write_model_table(spark, df, folder, name)
-
-
 def load_restaurant_model(spark: SparkSession, extract: DataFrame, master: DataFrame, folder: str) -> DataFrame:
     """Build and store the nine tables from the export and the list; return rows stored per table.
 
@@ -379,7 +381,9 @@ def load_restaurant_model(spark: SparkSession, extract: DataFrame, master: DataF
     refresh_table(build_customers(extract), paths["customer"])
     restaurants, employees = read(paths["restaurant"]), read(paths["employee_map"])
     refresh_table(build_restaurant_servers(extract, restaurants, employees), paths["restaurant_server"])
-    lines = numbered_lines(extract)
+    # Numbering reads and sorts the export, so the three tables share one stored result.
+    refresh_table(numbered_lines(extract), paths["numbered_lines"])
+    lines = read(paths["numbered_lines"])
     write_model_table(spark, build_visits(lines, restaurants, employees, read(paths["customer"])), folder, "visit")
     write_model_table(spark, build_orders(lines), folder, "order")
     write_model_table(spark, build_payments(lines), folder, "payment")

@@ -349,13 +349,15 @@ def reconcile_load(extract: DataFrame, model: RestaurantModel) -> DataFrame:
     paired = (
         tagged.groupBy("check_name")
         .agg(
-            F.sum(F.when(F.col("side") == "source", value)).cast("decimal(38,4)").alias("source_value"),
-            F.sum(F.when(F.col("side") == "target", value)).cast("decimal(38,4)").alias("target_value"),
+            F.sum(F.when(F.col("side") == "source", value)).alias("source_value"),
+            F.sum(F.when(F.col("side") == "target", value)).alias("target_value"),
         )
         .withColumn("test_no", F.array_position(names, F.col("check_name")).cast("int"))
     )
     diff = F.abs(F.col("source_value") - F.col("target_value"))
     passed = F.when(F.col("test_no") <= 4, F.col("source_value") == F.col("target_value")).otherwise(diff < 0.01)
+    # Exact sums are compared; four places are only for display.
     return paired.select(
-        "test_no", "check_name", "source_value", "target_value", F.coalesce(passed, F.lit(False)).alias("passed")
+        "test_no", "check_name", F.col("source_value").cast("decimal(38,4)").alias("source_value"),
+        F.col("target_value").cast("decimal(38,4)").alias("target_value"), F.coalesce(passed, F.lit(False)).alias("passed")
     ).orderBy("test_no")

@@ -195,20 +195,6 @@ UNION ALL SELECT 'meal', COUNT(*) FROM meal
 UNION ALL SELECT 'payment_type', COUNT(*) FROM payment_type
 """
 
-RESTAURANT_SUMMARY_SQL = MODEL_CTES + """
-SELECT r.rest_name AS restaurant,
-       CAST(COUNT(DISTINCT v.visit_id) AS BIGINT) AS total_visits,
-       CAST(COUNT(DISTINCT v.cust_id) AS BIGINT) AS unique_customers,
-       CAST(COUNT(DISTINCT CASE WHEN c.loyalty_member THEN v.cust_id END) AS BIGINT) AS loyalty_members,
-       CAST(ROUND(SUM((o.food_bill + o.alcohol_bill) * (1 - p.discount)), 2) AS DECIMAL(38, 2)) AS total_spent
-FROM restaurant r
-LEFT JOIN visit v ON v.rest_id = r.rest_id
-LEFT JOIN customer c ON c.cust_id = v.cust_id
-LEFT JOIN "order" o ON o.visit_id = v.visit_id
-LEFT JOIN payment p ON p.order_id = o.order_id
-GROUP BY r.rest_id, r.rest_name
-"""
-
 def _mean_cents(total: str, count: str, scale: int) -> str:
     """Half-up mean to 2 places of a decimal with ``scale`` places, by exact integer division."""
     num = f"CAST({total} * {10 ** scale} AS HUGEINT)"
@@ -217,26 +203,6 @@ def _mean_cents(total: str, count: str, scale: int) -> str:
     return f"CAST(sign({num}) * {q} / 100.0 AS DECIMAL(38, 2))"
 
 
-RECENT_SALES_SQL = MODEL_CTES + f""",
-years AS (
-    SELECT DISTINCT year(visit_date) AS y FROM visit WHERE visit_date IS NOT NULL ORDER BY y DESC LIMIT 2
-),
-rows_in_years AS (
-    SELECT r.rest_id, r.rest_name, v.party_size, (o.food_bill + o.alcohol_bill) * (1 - p.discount) AS net
-    FROM restaurant r
-    JOIN visit v ON v.rest_id = r.rest_id
-    LEFT JOIN "order" o ON o.visit_id = v.visit_id
-    LEFT JOIN payment p ON p.order_id = o.order_id
-    WHERE NOT EXISTS (SELECT 1 FROM years) OR year(v.visit_date) IN (SELECT y FROM years)
-)
-SELECT rest_name AS restaurant,
-       CAST(ROUND(SUM(net), 2) AS DECIMAL(38, 2)) AS total_revenue,
-       {_mean_cents("SUM(net)", "COUNT(net)", 4)} AS avg_per_party,
-       {_mean_cents("SUM(party_size)", "COUNT(party_size)", 0)} AS avg_party_size
-FROM rows_in_years
-GROUP BY rest_id, rest_name
-"""
-
 STATE_REVENUE_TREND_SQL = MODEL_CTES + """
 SELECT CAST(year(n.visit_date) AS INTEGER) AS year, CAST(SUM(n.net) AS DECIMAL(38, 4)) AS total_revenue
 FROM net_rows n JOIN restaurant r ON r.rest_id = n.rest_id

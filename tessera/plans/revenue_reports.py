@@ -7,6 +7,8 @@ payments contributes once per joined row, as the relational joins define it.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,22 @@ def restaurant_summary(model: RestaurantModel) -> DataFrame:
     )
 
 
+def growth_by_restaurant(before: RestaurantModel, after: RestaurantModel) -> DataFrame:
+    """Per restaurant of ``after``: its visits in ``before``, those added since, all of them, and net spent."""
+    held = before.visit.groupBy("rest_id").agg(F.count(F.lit(1)).alias("visits_before"))
+    amounts = _net(after, "left").groupBy("rest_id").agg(
+        F.count_distinct("visit_id").alias("total_visits"),
+        F.round(F.sum("net"), 2).cast("decimal(38,2)").alias("total_spent"))
+    earlier = F.coalesce("visits_before", F.lit(0)).cast("long")
+    total = F.coalesce("total_visits", F.lit(0)).cast("long")
+    return (
+        after.restaurant.select("rest_id", F.col("rest_name").alias("restaurant"))
+        .join(held, "rest_id", "left").join(amounts, "rest_id", "left")
+        .select(F.col("rest_id").cast("long").alias("rest_id"), "restaurant", earlier.alias("visits_before"),
+                (total - earlier).alias("visits_added"), total.alias("total_visits"), "total_spent")
+    )
+
+
 def latest_visit_years(model: RestaurantModel, n: int = 2) -> list[int]:
     """The ``n`` largest distinct years of non-null visit dates (a tiny aggregate)."""
     rows = (
@@ -103,7 +121,11 @@ def _state_year(model: RestaurantModel, state: str | None) -> DataFrame:
     states = model.restaurant.select("rest_id", "state")
     if state is not None:
         states = states.filter(F.col("state") == F.lit(state))
-    rows = _net(model, "inner").filter(F.col("visit_date").isNotNull()).join(states, "rest_id")
+    visits = model.visit.filter(F.col("visit_date").isNotNull())
+    if state is not None:
+        # Only the state's visits meet their orders and payments.
+        visits = visits.join(states.select("rest_id"), "rest_id", "left_semi")
+    rows = _net(replace(model, visit=visits), "inner").join(states, "rest_id")
     return (
         rows.groupBy("state", F.year("visit_date").cast("int").alias("year"))
         .agg(
@@ -119,6 +141,12 @@ def state_revenue_trend(model: RestaurantModel, state: str = "FL") -> DataFrame:
     return _state_year(model, state).select("year", "total_revenue").orderBy("year")
 
 
+def label_state_revenue(model: RestaurantModel, state: str = "FL") -> DataFrame:
+    """Each year's revenue in one state as a chart label: whole dollars, rounded half-up, such as $1,234,568."""
+    dollars = F.format_number(F.round("total_revenue", 0).cast("decimal(38,0)"), 0)
+    return state_revenue_trend(model, state).select("year", F.concat(F.lit("$"), dollars).alias("label"))
+
+
 def revenue_by_meal_and_payment(model: RestaurantModel) -> DataFrame:
     """Per visit year, meal and payment method: visits, net revenue and mean tip.
 

@@ -2,7 +2,7 @@
 
 Each constant is a complete query over the source tables registered as views under
 their own names.  The tests run these in DuckDB and compare with the Spark jobs.
-The shared ``STAR_CTES`` state staging, the key maps, the dimensions and the fact.
+The shared ``STAR_CTES`` state staging, the key maps and the dimensions.
 """
 
 STAR_CTES = """
@@ -60,194 +60,9 @@ dim_date AS (
            strftime(d, '%A') AS day_of_week, CAST(strftime(d, '%W') AS INTEGER) AS week_of_year,
            strftime(d, '%B') AS month_name, quarter(d) AS quarter, year(d) AS year
     FROM range(DATE '2019-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)
-),
-fact AS (
-    SELECT CAST(ROW_NUMBER() OVER (ORDER BY date_pk, country_pk, sport_pk, device_type NULLS FIRST) AS BIGINT)
-               AS fact_pk,
-           CAST(date_pk // 10000 AS INTEGER) AS streaming_year, date_pk, country_pk, sport_pk,
-           streaming_time_sec, streaming_event_count, device_type
-    FROM (
-        SELECT dd.date_pk,
-               CAST(COALESCE(u.country_id, 0) AS INTEGER) AS country_pk,
-               CAST(COALESCE(ds.sport_pk, 0) AS INTEGER) AS sport_pk,
-               st.device_type,
-               CAST(SUM(CAST(st.minutes_streamed AS BIGINT) * 60) AS BIGINT) AS streaming_time_sec,
-               CAST(COUNT(*) AS BIGINT) AS streaming_event_count
-        FROM staged st
-        JOIN dim_date dd ON dd.full_date = st.streaming_date
-        LEFT JOIN user_country_map u ON u.user_id = st.user_id
-        LEFT JOIN asset_sport_map a ON a.asset_id = st.asset_id
-        LEFT JOIN dim_sport ds ON ds.sport_name = a.sport_name
-        GROUP BY 1, 2, 3, 4
-    )
 )
 """
 
-# Half-up rounding of a non-negative integer ratio, exact: (2 num 10^p + den) // (2 den) / 10^p.
-_HOURS = "CAST((2 * CAST(SUM(f.streaming_time_sec) AS HUGEINT) * 100 + 3600) // 7200 AS DOUBLE) / 100"
-
-HOURS_BY_SPORT_YEAR_BODY = f"""
-SELECT ds.sport_name, CAST(dd.year AS INTEGER) AS year, {_HOURS} AS total_streaming_hours,
-       CAST(SUM(f.streaming_event_count) AS BIGINT) AS event_count
-FROM fact f JOIN dim_sport ds ON f.sport_pk = ds.sport_pk JOIN dim_date dd ON f.date_pk = dd.date_pk
-WHERE f.sport_pk > 0
-GROUP BY ds.sport_name, dd.year
-"""
-
-EVENTS_BY_SPORT_YEAR_BODY = f"""
-SELECT ds.sport_name, CAST(dd.year AS INTEGER) AS year,
-       CAST(SUM(f.streaming_event_count) AS BIGINT) AS total_events, {_HOURS} AS total_streaming_hours
-FROM fact f JOIN dim_sport ds ON f.sport_pk = ds.sport_pk JOIN dim_date dd ON f.date_pk = dd.date_pk
-WHERE f.sport_pk > 0
-GROUP BY ds.sport_name, dd.year
-"""
-
-WEEKLY_ACTIVITY_BODY = f"""
-SELECT CAST(dd.week_of_year AS INTEGER) AS week_number,
-       CAST(SUM(f.streaming_event_count) AS BIGINT) AS total_events, {_HOURS} AS total_streaming_hours,
-       CAST(COUNT(DISTINCT f.date_pk) AS BIGINT) AS active_days
-FROM fact f JOIN dim_date dd ON f.date_pk = dd.date_pk
-WHERE dd.year = (SELECT MAX(year) FROM dim_date)
-GROUP BY dd.week_of_year
-"""
-
-
-def _metrics(name: str, dim: str, key: str) -> str:
-    return f"""
-SELECT d.{name}, CAST(SUM(f.streaming_event_count) AS BIGINT) AS total_streams,
-       CAST(COUNT(*) AS BIGINT) AS total_fact_records, {_HOURS} AS total_streaming_hours,
-       CAST((2 * CAST(SUM(f.streaming_time_sec) AS HUGEINT) * 10000 + COUNT(*) * 3600)
-            // (2 * COUNT(*) * 3600) AS DOUBLE) / 10000 AS avg_streaming_hours_per_record,
-       CAST((2 * CAST(SUM(f.streaming_event_count) AS HUGEINT) * 100 + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100
-           AS avg_streams_per_record
-FROM fact f JOIN {dim} d ON f.{key} = d.{key}
-WHERE f.{key} > 0
-GROUP BY d.{name}
-"""
-
-
-METRICS_BY_SPORT_BODY = _metrics("sport_name", "dim_sport", "sport_pk")
-METRICS_BY_COUNTRY_BODY = _metrics("country_name", "dim_country", "country_pk")
-
-
-def _profile(name: str, dim: str, key: str) -> str:
-    return f"""
-SELECT d.{name}, dd.day_of_week, CAST(SUM(f.streaming_event_count) AS BIGINT) AS total_events,
-       {_HOURS} AS total_streaming_hours, CAST(COUNT(DISTINCT f.date_pk) AS BIGINT) AS number_of_days
-FROM fact f JOIN {dim} d ON f.{key} = d.{key} JOIN dim_date dd ON f.date_pk = dd.date_pk
-WHERE f.{key} > 0 AND dd.year >= (SELECT MAX(year) - 2 FROM dim_date)
-GROUP BY d.{name}, dd.day_of_week
-"""
-
-
-WEEKDAY_PROFILE_SPORT_BODY = _profile("sport_name", "dim_sport", "sport_pk")
-WEEKDAY_PROFILE_COUNTRY_BODY = _profile("country_name", "dim_country", "country_pk")
-
-HOURS_BY_SPORT_YEAR_SQL = STAR_CTES + HOURS_BY_SPORT_YEAR_BODY
-EVENTS_BY_SPORT_YEAR_SQL = STAR_CTES + EVENTS_BY_SPORT_YEAR_BODY
-WEEKLY_ACTIVITY_SQL = STAR_CTES + WEEKLY_ACTIVITY_BODY
-METRICS_BY_SPORT_SQL = STAR_CTES + METRICS_BY_SPORT_BODY
-METRICS_BY_COUNTRY_SQL = STAR_CTES + METRICS_BY_COUNTRY_BODY
-WEEKDAY_PROFILE_SPORT_SQL = STAR_CTES + WEEKDAY_PROFILE_SPORT_BODY
-WEEKDAY_PROFILE_COUNTRY_SQL = STAR_CTES + WEEKDAY_PROFILE_COUNTRY_BODY
-
-
-def _on(body: str, query: str) -> str:
-    """``query`` over the rows of a report, available as ``r`` (``query`` may add CTEs first)."""
-    return STAR_CTES + f", r AS ({body})\n{query.strip()}"
-
-
-def _round2_sum(c: str) -> str:
-    """Sum of values with 2 decimals, exact, as a double."""
-    return f"CAST(SUM(CAST({c} AS DECIMAL(38, 2))) AS DOUBLE)"
-
-
-def _half_up(num: str, den: str, places: int) -> str:
-    """Half-up ``num / den`` of non-negative integers to ``places``, exact, as a double."""
-    scale = 10 ** places
-    return (f"CASE WHEN {den} = 0 THEN NULL ELSE CAST((2 * CAST({num} AS HUGEINT) * {scale} + {den}) "
-            f"// (2 * CAST({den} AS HUGEINT)) AS DOUBLE) / {scale} END")
-
-
-def _peaks(name: str) -> str:
-    return f"""
-SELECT {name}, day_of_week, total_streaming_hours,
-       CAST(ROW_NUMBER() OVER (ORDER BY total_streaming_hours DESC, {name}) AS INTEGER) AS peak_rank
-FROM (SELECT {name}, arg_min(day_of_week, (-total_streaming_hours, day_of_week)) AS day_of_week,
-             MAX(total_streaming_hours) AS total_streaming_hours
-      FROM r GROUP BY {name})
-"""
-
-
-PEAK_WEEKDAY_SPORT_SQL = _on(WEEKDAY_PROFILE_SPORT_BODY, _peaks("sport_name"))
-PEAK_WEEKDAY_COUNTRY_SQL = _on(WEEKDAY_PROFILE_COUNTRY_BODY, _peaks("country_name"))
-
-HOURS_HEADLINE_SQL = _on(HOURS_BY_SPORT_YEAR_BODY, f"""
-, s AS (SELECT sport_name, SUM(CAST(total_streaming_hours AS DECIMAL(38, 2))) AS h FROM r GROUP BY sport_name)
-SELECT (SELECT CAST(MIN(year) AS INTEGER) FROM r) AS first_year,
-       (SELECT CAST(MAX(year) AS INTEGER) FROM r) AS last_year,
-       (SELECT {_round2_sum('total_streaming_hours')} FROM r) AS total_hours,
-       (SELECT arg_min(sport_name, (-h, sport_name)) FROM s) AS top_sport,
-       (SELECT CAST(MAX(h) AS DOUBLE) FROM s) AS top_sport_hours
-""")
-
-EVENTS_HEADLINE_SQL = _on(EVENTS_BY_SPORT_YEAR_BODY, """
-, s AS (SELECT sport_name, SUM(total_events) AS e FROM r GROUP BY sport_name)
-SELECT (SELECT CAST(MIN(year) AS INTEGER) FROM r) AS first_year,
-       (SELECT CAST(MAX(year) AS INTEGER) FROM r) AS last_year,
-       (SELECT CAST(SUM(total_events) AS BIGINT) FROM r) AS total_events,
-       (SELECT arg_min(sport_name, (-e, sport_name)) FROM s) AS top_sport,
-       (SELECT CAST(MAX(e) AS BIGINT) FROM s) AS top_sport_events
-""")
-
-WEEKLY_HEADLINE_SQL = _on(WEEKLY_ACTIVITY_BODY, f"""
-, p AS (SELECT arg_min(week_number, (-total_events, week_number)) AS w FROM r)
-SELECT CAST(COUNT(*) AS BIGINT) AS week_count, CAST(SUM(total_events) AS BIGINT) AS total_events,
-       {_round2_sum('total_streaming_hours')} AS total_hours,
-       (SELECT w FROM p) AS peak_week,
-       (SELECT CAST(total_events AS BIGINT) FROM r WHERE week_number = (SELECT w FROM p)) AS peak_week_events,
-       (SELECT total_streaming_hours FROM r WHERE week_number = (SELECT w FROM p)) AS peak_week_hours,
-       {_half_up('SUM(total_events)', 'COUNT(*)', 2)} AS avg_events_per_week,
-       {_half_up('SUM(CAST(ROUND(total_streaming_hours * 100) AS BIGINT))', 'COUNT(*) * 100', 2)}
-           AS avg_hours_per_week
-FROM r
-""")
-
-
-def _dimension_headline(body: str, name: str) -> str:
-    return _on(body, f"""
-, l AS (SELECT arg_min({name}, (-total_streams, {name})) AS n FROM r)
-SELECT CAST(COUNT(*) AS BIGINT) AS member_count, CAST(SUM(total_streams) AS BIGINT) AS total_streams,
-       {_round2_sum('total_streaming_hours')} AS total_hours,
-       (SELECT n FROM l) AS leader,
-       (SELECT CAST(total_streams AS BIGINT) FROM r WHERE {name} = (SELECT n FROM l)) AS leader_streams,
-       (SELECT total_streaming_hours FROM r WHERE {name} = (SELECT n FROM l)) AS leader_hours,
-       {_half_up('SUM(CAST(ROUND(total_streaming_hours * 100) AS BIGINT))', 'COUNT(*) * 100', 2)}
-           AS avg_hours_per_member
-FROM r
-""")
-
-
-DIMENSION_HEADLINE_SPORT_SQL = _dimension_headline(METRICS_BY_SPORT_BODY, "sport_name")
-DIMENSION_HEADLINE_COUNTRY_SQL = _dimension_headline(METRICS_BY_COUNTRY_BODY, "country_name")
-
-
-def _peak_day_headline(body: str, name: str) -> str:
-    return _on(body, f"""
-SELECT arg_min(day_of_week, (-total_streaming_hours, {name}, day_of_week)) AS peak_day,
-       arg_min(total_streaming_hours, (-total_streaming_hours, {name}, day_of_week)) AS peak_day_hours,
-       CAST(COUNT(DISTINCT {name}) AS BIGINT) AS member_count,
-       (SELECT CAST(MAX(year) - 2 AS INTEGER) FROM dim_date) AS first_year,
-       (SELECT CAST(MAX(year) AS INTEGER) FROM dim_date) AS last_year
-FROM r
-""")
-
-
-PEAK_DAY_HEADLINE_SPORT_SQL = _peak_day_headline(WEEKDAY_PROFILE_SPORT_BODY, "sport_name")
-PEAK_DAY_HEADLINE_COUNTRY_SQL = _peak_day_headline(WEEKDAY_PROFILE_COUNTRY_BODY, "country_name")
-
-FACT_SQL = STAR_CTES + "SELECT * FROM fact"
-
 STAGE_TRANSACTIONS_SQL = STAR_CTES + "SELECT * FROM staged"
 
 STAGING_REJECTS_SQL = STAR_CTES + """
@@ -257,8 +72,11 @@ SELECT source_system, source_row, 'duplicate' FROM ranked WHERE rn > 1
 """
 
 MAP_USER_COUNTRY_SQL = STAR_CTES + "SELECT user_id, CAST(country_id AS INTEGER) AS country_id FROM user_country_map"
+
 MAP_ASSET_SPORT_SQL = STAR_CTES + "SELECT * FROM asset_sport_map"
+
 BUILD_DIM_SPORT_SQL = STAR_CTES + "SELECT * FROM dim_sport"
+
 BUILD_DIM_COUNTRY_SQL = STAR_CTES + "SELECT * FROM dim_country"
 
 ASSET_SPORT_CONFLICTS_SQL = """
@@ -268,119 +86,6 @@ FROM media_assets WHERE sport IS NOT NULL
 GROUP BY asset_id HAVING COUNT(DISTINCT sport) >= 2
 """
 
-CHECK_COUNTRY_BALANCE_SQL = STAR_CTES + """
-SELECT CAST(MIN(e) AS BIGINT) AS min_country_events, CAST(MAX(e) AS BIGINT) AS max_country_events,
-       CAST(MAX(e) AS DOUBLE) / MIN(e) AS balance_ratio, CAST(MAX(e) AS DOUBLE) / MIN(e) <= 50 AS passed
-FROM (SELECT country_pk, SUM(streaming_event_count) AS e FROM fact GROUP BY country_pk)
-"""
-
-CHECK_FACT_SECONDS_PER_EVENT_SQL = STAR_CTES + """
-SELECT AVG(r) AS avg_sec_per_event, MIN(r) AS min_sec_per_event, MAX(r) AS max_sec_per_event,
-       COALESCE(AVG(r) BETWEEN 1000 AND 10000, FALSE) AS passed
-FROM (SELECT CAST(streaming_time_sec AS DOUBLE) / streaming_event_count AS r
-      FROM fact WHERE streaming_event_count > 0)
-"""
-
-CHECK_FACT_ORPHANS_SQL = STAR_CTES + """
-SELECT 'date_pk' AS key_column, CAST(COUNT(*) AS BIGINT) AS orphan_rows, COUNT(*) = 0 AS passed
-FROM fact f WHERE f.date_pk IS NOT NULL AND f.date_pk NOT IN (SELECT date_pk FROM dim_date)
-UNION ALL
-SELECT 'country_pk', CAST(COUNT(*) AS BIGINT), COUNT(*) = 0
-FROM fact f WHERE f.country_pk IS NOT NULL AND f.country_pk NOT IN (SELECT country_pk FROM dim_country)
-UNION ALL
-SELECT 'sport_pk', CAST(COUNT(*) AS BIGINT), COUNT(*) = 0
-FROM fact f WHERE f.sport_pk <> 0 AND f.sport_pk NOT IN (SELECT sport_pk FROM dim_sport)
-"""
-
-CHECK_FACT_NOT_NULL_SQL = STAR_CTES + "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS column_name, CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
-    f"COUNT(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM fact"
-    for c in ("date_pk", "country_pk", "streaming_time_sec", "streaming_event_count")
-)
-
-CHECK_FACT_POSITIVE_SQL = STAR_CTES + """
-SELECT 'streaming_time_sec' AS measure, CAST(COUNT(*) FILTER (WHERE streaming_time_sec <= 0) AS BIGINT)
-           AS nonpositive_rows, COUNT(*) FILTER (WHERE streaming_time_sec <= 0) = 0 AS passed FROM fact
-UNION ALL
-SELECT 'streaming_event_count', CAST(COUNT(*) FILTER (WHERE streaming_event_count <= 0) AS BIGINT),
-       COUNT(*) FILTER (WHERE streaming_event_count <= 0) = 0 FROM fact
-"""
-
-
-def _display(c: str) -> str:
-    return f"CASE WHEN h.{c} IS NULL THEN NULL ELSE format('{{:,}}', CAST(trunc(h.{c}) AS BIGINT)) END"
-
-
-_FIGURES = ("total_events", "total_hours", "peak_week_events", "peak_week_hours", "avg_events_per_week",
-            "avg_hours_per_week")
-
-FORMAT_HEADLINE_FIGURES_SQL = (
-    "SELECT f.figure, CASE f.figure "
-    + " ".join(f"WHEN '{c}' THEN {_display(c)}" for c in _FIGURES)
-    + f" END AS display FROM ({WEEKLY_HEADLINE_SQL}) h CROSS JOIN (VALUES "
-    + ", ".join(f"('{c}')" for c in _FIGURES)
-    + ") f(figure)"
-)
-
-
-DEVICE_SHARE_BY_YEAR_SQL = STAR_CTES + f""",
-per_device AS (
-    SELECT f.streaming_year, f.device_type, SUM(f.streaming_event_count) AS e, {_HOURS} AS h
-    FROM fact f GROUP BY f.streaming_year, f.device_type
-)
-SELECT CAST(d.streaming_year AS INTEGER) AS year, d.device_type, CAST(d.e AS BIGINT) AS total_events,
-       d.h AS total_streaming_hours,
-       {_half_up("d.e", "y.e", 4)} AS share_of_events
-FROM per_device d JOIN (SELECT streaming_year, SUM(e) AS e FROM per_device GROUP BY streaming_year) y
-  ON y.streaming_year = d.streaming_year
-"""
-
-
-_STAR_KEYS = (
-    ("dim_country", ("country_pk",)), ("dim_sport", ("sport_pk",)), ("dim_sport", ("sport_name",)),
-    ("dim_date", ("date_pk",)), ("dim_date", ("full_date",)), ("fact", ("fact_pk", "streaming_year")),
-    ("staged", ("transaction_id", "asset_id", "streaming_date")), ("user_country_map", ("user_id",)),
-    ("asset_sport_map", ("asset_id",)),
-)
-
-CHECK_STAR_UNIQUE_SQL = STAR_CTES + "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, '{','.join(k)}' AS key_columns, CAST(COUNT(*) AS BIGINT) AS duplicate_keys, "
-    f"COUNT(*) = 0 AS passed FROM (SELECT {', '.join(k)} FROM {t} "
-    f"WHERE {' AND '.join(f'{c} IS NOT NULL' for c in k)} GROUP BY {', '.join(k)} HAVING COUNT(*) > 1)"
-    for t, k in _STAR_KEYS
-)
-
-VALIDATE_STAR_SQL = STAR_CTES + """,
-t AS (
-    SELECT
-        (SELECT COUNT(*) FROM fact f WHERE f.date_pk NOT IN (SELECT date_pk FROM dim_date))
-        + (SELECT COUNT(*) FROM fact f WHERE f.country_pk NOT IN (SELECT country_pk FROM dim_country))
-        + (SELECT COUNT(*) FROM fact f WHERE f.sport_pk <> 0 AND f.sport_pk NOT IN (SELECT sport_pk FROM dim_sport))
-            AS orphans,
-        (SELECT COUNT(*) FROM fact WHERE date_pk IS NULL OR country_pk IS NULL OR streaming_time_sec IS NULL
-                                      OR streaming_event_count IS NULL) AS nulls,
-        (SELECT COUNT(*) FROM fact WHERE streaming_time_sec <= 0 OR streaming_event_count <= 0) AS nonpositive,
-        (SELECT AVG(CAST(streaming_time_sec AS DOUBLE) / streaming_event_count) FROM fact
-          WHERE streaming_event_count > 0) AS mean_ratio,
-        (SELECT CAST(MAX(e) AS DOUBLE) / MIN(e)
-           FROM (SELECT SUM(streaming_event_count) AS e FROM fact GROUP BY country_pk)) AS balance
-)
-SELECT 1 AS test_no, 'orphan_keys' AS test_name, orphans = 0 AS passed FROM t
-UNION ALL SELECT 2, 'not_null', nulls = 0 FROM t
-UNION ALL SELECT 3, 'positive_measures', nonpositive = 0 FROM t
-UNION ALL SELECT 4, 'seconds_per_event', COALESCE(mean_ratio BETWEEN 1000 AND 10000, FALSE) FROM t
-UNION ALL SELECT 5, 'country_balance', COALESCE(balance <= 50, FALSE) FROM t
-"""
-
-COUNTRY_SPORT_MATRIX_SQL = STAR_CTES + f"""
-SELECT dc.country_name, ds.sport_name, CAST(SUM(f.streaming_event_count) AS BIGINT) AS total_events,
-       {_HOURS} AS total_streaming_hours
-FROM fact f JOIN dim_country dc ON f.country_pk = dc.country_pk JOIN dim_sport ds ON f.sport_pk = ds.sport_pk
-JOIN dim_date dd ON f.date_pk = dd.date_pk
-WHERE f.country_pk > 0 AND f.sport_pk > 0 AND dd.year >= (SELECT MAX(year) - 2 FROM dim_date)
-GROUP BY dc.country_name, ds.sport_name
-"""
-
 ACTIVE_USERS_BY_COUNTRY_YEAR_SQL = STAR_CTES + """
 SELECT dc.country_name, CAST(year(s.streaming_date) AS INTEGER) AS year,
        CAST(COUNT(DISTINCT s.user_id) AS BIGINT) AS active_users

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Schemas of the Parquet tables read so far, per application and path.  Reading with
+# Schemas of the tables that jobs of this application stored, per path.  Reading with
 # a known schema skips the footer-reading job that schema inference runs on every
 # read; every write through this module forgets the path's schema.
 _schemas: dict[tuple[str, str], StructType] = {}
@@ -31,12 +32,6 @@ def refresh_table(df: DataFrame, path: str) -> None:
     forget_schema(df.sparkSession, path)
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append ``df``'s rows to the table at ``path``."""
-    df.write.mode("append").parquet(path)
-    forget_schema(df.sparkSession, path)
-
-
 def write_partitioned_fact(
     df: DataFrame, path: str, year_col: str = "streaming_year", order_col: str = "date_pk"
 ) -> None:
@@ -44,13 +39,15 @@ def write_partitioned_fact(
 
     Rows are range-partitioned on the date key first, so each task writes a run of
     consecutive days and each year folder holds a few files rather than one per task;
-    a report that filters on the year column reads only that year's folder.
+    a report that filters on the year column reads only that year's folder.  Years that
+    the new fact lacks go too, whatever overwrite mode the session prefers.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.repartitionByRange(parts, order_col)
         .sortWithinPartitions(year_col)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(year_col)
         .parquet(path)
     )
@@ -58,7 +55,7 @@ def write_partitioned_fact(
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the Parquet table at ``path``; its schema is inferred on the first read only."""
+    """Read a table that this application stored at ``path``; its schema is inferred on the first read only."""
     key = _schema_key(spark, path)
     with _schemas_lock:
         schema = _schemas.get(key)
@@ -70,6 +67,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 50_000,
                 properties: dict[str, str] | None = None) -> None:
     """Append rows to a database table, ``batch_size`` rows per insert round trip."""

@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.sources.sinks import read_table
-
 # The flat visit export: its 24 fields in header order, all read as text.
 VISIT_EXPORT_FIELDS = (
     "Restaurant", "ServerEmpID", "ServerName", "ServerBirthDate", "StartDateHired",
@@ -25,8 +23,10 @@ VIEWING_CSV_FIELDS = (
     "transaction_id", "user_id", "asset_id", "streaming_date", "minutes_streamed", "device_type",
 )
 
-# Declared schemas of the typed sources.
+# Declared schemas of the sources; a table without one is read as it is stored.
 SCHEMAS = {
+    "visit_extract": "line_no long, " + ", ".join(f"{field} string" for field in VISIT_EXPORT_FIELDS),
+    "csv_txns": "line_no long, " + ", ".join(f"{field} string" for field in VIEWING_CSV_FIELDS),
     "restaurant_master": "entry_no int, rname string, city string, state string, hasService string",
     "legacy_txns": (
         "row_id long, transaction_id string, user_id string, asset_id string, "
@@ -45,6 +45,19 @@ VIEWING_TABLES = (
 )
 
 
+def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet table at ``path`` as a stream of its files, be it one file or a folder of part files."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if system.getFileStatus(place).isFile():
+        # A stream reads folders: take the file's folder and let only this file through.
+        return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
+    return reader.parquet(path)
+
+
 class SourceTables:
     """The source tables found in one folder."""
 
@@ -56,7 +69,24 @@ class SourceTables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name))
+        reader = self.spark.read
+        if name in SCHEMAS:
+            reader = reader.schema(SCHEMAS[name])
+        return reader.parquet(self.path(name))
+
+    def state(self, names: tuple[str, ...]) -> str:
+        """Names, sizes and times of the tables' files: it changes when any of them is rewritten."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        conf, files = self.spark.sparkContext._jsc.hadoopConfiguration(), []
+        for name in names:
+            path = hadoop.Path(self.path(name))
+            system = path.getFileSystem(conf)
+            if system.exists(path):
+                listed = system.listFiles(path, True)
+                while listed.hasNext():
+                    file = listed.next()
+                    files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        return "\n".join(sorted(files))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

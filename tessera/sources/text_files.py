@@ -16,6 +16,7 @@ def scan_csv(
     columns: Sequence[str],
     order_col: str = "line_no",
     null_value: str = "NA",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a headered CSV export with every named column as text, plus its line order.
 
@@ -24,11 +25,14 @@ def scan_csv(
     unquoted empty field read as null, a quoted empty field as an empty text; the
     cleaning rules treat both alike.  ``order_col`` numbers the lines 1, 2, 3 ... in file
     order: by file, then by position within the file, as the scan reads each split.
+    A quoted field may hold line breaks; ``multi_line=False`` rules that out and lets
+    Spark split large files.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
+        .option("multiLine", multi_line)
         .option("nullValue", null_value)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)

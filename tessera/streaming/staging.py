@@ -21,6 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.keys import dedupe_by_priority
 from tessera.plans import warehouse as wh
+from tessera.sources.sinks import stored_rows
+from tessera.sources.tables import stream_table
 
 LEGACY_BATCH = -1
 CSV_TEXT_SCHEMA = (
@@ -74,13 +76,13 @@ def merge_csv_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path:
     _write_batch(fresh, path, batch_id)
 
 
-def read_csv_stream(spark: SparkSession, folder: str, file_pattern: str = "csv_txns.parquet",
-                    files_per_batch: int | None = None) -> DataFrame:
-    """The CSV export's files in ``folder`` (those matching ``file_pattern``) as a stream."""
-    reader = spark.readStream.schema(CSV_TEXT_SCHEMA).option("pathGlobFilter", file_pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def read_csv_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The CSV export at ``path``, one file or a folder of part files, as a stream."""
+    return stream_table(spark, path, CSV_TEXT_SCHEMA, files_per_batch)
+
+
+def _legacy_is_staged(spark: SparkSession, path: str) -> bool:
+    return stored_rows(spark, f"{path}/_legacy_staged") is not None
 
 
 def start_staging_stream(
@@ -91,8 +93,11 @@ def start_staging_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stage legacy rows, then merge the CSV stream into the staged table at ``path``."""
-    stage_legacy(legacy, path)
+    """Stage legacy rows unless an earlier run did, then merge the CSV stream into the table at ``path``."""
+    if not _legacy_is_staged(spark, path):
+        stage_legacy(legacy, path)
+        # Written last: its presence says that the legacy rows are complete.
+        spark.range(1).write.mode("overwrite").parquet(f"{path}/_legacy_staged")
     writer = csv_stream.writeStream.foreachBatch(
         lambda df, batch_id: merge_csv_batch(spark, df, batch_id, path)
     ).option("checkpointLocation", checkpoint)

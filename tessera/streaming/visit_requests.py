@@ -13,13 +13,14 @@ batch job over all requests, whatever the increment sizes.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans import ingest
 from tessera.plans.restaurant import MODEL_TABLES, RestaurantModel
+from tessera.sources.sinks import stored_rows
+from tessera.sources.tables import stream_table
 
 REQUEST_SCHEMA = (
     "src_ord long, rest_name string, city string, state string, has_service boolean, server_name string, "
@@ -33,12 +34,9 @@ APPENDED_TABLES = ("restaurant", "server", "restaurant_server", "customer", "vis
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int, columns: list[str]) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        # No earlier batch has written this table yet.
-        return None
-    return df.filter(F.col("batch") < batch_id).select(*columns)
+    """Rows that earlier batches wrote; None if there was no earlier batch."""
+    df = stored_rows(spark, path)
+    return None if df is None else df.filter(F.col("batch") < batch_id).select(*columns)
 
 
 def model_before(spark: SparkSession, base: RestaurantModel, folder: str, batch_id: int) -> RestaurantModel:
@@ -73,13 +71,9 @@ def apply_batch(spark: SparkSession, base: RestaurantModel, batch: DataFrame, ba
     _write(out.results, f"{folder}/results", batch_id)
 
 
-def read_request_stream(spark: SparkSession, folder: str, file_pattern: str = "visit_requests.parquet",
-                        files_per_batch: int | None = None) -> DataFrame:
-    """The request files in ``folder`` (those matching ``file_pattern``) as a stream."""
-    reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def read_request_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The requests at ``path``, one file or a folder of part files, as a stream."""
+    return stream_table(spark, path, REQUEST_SCHEMA, files_per_batch)
 
 
 def start_request_stream(

@@ -14,28 +14,14 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 
-class WorkspaceNotConfigured(RuntimeError):
-    """Raised when the session names no shared checkpoint folder."""
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
-    A session in local mode that names none gets a fresh folder of its own, since
-    driver and executors share one machine there.  On a cluster the folder must be
-    named: a machine-local folder would not be seen by the executors.
+    A session that names none uses a folder below its warehouse, which driver and
+    executors share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise WorkspaceNotConfigured(
-                "set spark.checkpoint.dir to a folder shared by the driver and all executors"
-            )
-        import tempfile
-
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-local-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints").rstrip("/")
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:
@@ -45,7 +31,7 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
 
 
 def fingerprint(text: str) -> str:
-    """Short stable name for a folder derived from a source path."""
+    """Short stable name for a folder derived from a description of sources."""
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
@@ -54,35 +40,37 @@ _stored: dict[tuple[str, str, str], str] = {}
 
 
 def stored_once(
-    spark: SparkSession, kind: str, source_dir: str, build: Callable[[str], None]
+    spark: SparkSession, kind: str, source: str, build: Callable[[str], None]
 ) -> str:
-    """Store a model built from ``source_dir`` once per application and return its folder.
+    """Store a model built from ``source`` once per application and return its folder.
+
+    ``source`` describes the source tables' files, so a rewritten source is loaded anew.
 
     ``build(folder)`` writes the model's tables into ``folder``.  Later callers in the
     same application read the stored tables instead of recomputing the whole load,
     as a team loads a warehouse once and then runs its reports against it.
     """
-    key = (spark.sparkContext.applicationId, kind, source_dir)
+    key = (spark.sparkContext.applicationId, kind, source)
     with _lock:
         folder = _stored.get(key)
         if folder is None:
-            folder = job_folder(spark, kind, fingerprint(source_dir))
+            folder = job_folder(spark, kind, fingerprint(source))
             build(folder)
             _stored[key] = folder
     return folder
 
 
 def refresh_stored(
-    spark: SparkSession, kind: str, source_dir: str, build: Callable[[str], None]
+    spark: SparkSession, kind: str, source: str, build: Callable[[str], None]
 ) -> str:
-    """Rebuild the application's stored model from ``source_dir`` in place and return its folder.
+    """Rebuild the application's stored model of ``source`` in place and return its folder.
 
     ``build`` overwrites every table, so a rerun (also after a stop part way) leaves
     the same tables; later readers in the application see the refreshed model.
     """
-    key = (spark.sparkContext.applicationId, kind, source_dir)
+    key = (spark.sparkContext.applicationId, kind, source)
     with _lock:
-        folder = job_folder(spark, kind, fingerprint(source_dir))
+        folder = job_folder(spark, kind, fingerprint(source))
         _stored.pop(key, None)
         build(folder)
         _stored[key] = folder

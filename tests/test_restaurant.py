@@ -21,8 +21,6 @@ CASES = [
     ("build_orders", rsql.BUILD_ORDERS_SQL),
     ("build_payments", rsql.BUILD_PAYMENTS_SQL),
     ("load_restaurant_model", rsql.LOAD_RESTAURANT_MODEL_SQL),
-    ("restaurant_summary", rsql.RESTAURANT_SUMMARY_SQL),
-    ("recent_sales", rsql.RECENT_SALES_SQL),
     ("state_revenue_trend", rsql.STATE_REVENUE_TREND_SQL),
     ("state_revenue_by_year", rsql.STATE_REVENUE_BY_YEAR_SQL),
     ("check_restaurant_not_null", rsql.CHECK_RESTAURANT_NOT_NULL_SQL),

@@ -44,13 +44,13 @@ def test_stream_staging_equals_batch_with_restart(spark, small_dir):
     path, checkpoint = os.path.join(work, "staged"), os.path.join(work, "checkpoint")
 
     # first run: two files per micro-batch, stopped after the first micro-batch
-    stream = staging.read_csv_stream(spark, inbox, "csv_txns-*.parquet", files_per_batch=2)
+    stream = staging.read_csv_stream(spark, inbox, files_per_batch=2)
     query = staging.start_staging_stream(spark, src.legacy_txns, stream, path, checkpoint, available_now=False)
     while query.lastProgress is None:
         time.sleep(0.5)
     query.stop()
     # restart from the checkpoint with one file per micro-batch
-    stream = staging.read_csv_stream(spark, inbox, "csv_txns-*.parquet", files_per_batch=1)
+    stream = staging.read_csv_stream(spark, inbox, files_per_batch=1)
     staging.start_staging_stream(spark, src.legacy_txns, stream, path, checkpoint).awaitTermination()
 
     got = staging.read_staged(spark, path)
@@ -67,7 +67,7 @@ def test_stream_requests_equal_batch(spark, small_dir):
     os.makedirs(inbox)
     _split_into_files(src.visit_requests, "src_ord", 4, inbox, "requests")
     folder = os.path.join(work, "out")
-    stream = visit_requests.read_request_stream(spark, inbox, "requests-*.parquet", files_per_batch=1)
+    stream = visit_requests.read_request_stream(spark, inbox, files_per_batch=1)
     visit_requests.start_request_stream(spark, model, stream, folder, os.path.join(work, "ckpt")).awaitTermination()
     got = visit_requests.read_results(spark, folder)
     want = ingest.store_new_visits(model, src.visit_requests).results

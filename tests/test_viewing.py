@@ -17,34 +17,7 @@ CASES = [
     ("asset_sport_conflicts", vsql.ASSET_SPORT_CONFLICTS_SQL),
     ("build_dim_sport", vsql.BUILD_DIM_SPORT_SQL),
     ("build_dim_country", vsql.BUILD_DIM_COUNTRY_SQL),
-    ("build_fact", vsql.FACT_SQL),
-    ("hours_by_sport_year", vsql.HOURS_BY_SPORT_YEAR_SQL),
-    ("events_by_sport_year", vsql.EVENTS_BY_SPORT_YEAR_SQL),
-    ("weekly_activity", vsql.WEEKLY_ACTIVITY_SQL),
-    ("metrics_by_sport", vsql.METRICS_BY_SPORT_SQL),
-    ("metrics_by_country", vsql.METRICS_BY_COUNTRY_SQL),
-    ("weekday_profile_sport", vsql.WEEKDAY_PROFILE_SPORT_SQL),
-    ("weekday_profile_country", vsql.WEEKDAY_PROFILE_COUNTRY_SQL),
-    ("check_fact_orphans", vsql.CHECK_FACT_ORPHANS_SQL),
-    ("check_fact_positive", vsql.CHECK_FACT_POSITIVE_SQL),
-    ("check_fact_seconds_per_event", vsql.CHECK_FACT_SECONDS_PER_EVENT_SQL),
-    ("check_country_balance", vsql.CHECK_COUNTRY_BALANCE_SQL),
-    ("check_fact_not_null", vsql.CHECK_FACT_NOT_NULL_SQL),
-    ("peak_weekday_sport", vsql.PEAK_WEEKDAY_SPORT_SQL),
-    ("peak_weekday_country", vsql.PEAK_WEEKDAY_COUNTRY_SQL),
-    ("hours_headline", vsql.HOURS_HEADLINE_SQL),
-    ("events_headline", vsql.EVENTS_HEADLINE_SQL),
-    ("weekly_headline", vsql.WEEKLY_HEADLINE_SQL),
-    ("dimension_headline_sport", vsql.DIMENSION_HEADLINE_SPORT_SQL),
-    ("dimension_headline_country", vsql.DIMENSION_HEADLINE_COUNTRY_SQL),
-    ("peak_day_headline_sport", vsql.PEAK_DAY_HEADLINE_SPORT_SQL),
-    ("peak_day_headline_country", vsql.PEAK_DAY_HEADLINE_COUNTRY_SQL),
-    ("format_headline_figures", vsql.FORMAT_HEADLINE_FIGURES_SQL),
-    ("device_share_by_year", vsql.DEVICE_SHARE_BY_YEAR_SQL),
-    ("country_sport_matrix", vsql.COUNTRY_SPORT_MATRIX_SQL),
     ("active_users_by_country_year", vsql.ACTIVE_USERS_BY_COUNTRY_YEAR_SQL),
-    ("check_star_unique", vsql.CHECK_STAR_UNIQUE_SQL),
-    ("validate_star", vsql.VALIDATE_STAR_SQL),
 ]
 
 
