@@ -37,11 +37,11 @@ def _big(value: int) -> Column:
 def build_directory(cell_sizes: list[int], bucket_rows: int) -> list[int]:
     """Bucket number per directory entry, for texts counted in ``len(cell_sizes)`` hash cells.
 
-    Starts with two entries.  While a bucket holds more than ``bucket_rows`` texts the
+    Starts with one entry.  While a bucket holds more than ``bucket_rows`` texts the
     directory doubles, and each overfull bucket splits on the next bit of the hash; the
     other buckets are then shared by several entries.  One cell is never split further.
     """
-    directory, sizes = [0, 0], {0: sum(cell_sizes)}
+    directory, sizes = [0], {0: sum(cell_sizes)}
     while len(directory) < len(cell_sizes) and max(sizes.values()) > bucket_rows:
         directory = [bucket for bucket in directory for _ in range(2)]
         width = len(cell_sizes) // len(directory)
@@ -52,7 +52,7 @@ def build_directory(cell_sizes: list[int], bucket_rows: int) -> list[int]:
                 sizes[len(sizes)] = sum(cell_sizes[entry * width:(entry + 1) * width])
         for bucket in overfull:
             sizes[bucket] = 0
-    return directory
+    return directory if len(directory) > 1 else directory * 2
 
 
 def _entry(key: Column, depth: int) -> Column:
