@@ -51,6 +51,8 @@ def align(item: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int, in
         step = best + unit
         step[1:] = np.minimum(step[1:], best[:-1] + unit * (text != byte))
         best = np.minimum.accumulate(step - unit * places) + unit * places
+        if best.min() > unit * budget:
+            return None
     end = int((-(-best // unit)).argmin())
     edits = int(-(-best[end] // unit))
     return (edits, int(edits * unit - best[end]), end) if edits <= budget else None
@@ -92,20 +94,26 @@ class BenchmarkIndex:
         # Bands of twice the width, one starting at every width: budget's worth of drift fits in one.
         width = self.budget[item] + 1
         band = (diagonal + len(data)) // width
-        keys = np.concatenate([np.stack([row, item, b, diagonal], 1) for b in (band, band - 1)])
-        if not len(keys):
+        if not len(band):
             return
-        keys = keys[np.lexsort((keys[:, 3], keys[:, 2], keys[:, 1], keys[:, 0]))]
-        new = np.flatnonzero(np.r_[True, (keys[1:, :3] != keys[:-1, :3]).any(1)])
+        # Row, item and band in one number, which sorts much faster than three.
+        bands = 2 * len(data) + 2
+        keys = np.concatenate([(row * len(self.ids) + item) * bands + b + 1 for b in (band, band - 1)])
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         counts = np.diff(np.r_[new, len(keys)])
+        enough = counts >= self.least[keys[new] // bands % len(self.ids)]
         found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-        for first, count in zip(new, counts):
-            row, item = int(keys[first, 0]), int(keys[first, 1])
-            if count < self.least[item]:
+        for first, count in zip(new[enough], counts[enough]):
+            hits = order[first:first + count] % len(band)
+            row, item = map(int, divmod(keys[first] // bands, len(self.ids)))
+            # A q-gram of the item counts once, however often the band repeats it.
+            if len(np.unique(self.place[entry[hits]])) < self.least[item]:
                 continue
             text, budget = self.texts[item], int(self.budget[item])
-            begin = max(int(bounds[row]), int(keys[first, 3]) - budget)
-            finish = min(int(bounds[row + 1]), int(keys[first + count - 1, 3]) + len(text) + budget)
+            begin = max(int(bounds[row]), int(diagonal[hits].min()) - budget)
+            finish = min(int(bounds[row + 1]), int(diagonal[hits].max()) + len(text) + budget)
             exact = data[begin:finish].tobytes().find(text.tobytes())
             place = (0, exact, exact + len(text)) if exact >= 0 else align(text, data[begin:finish], budget)
             if place:
