@@ -4,7 +4,8 @@ Every string of the wanted length picks an anchor inside it, the short run of by
 the smallest hash, so equal strings pick equal anchors wherever they stand.  Texts fall
 into pieces whose strings share an anchor.  Pieces with an anchor of their own hold no
 repeats, equal pieces are all repeats, and only different pieces around one anchor are
-compared, by a suffix array over their bytes.
+compared, by a suffix array over their bytes.  Where very many pieces share an anchor, as
+around a passage that stands in countless documents, their strings are counted instead.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import settle
@@ -24,6 +25,8 @@ from tessera.llm.text_bytes import text_blocks
 ANCHOR = 32  # bytes
 # Bytes of pieces that one suffix array covers; a group of pieces is never divided.
 CHUNK_BYTES = 1 << 19
+# An anchor with more pieces than this may outgrow one task: its strings are dealt out one by one.
+CROWD = 20_000
 
 _PLACE_BITS = np.uint64(31)
 
@@ -121,25 +124,47 @@ def _compare(length: int):
     return compare
 
 
-def find_repeated_passages(documents: DataFrame, length: int = 200) -> DataFrame:
+def _crowded_parts(pieces: DataFrame, length: int) -> DataFrame:
+    """The repeated starts of pieces (anchor, piece, text) whose anchors are too common for one task.
+
+    Each string is counted under its own digest, so no task holds all pieces of an anchor.
+    """
+    strings = pieces.select(
+        "anchor", "piece", "text", F.explode(F.sequence(F.lit(0), F.octet_length("text") - length)).alias("skip")
+    ).select("anchor", "piece", "skip", F.xxhash64(F.substr("text", F.col("skip") + 1, F.lit(length))).alias("string"))
+    repeated = strings.groupBy("anchor", "string").agg(F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
+    place = F.row_number().over(Window.partitionBy("anchor", "piece").orderBy("skip"))
+    return (strings.join(repeated, ["anchor", "string"]).withColumn("run", F.col("skip") - place)
+            .groupBy("anchor", "piece", "run").agg(F.min("skip").alias("skip"), F.count(F.lit(1)).cast("int").alias("starts"))
+            .drop("run"))
+
+
+def find_repeated_passages(documents: DataFrame, length: int = 200, crowd: int = CROWD) -> DataFrame:
     """``row`` and ``spans`` (array of start and end in bytes) of every text with repeats.
 
-    ``row`` is ``row_key`` of the document.  Spans may overlap or touch.
+    ``row`` is ``row_key`` of the document.  Spans may overlap or touch.  ``crowd`` is the
+    number of pieces beyond which an anchor is not left to one task; results do not depend on it.
     """
     texts = documents.select(row_key().alias("row"), F.encode("text", "UTF-8").alias("text"))
     pieces = settle(texts.mapInArrow(_cut(length), "row long, start array<int>, starts array<int>, "
                                                    "anchor array<long>, piece array<long>"))
     pieces = pieces.select("row", F.explode(F.arrays_zip("start", "starts", "anchor", "piece")).alias("p")).select("row", "p.*")
     anchors = pieces.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("pieces"), (F.min("piece") != F.max("piece")).alias("mixed")).where("pieces > 1")
+        F.count(F.lit(1)).alias("pieces"), (F.min("piece") != F.max("piece")).alias("mixed")
+    ).where("pieces > 1").withColumn("crowded", F.col("pieces") > crowd)
     shared = settle(pieces.join(anchors.drop("pieces"), "anchor"))
     mixed = settle(shared.where("mixed").groupBy("anchor", "piece").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "starts")).alias("at")))
-    wanted = mixed.groupBy("at.row").agg(F.collect_list(F.struct("anchor", "piece", "at.start", "at.starts")).alias("wanted"))
-    held = texts.join(wanted, "row").select("text", F.explode("wanted").alias("w")).select(
-        "w.anchor", "w.piece", F.substr("text", F.col("w.start") + 1, F.col("w.starts") + length - 1).alias("text"))
-    parts = (held.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(_compare(length), "anchor long, piece long, skip int, starts int"))
+        F.count(F.lit(1)).alias("copies"), F.any_value("crowded").alias("crowded"),
+        F.min(F.struct("row", "start", "starts")).alias("at")))
+
+    def with_text(pieces: DataFrame) -> DataFrame:
+        wanted = pieces.groupBy("at.row").agg(F.collect_list(F.struct("anchor", "piece", "at.start", "at.starts")).alias("wanted"))
+        return texts.join(wanted, "row").select("text", F.explode("wanted").alias("w")).select(
+            "w.anchor", "w.piece", F.substr("text", F.col("w.start") + 1, F.col("w.starts") + length - 1).alias("text"))
+
+    parts = (with_text(mixed.where("not crowded")).repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(_compare(length), "anchor long, piece long, skip int, starts int")
+             .unionByName(_crowded_parts(with_text(mixed.where("crowded")), length)))
     whole = shared.where("not mixed").select("row", "start", "starts").unionByName(
         shared.where("mixed").join(mixed.where("copies > 1").select("anchor", "piece"), ["anchor", "piece"])
         .select("row", "start", "starts"))
@@ -154,7 +179,7 @@ def row_key():
     return F.xxhash64("doc_id", "text")
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, length: int = 200, crowd: int = CROWD) -> DataFrame:
     """Each document without the bytes that a repeated string of ``length`` bytes covers.
 
     Returns doc_id, n_bytes, n_removed, spans (removed runs as start and end in bytes, in
@@ -165,7 +190,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFra
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = find_repeated_passages(rows, length)
+    found = find_repeated_passages(rows, length, crowd)
     joined = rows.withColumn("row", row_key()).join(found, "row", "left").select("doc_id", "text", "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -84,11 +84,12 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(row) for row in found} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
 
 
-def test_repeated_passages(documents, texts):
+@pytest.mark.parametrize("crowd", [1, 2, 20_000])
+def test_repeated_passages(documents, texts, crowd):
     length = 200
     data = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     starts = Counter(text[i:i + length] for text in data.values() for i in range(len(text) - length + 1))
-    for row in remove_repeated_passages(documents, length).collect():
+    for row in remove_repeated_passages(documents, length, crowd).collect():
         text = data[row.doc_id]
         gone = np.zeros(len(text), bool)
         for i in range(len(text) - length + 1):
