@@ -10,8 +10,10 @@ warehouse once and runs its reports against it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera import workspace
+from tessera.plans import audience_reports as ar
 from tessera.plans import catalog as ct
 from tessera.plans import ingest as ig
 from tessera.plans import maintenance as mt
@@ -22,7 +24,7 @@ from tessera.plans import star_checks as sc
 from tessera.plans import viewing_reports as vr
 from tessera.plans import warehouse as wh
 from tessera.plans.star_load import load_star_schema as _load_star
-from tessera.sources.sinks import read_table
+from tessera.sources.sinks import read_table, refresh_table
 from tessera.sources.tables import RESTAURANT_TABLES, VIEWING_TABLES, SourceTables
 from tessera.streaming import staging as stream_staging
 from tessera.streaming import visit_requests as stream_requests
@@ -150,6 +152,16 @@ def active_users_by_country_year(spark: SparkSession, tables_dir: str) -> DataFr
     return vr.active_users_by_country_year(staged, stored_star(spark, tables_dir))
 
 
+def viewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many viewers of each starting month still watch in later months."""
+    return ar.viewer_retention(stage_transactions(spark, tables_dir))
+
+
+def sport_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sports share viewers."""
+    return ar.sport_audience_overlap(stage_transactions(spark, tables_dir), map_asset_sport(spark, tables_dir))
+
+
 def weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, hours and active days per week of the calendar's last year."""
     return vr.weekly_activity(stored_star(spark, tables_dir))
@@ -377,6 +389,11 @@ def server_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rr.server_workload(stored_model(spark, tables_dir))
 
 
+def server_tenure_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server: years of service, visits per active month and net revenue per visit."""
+    return rr.server_tenure_revenue(stored_model(spark, tables_dir))
+
+
 def wait_time_by_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per restaurant and weekday: visits, mean wait minutes and mean party size."""
     return rr.wait_time_by_weekday(stored_model(spark, tables_dir))
@@ -467,6 +484,14 @@ def store_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_version(spark, "store-visits", out.rows, out.results)
 
 
+def store_brief_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add visits recorded with few fields; the others get their declared defaults."""
+    brief = SourceTables(spark, tables_dir).keyed_requests.select(
+        "src_ord", "rest_id", "server_id", "cust_id", "visit_date", "wait_time", "meal_type", "food_bill", "method_id")
+    out = ig.store_visits(stored_model(spark, tables_dir), ig.with_declared_defaults(brief))
+    return _write_version(spark, "store-brief-visits", out.rows, ig.stored_values(out))
+
+
 def store_new_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the named visit requests, creating missing entities: one row per request with its keys."""
     out = ig.store_new_visits(stored_model(spark, tables_dir), SourceTables(spark, tables_dir).visit_requests)
@@ -503,6 +528,12 @@ def delete_customers_set_null(spark: SparkSession, tables_dir: str) -> DataFrame
     return _write_version(spark, "delete-customers", out.tables, out.report)
 
 
+def merge_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge customers who share phone and email, and move their visits to the one that stays."""
+    out = mt.merge_duplicate_customers(stored_model(spark, tables_dir))
+    return _write_version(spark, "merge-customers", out.tables, out.report)
+
+
 def delete_lookup_restrict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Try to remove every meal and payment code; codes in use are kept."""
     out = mt.delete_lookup_restrict(spark, stored_model(spark, tables_dir))
@@ -515,6 +546,42 @@ def update_keys_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_version(spark, "update-keys", out.tables, out.report)
 
 
+# ---------------------------------------------------------------------------
+# published reports
+
+PRINTED_PEAKS = 10
+REPORT_TOTALS = ("total_spent", "total_revenue", "total_streaming_hours")
+
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the ten printed reports, replacing earlier ones; rows and total of each."""
+    model, star = stored_model(spark, tables_dir), stored_star(spark, tables_dir)
+    reports = {
+        "restaurant_summary": rr.restaurant_summary(model),
+        "recent_sales": rr.recent_sales(model),
+        "state_revenue_trend": rr.state_revenue_trend(model),
+        "hours_by_sport_year": vr.hours_by_sport_year(star),
+        "events_by_sport_year": vr.events_by_sport_year(star),
+        "weekly_activity": vr.weekly_activity(star),
+        "metrics_by_sport": vr.metrics_by_sport(star),
+        "metrics_by_country": vr.metrics_by_country(star),
+        "peak_weekday_sport": vr.top_peaks(vr.peak_weekday(vr.weekday_profile_sport(star), "sport_name"), PRINTED_PEAKS),
+        "peak_weekday_country": vr.top_peaks(
+            vr.peak_weekday(vr.weekday_profile_country(star), "country_name"), PRINTED_PEAKS),
+    }
+    folder = workspace.job_folder(spark, "reports", workspace.fingerprint(tables_dir))
+    published = None
+    for name, report in reports.items():
+        refresh_table(report, f"{folder}/{name}")
+        figure = next(column for column in REPORT_TOTALS if column in report.columns)
+        # Each figure counts as it is shown, not as its nearest binary fraction.
+        line = read_table(spark, f"{folder}/{name}").agg(
+            F.lit(name).alias("report_name"), F.count(F.lit(1)).alias("row_count"),
+            F.sum(F.col(figure).cast("decimal(28,4)")).cast("decimal(38,4)").alias("total"))
+        published = line if published is None else published.unionByName(line)
+    return published
+
+
 # ---------------------------------------------------------------------------
 # streams
 

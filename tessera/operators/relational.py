@@ -19,6 +19,16 @@ def spread_null_key(key: Column, unique: Column) -> Column:
     return F.coalesce(key.cast("string"), F.concat(F.lit("\u0000"), unique.cast("string")))
 
 
+def shuffled_apart(totals: DataFrame, *keys: str) -> DataFrame:
+    """``totals`` of a grouping by ``keys``, ready to be joined on them with rows that crowd around few keys.
+
+    Adaptive execution divides the rows of a hot key among tasks only if both sides of the
+    join come straight from a shuffle.  A grouping already lies by its keys and would skip
+    that shuffle, so it is dealt out in another way first.
+    """
+    return totals.repartition(F.hash(*keys))
+
+
 def null_safe_text_key(*cols: Column) -> Column:
     """One text key for a tuple of texts in which a null equals only a null.
 

@@ -133,6 +133,31 @@ def store_visits(model: RestaurantModel, requests: DataFrame) -> Appended:
     return Appended(results.select(*RESULT_COLUMNS), rows)
 
 
+# What a visit recorded without these fields holds, by type and value.
+DECLARED_DEFAULTS = {
+    "visit_time": ("string", None), "wait_time": ("int", None), "party_size": ("int", 1), "gender": ("string", "unknown"),
+    "ordered_alcohol": ("boolean", False), "alcohol_bill": ("decimal(10,2)", 0), "tip": ("decimal(10,2)", 0),
+    "discount": ("decimal(10,2)", 0),
+}
+
+
+def with_declared_defaults(requests: DataFrame) -> DataFrame:
+    """Requests with a column for every omitted visit field; a supplied null stays null."""
+    omitted = {name: F.lit(value).cast(kind) for name, (kind, value) in DECLARED_DEFAULTS.items()
+               if name not in requests.columns}
+    return requests.withColumns(omitted)
+
+
+def stored_values(added: Appended) -> DataFrame:
+    """One row per accepted request with the values that its visit, order and payment hold."""
+    return (
+        added.results.filter("accepted").select("src_ord", "visit_id")
+        .join(added.rows["visit"], "visit_id").join(added.rows["order"], "visit_id").join(added.rows["payment"], "order_id")
+        .select("src_ord", "visit_id", "visit_time", "wait_time", "party_size", "gender", "ordered_alcohol",
+                "food_bill", "alcohol_bill", "tip", "discount")
+    )
+
+
 def _creators(candidates: DataFrame, key: str) -> DataFrame:
     """Per natural key, the earliest candidate request, with all its attributes."""
     return dedupe_by_priority(candidates, [key], [F.col("src_ord")])

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import left_join_spread
+from tessera.operators.relational import left_join_spread, shuffled_apart
 from tessera.plans.restaurant import RestaurantModel
 
 # The unique column of each table that can carry a null foreign key.
@@ -117,6 +117,39 @@ def delete_customers_set_null(
     return Rewrite(customer_row.unionByName(visit_row), {"customer": new_customers, "visit": new_visits})
 
 
+def merge_duplicate_customers(model: RestaurantModel) -> Rewrite:
+    """Merge customers with the same phone and email into the one with the lowest id and move their visits.
+
+    The kept customer becomes a loyalty member when any merged one is.  Customers without
+    a phone or an email stay as they are.  The report has one row per removed customer.
+    """
+    contact = ["cust_phone", "cust_email"]
+    known = model.customer.dropna(subset=contact)
+    shared = known.groupBy(*contact).agg(
+        F.min("cust_id").alias("kept_cust_id"), F.max("loyalty_member").alias("_any_loyal"), F.count(F.lit(1)).alias("_rows")
+    ).filter("_rows > 1")
+    merged = known.join(shuffled_apart(shared, *contact), contact).select(
+        "cust_id", "kept_cust_id",
+        F.when(F.col("_any_loyal"), True).otherwise(F.col("loyalty_member")).alias("_loyal"))
+    moved = merged.filter("cust_id <> kept_cust_id").select("cust_id", "kept_cust_id")
+    kept = merged.filter("cust_id = kept_cust_id").select("cust_id", "_loyal")
+
+    customers = (
+        model.customer.join(moved, "cust_id", "left_anti").join(kept.withColumn("_merged", F.lit(True)), "cust_id", "left")
+        .withColumn("loyalty_member", F.when(F.col("_merged"), F.col("_loyal")).otherwise(F.col("loyalty_member")))
+        .select(*model.customer.columns)
+    )
+    visits = left_join_spread(model.visit, moved, "cust_id", "visit_id").withColumn(
+        "cust_id", F.coalesce("kept_cust_id", "cust_id")).select(*model.visit.columns)
+    held = model.visit.groupBy("cust_id").agg(F.count(F.lit(1)).alias("_visits"))
+    report = (
+        moved.join(held, "cust_id", "left")
+        .join(kept.select(F.col("cust_id").alias("kept_cust_id"), F.col("_loyal").alias("loyalty_member")), "kept_cust_id")
+        .select("cust_id", "kept_cust_id", F.coalesce("_visits", F.lit(0)).cast("long").alias("visits_moved"), "loyalty_member")
+    )
+    return Rewrite(report, {"customer": customers, "visit": visits})
+
+
 # Lookup tables, their key, and the child column that refers to them.
 LOOKUPS = {
     "meal": ("meal_type", "order", "meal_type"),

@@ -8,6 +8,7 @@ payments contributes once per joined row, as the relational joins define it.
 from __future__ import annotations
 
 from dataclasses import replace
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -272,3 +273,33 @@ def wait_time_by_weekday(model: RestaurantModel) -> DataFrame:
         .select("restaurant", "weekday_no", "weekday", "visits", "avg_wait_minutes", "avg_party_size")
         .orderBy("restaurant", "weekday_no")
     )
+
+
+def server_tenure_revenue(model: RestaurantModel) -> DataFrame:
+    """Per server: years from hire to the last visit served, visits per active month, net revenue per visit.
+
+    Tenure is negative when the last visit precedes the hire.  Figures without anything
+    to divide are null.
+    """
+    served = model.visit.filter(F.col("server_id").isNotNull()).select("visit_id", "server_id", "visit_date")
+    # The set of months is as small as the calendar, however many visits a server has.
+    visits = served.groupBy("server_id").agg(
+        F.count(F.lit(1)).alias("_visits"), F.count("visit_date").alias("_dated"), F.max("visit_date").alias("_last"),
+        F.size(F.collect_set(F.trunc("visit_date", "month"))).alias("_months"))
+    revenue = (
+        served.join(model.order.select("order_id", "visit_id", "food_bill", "alcohol_bill"), "visit_id")
+        .join(model.payment.select("order_id", "discount"), "order_id")
+        .groupBy("server_id")
+        .agg(F.sum(net_amount(F.col("food_bill"), F.col("alcohol_bill"), F.col("discount"))).alias("_net"))
+    )
+    days = F.date_diff("_last", "work_start")
+    return (
+        model.server.select("server_id", "server_name", "work_start")
+        .join(visits, "server_id", "left").join(revenue, "server_id", "left")
+        .select(
+            "server_id", "server_name", F.coalesce("_visits", F.lit(0)).cast("long").alias("visits"),
+            mean_half_up(days, F.lit(Decimal("365.25")), 2).alias("tenure_years"),
+            mean_half_up(F.col("_dated"), F.col("_months"), 0).alias("visits_per_active_month"),
+            mean_half_up(F.col("_net"), F.col("_visits"), 4).alias("net_per_visit"),
+        )
+    )

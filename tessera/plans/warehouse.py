@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions import calendar as cal
 from tessera.functions.cleaning import truncated_int
 from tessera.operators.keys import assign_keys, dedupe_by_priority
-from tessera.operators.relational import spread_null_key
+from tessera.operators.relational import shuffled_apart, spread_null_key
 from tessera.sources.sinks import read_table
 
 # The calendar the fact is loaded against: one row per day.
@@ -97,16 +97,19 @@ def stage_transactions(legacy: DataFrame, csv: DataFrame) -> DataFrame:
 
 
 def staging_rejects(legacy: DataFrame, csv: DataFrame) -> DataFrame:
-    """Every source row staging leaves out, with the first reason that applies."""
+    """Every source row staging leaves out, with the first reason that applies.
+
+    Copies of a key are compared with its winner one by one, never sorted together.
+    """
     cand = staging_candidates(legacy, csv)
     unusable = cand.filter(F.col("_reason").isNotNull()).select(
         "source_system", "source_row", F.col("_reason").alias("reason")
     )
-    usable = cand.filter(F.col("_reason").isNull())
-    ranked = usable.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*STAGE_KEY).orderBy(*_priority()))
-    )
-    losers = ranked.filter("_rank > 1").select(
+    usable = cand.filter(F.col("_reason").isNull()).select(
+        *STAGE_KEY, "source_system", "source_row", F.struct(*_priority()).alias("_place"))
+    winners = usable.groupBy(*STAGE_KEY).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    repeated = shuffled_apart(winners.filter("_rows > 1"), *STAGE_KEY)
+    losers = usable.join(repeated, list(STAGE_KEY)).filter("_place > _first").select(
         "source_system", "source_row", F.lit("duplicate").alias("reason")
     )
     return unusable.unionByName(losers)
