@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import settle
+from tessera.operators.relational import shuffled_apart
 
 
 def _largest_first(links: DataFrame) -> DataFrame:
@@ -31,8 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("lowest"))
-        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("lowest").alias("b"))
+        larger = both.where("b > a").join(shuffled_apart(lowest, "a"), "a").select(F.col("b").alias("a"), F.col("lowest").alias("b"))
         links = _largest_first(larger)
         lowest = links.groupBy("a").agg(F.min("b").alias("lowest"))
-        smaller = links.join(lowest, "a").select(F.col("b").alias("a"), F.col("lowest").alias("b"))
+        smaller = links.join(shuffled_apart(lowest, "a"), "a").select(F.col("b").alias("a"), F.col("lowest").alias("b"))
         links = settle(_largest_first(smaller.unionByName(lowest.select("a", F.col("lowest").alias("b")))))

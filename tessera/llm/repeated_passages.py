@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import settle
 from tessera.llm.suffix_sort import same_as_next, suffix_order
 from tessera.llm.text_bytes import text_blocks
+from tessera.operators.relational import shuffled_apart
 
 ANCHOR = 32  # bytes
 # Bytes of pieces that one suffix array covers; a group of pieces is never divided.
@@ -152,7 +153,7 @@ def find_repeated_passages(documents: DataFrame, length: int = 200, crowd: int =
     anchors = pieces.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("pieces"), (F.min("piece") != F.max("piece")).alias("mixed")
     ).where("pieces > 1").withColumn("crowded", F.col("pieces") > crowd)
-    shared = settle(pieces.join(anchors.drop("pieces"), "anchor"))
+    shared = settle(pieces.join(shuffled_apart(anchors.drop("pieces"), "anchor"), "anchor"))
     mixed = settle(shared.where("mixed").groupBy("anchor", "piece").agg(
         F.count(F.lit(1)).alias("copies"), F.any_value("crowded").alias("crowded"),
         F.min(F.struct("row", "start", "starts")).alias("at")))
