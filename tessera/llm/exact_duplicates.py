@@ -2,9 +2,10 @@
 
 Distinct texts form an extendible-hash index on shared files.  The leading bits of a
 text's hash pick an entry of the directory, which points to a bucket.  The directory
-doubles while a bucket holds too many texts, and only overfull buckets split.  Texts
-are grouped by hash and compared byte by byte, with copies combined before the
-shuffle, so a text that a third of all documents repeat costs one row per task.
+doubles while a bucket holds too many texts, and only overfull buckets split.  It is
+laid out from counts of hashes; then each bucket's texts go to one task, which groups
+them by hash and compares them byte by byte.  Copies are combined before that, so a
+text that a third of all documents repeat costs its bucket a few rows.
 """
 
 from __future__ import annotations
@@ -78,29 +79,25 @@ def find_exact_duplicates(documents: DataFrame, bucket_rows: int = 20_000, depth
          + (_big(_LAST_ID) - doc_id.cast("decimal(38,0)"))).cast("decimal(38,0)").alias("rank"),
         without_white_space(F.col("text")).alias("plain"),
     )
-    # Equal hash and equal bytes: hash aggregation chains colliding keys and compares them.
-    groups = (
-        rows.groupBy(F.xxhash64("plain").alias("key"), "plain")
-        .agg(F.count(F.lit(1)).alias("group_size"), F.max("rank").alias("best"))
-        .select("key", F.unhex(F.sha2("plain", 256)).alias("digest"), "group_size",
-                (_big(_LAST_ID) - F.col("best") % _big(_ID_SPAN)).cast("long").alias("keep_id"))
-    )
-    groups = settle(groups)
+    rows = rows.withColumn("key", F.xxhash64("plain"))
     cells = [0] * 2**depth
-    for cell, size in groups.groupBy(_entry(F.col("key"), depth)).count().collect():
+    for cell, size in rows.select("key").distinct().groupBy(_entry(F.col("key"), depth)).count().collect():
         cells[cell] = size
     directory = build_directory(cells, bucket_rows)
     pointers = F.split(F.lit(",".join(map(str, directory))), ",").cast("array<int>")
     bits = len(directory).bit_length() - 1
-
-    def bucket(key: Column) -> Column:
-        return F.get(pointers, _entry(key, bits).cast("int"))
-
-    index = settle(groups.withColumn("bucket", bucket(F.col("key")))
-                   .repartition("bucket").sortWithinPartitions("bucket", "key"))
-    looked_up = rows.select("doc_id", F.xxhash64("plain").alias("key"),
-                            F.unhex(F.sha2("plain", 256)).alias("digest"))
-    looked_up = looked_up.withColumn("bucket", bucket(F.col("key")))
+    rows = rows.withColumn("bucket", F.get(pointers, _entry(F.col("key"), bits).cast("int")))
+    # One row per text and reading task, so that no bucket receives all copies of a common text.
+    combined = (rows.withColumn("task", F.spark_partition_id()).groupBy("bucket", "key", "plain", "task")
+                .agg(F.count(F.lit(1)).alias("copies"), F.max("rank").alias("best")))
+    # Equal hash and equal bytes: hash aggregation chains colliding keys and compares them.
+    index = settle(
+        combined.repartition("bucket").groupBy("bucket", "key", "plain")
+        .agg(F.sum("copies").alias("group_size"), F.max("best").alias("best"))
+        .select("bucket", "key", F.unhex(F.sha2("plain", 256)).alias("digest"), "group_size",
+                (_big(_LAST_ID) - F.col("best") % _big(_ID_SPAN)).cast("long").alias("keep_id"))
+        .sortWithinPartitions("bucket", "key"))
+    looked_up = rows.select("doc_id", "bucket", "key", F.unhex(F.sha2("plain", 256)).alias("digest"))
     keep_id = F.nullif(F.col("keep_id"), F.lit(_LAST_ID))
     return looked_up.join(index, ["bucket", "key", "digest"]).select(
         "doc_id", keep_id.alias("keep_id"), "group_size",

@@ -10,12 +10,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tessera.llm import near_duplicates
+from tessera.llm import exact_duplicates, near_duplicates
 from tessera.llm.exact_duplicates import build_directory, find_exact_duplicates
 from tessera.llm.graph import connected_components
 from tessera.llm.near_duplicates import find_near_duplicates
 from tessera.llm.repeated_passages import remove_repeated_passages
+from tessera.llm.storage import settle
 from tessera.llm.suffix_sort import suffix_order
 
 from llm_texts import edited, prose
@@ -34,6 +36,16 @@ def test_exact_duplicates(documents, texts):
     assert {row.doc_id: tuple(row)[1:] for row in rows} == want
 
 
+def test_buckets_group_their_texts(documents, monkeypatch):
+    stored = []
+    monkeypatch.setattr(exact_duplicates, "settle", lambda df: stored.append(settle(df)) or stored[-1])
+    find_exact_duplicates(documents, bucket_rows=2, depth=4)
+    # Texts are grouped once, by the tasks that own the buckets.
+    assert ["bucket" in df.columns for df in stored] == [True]
+    owners = stored[0].select("bucket", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(owners) == len({row.bucket for row in owners}) > 1
+
+
 def test_directory_splits_only_overfull_buckets():
     assert build_directory([1, 1, 1, 1], 10) == [0, 0]
     directory = build_directory([9, 9, 1, 1, 0, 0, 0, 1], 10)
