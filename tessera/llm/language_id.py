@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.text_bytes import text_blocks
@@ -104,23 +104,41 @@ def as_windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return windows, owners
 
 
+def rows_per_language(counts: list[int], sample_documents: int) -> int:
+    """The most rows to draw of one language, so that about ``sample_documents`` are drawn of all; at least 1."""
+    room = sample_documents
+    for number, count in enumerate(sorted(counts)):
+        most = room // (len(counts) - number)
+        if count > most:
+            return max(1, most)
+        room -= count
+    return max([1, *counts])
+
+
 def train_language_model(labelled: DataFrame, sample_documents: int = 6_000, seed: int = 0) -> ByteConvolution:
     """Train on one window from each of about ``sample_documents`` rows of (doc_id, text, lang).
 
-    Rows without text or language are skipped.  Rows and windows are drawn by a hash of
-    the id, so a rerun draws the same ones; twice the sample is the most that the driver
-    ever receives.
+    Every language with a labelled text is learned: rare ones give all their rows, and the
+    others share what is left evenly.  Rows without text or language are skipped.  Rows and
+    windows are drawn by a hash of the id, so a rerun draws the same ones; twice the sample,
+    or two rows per language if that is more, is the most that the driver ever receives.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & (F.length(F.trim("text")) > 0))
     draw = F.xxhash64("doc_id", F.lit(seed))
-    share = max(1, labelled.count() // sample_documents)
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.min(draw).alias("first")).collect()
+    if not sizes:
+        raise ValueError("no labelled text to learn from")
+    most = rows_per_language([size["rows"] for size in sizes], sample_documents)
+    shares = labelled.sparkSession.createDataFrame(
+        [(size["lang"], max(1, size["rows"] // most), size["first"]) for size in sizes], "lang string, share long, first long")
     start = F.pmod(F.shiftright(draw, 20), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
-    rows = (labelled.where(F.pmod(draw, F.lit(share)) == 0).limit(2 * sample_documents)
-            .select("doc_id", "lang", F.substr("text", start.cast("int"), F.lit(WINDOW)).alias("text")).collect())
+    # The first row of a language stays even if the draw leaves out all others.
+    drawn = (labelled.join(F.broadcast(shares), "lang").where((F.pmod(draw, "share") == 0) | (draw == F.col("first")))
+             .select("doc_id", "lang", F.substr("text", start.cast("int"), F.lit(WINDOW)).alias("text")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text")))
+    rows = drawn.withColumn("place", place).where(F.col("place") <= 2 * most).drop("place").collect()
     rows.sort(key=lambda row: (row["doc_id"] is None, row["doc_id"], row["text"]))
     languages = sorted({row["lang"] for row in rows})
-    if not languages:
-        raise ValueError("no labelled text to learn from")
     windows = np.zeros((len(rows), WINDOW), np.uint8)
     for window, row in zip(windows, rows):
         held = row["text"].encode()[:WINDOW]
