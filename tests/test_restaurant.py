@@ -7,7 +7,7 @@ import pytest
 from tessera import jobs
 from tessera.plans import restaurant_sql as rsql
 
-from conftest import assert_same_rows
+from reference_sql import assert_same_rows
 
 CASES = [
     ("clean_visit_extract", rsql.CLEAN_VISIT_EXTRACT_SQL),

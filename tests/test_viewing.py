@@ -7,7 +7,7 @@ import pytest
 from tessera import jobs
 from tessera.plans import viewing_sql as vsql
 
-from conftest import assert_same_rows
+from reference_sql import assert_same_rows
 
 CASES = [
     ("stage_transactions", vsql.STAGE_TRANSACTIONS_SQL),
