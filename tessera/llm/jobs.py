@@ -7,20 +7,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm.benchmark_overlap import find_benchmark_overlaps
+from tessera.llm.embedding_whitening import whitening_report
 from tessera.llm.exact_duplicates import find_exact_duplicates
 from tessera.llm.language_id import label_languages
 from tessera.llm.license_notices import find_license_notices
 from tessera.llm.near_duplicates import find_near_duplicates
+from tessera.llm.piece_encoding import encode_documents, encoding_report
 from tessera.llm.repeated_passages import passage_report, remove_repeated_passages
 from tessera.llm.secret_spans import find_secrets, labelled_strings, secret_report, train_randomness
 from tessera.llm.sequence_packing import VOCABULARY, pack_documents
 from tessera.llm.shuffled_shards import shard_documents
+from tessera.llm.source_divergence import audit_sources
 from tessera.llm.storage import table
 
 
-def vocabulary_file() -> str:
-    """The token vocabulary in the folder that TOKENIZER_DIR names, on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+# The SentencePiece model in the same folder as the token vocabulary.
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def vocabulary_file(name: str = VOCABULARY) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names, on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,3 +74,18 @@ def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials in every document, by pattern and by a model trained on those patterns."""
     documents = table(spark, sf_dir, "documents")
     return secret_report(find_secrets(documents, train_randomness(labelled_strings(documents))))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Uncorrelated components of equal variance of all embeddings, up to 32."""
+    return whitening_report(table(spark, sf_dir, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    return encoding_report(encode_documents(table(spark, sf_dir, "documents"), vocabulary_file(PIECE_MODEL)))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Terms that each source uses more than its language does, and how far sources lie apart."""
+    return audit_sources(table(spark, sf_dir, "documents"))
