@@ -24,6 +24,7 @@ from tessera.plans import star_checks as sc
 from tessera.plans import viewing_reports as vr
 from tessera.plans import warehouse as wh
 from tessera.plans.star_load import load_star_schema as _load_star
+from tessera.plans.star_updates import add_export
 from tessera.sources.sinks import read_table, refresh_table
 from tessera.sources.tables import RESTAURANT_TABLES, VIEWING_TABLES, SourceTables
 from tessera.streaming import staging as stream_staging
@@ -82,6 +83,17 @@ def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, wh.star_paths(folder)["load_report"])
 
 
+def add_export_to_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the star of the legacy viewings, then add the CSV export to it; what each year gained."""
+    src = _viewing_sources(spark, tables_dir)
+    folder = workspace.new_version_folder(spark, "growing-star")
+    _load_star(
+        spark, src.legacy_txns, src.csv_txns.where("false"), src.countries, src.media_assets,
+        src.subscribers, src.postal_codes, src.cities, folder, hold_keys=True,
+    )
+    return add_export(spark, folder, src.csv_txns)
+
+
 def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy and CSV transactions merged and de-duplicated; the legacy row wins."""
     src = _viewing_sources(spark, tables_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import warehouse as wh
 from tessera.plans.star_checks import staged_key_check, validate_star
+from tessera.plans.star_updates import hold_viewing_keys
 from tessera.sources.sinks import read_table, refresh_table, row_counts, write_partitioned_fact
 
 STAGES = ("dim_country", "dim_sport", "dim_date", "staged", "user_country_map", "asset_sport_map", "fact")
@@ -26,6 +27,7 @@ def load_star_schema(
     folder: str,
     start: dt.date = wh.CALENDAR_START,
     end: dt.date = wh.CALENDAR_END,
+    hold_keys: bool = False,
 ) -> DataFrame:
     """Rebuild every table of the star in ``folder`` and return rows stored per stage.
 
@@ -33,7 +35,8 @@ def load_star_schema(
     everything and yields identical tables and keys.  The fact is built from the
     stored staging set and key maps, which cuts the lineage back to the sources.
     After the load the five fact tests run on the stored fact and their verdicts are
-    stored next to it; then the staging set and the unkeyed cells are cleared.
+    stored next to it; then the staging set and the unkeyed cells are cleared.  With
+    ``hold_keys`` the keys of all counted viewings stay, so that later exports can be added.
     """
     paths = wh.star_paths(folder)
     refresh_table(wh.build_dim_country(countries), paths["dim_country"])
@@ -44,7 +47,6 @@ def load_star_schema(
     refresh_table(wh.map_user_country(subscribers, postal_codes, cities), paths["user_country_map"])
     refresh_table(wh.map_asset_sport(assets), paths["asset_sport_map"])
 
-
     def read(path: str) -> DataFrame:
         return read_table(spark, path)
 
@@ -55,6 +57,9 @@ def load_star_schema(
     refresh_table(cells, paths["fact_cells"])
     write_partitioned_fact(wh.number_fact(read(paths["fact_cells"])), paths["fact"])
 
+    if hold_keys:
+        hold_viewing_keys(read(paths["staged"]).filter(wh.in_calendar(start, end)), paths["held_keys"], "first")
+
     counts = row_counts(spark, {stage: paths[stage] for stage in STAGES}, name_col="stage_name")
     refresh_table(counts, paths["load_report"])
     refresh_table(validate_star(wh.read_star(spark, folder)), paths["validation"])

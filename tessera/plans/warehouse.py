@@ -72,9 +72,8 @@ def conform_csv(csv: DataFrame) -> DataFrame:
     )
 
 
-def staging_candidates(legacy: DataFrame, csv: DataFrame) -> DataFrame:
-    """Both sources in one frame, each row with the first reason it cannot be staged (or null)."""
-    rows = conform_legacy(legacy).unionByName(conform_csv(csv))
+def _with_reason(rows: DataFrame) -> DataFrame:
+    """Conformed rows, each with the first reason it cannot be staged (or null)."""
     reason = (
         F.when((F.col("source_system") == LEGACY) & F.col("user_id").isNull(), F.lit("null_user"))
         .when(
@@ -86,6 +85,11 @@ def staging_candidates(legacy: DataFrame, csv: DataFrame) -> DataFrame:
     return rows.withColumn("_reason", reason)
 
 
+def staging_candidates(legacy: DataFrame, csv: DataFrame) -> DataFrame:
+    """Both sources in one frame, each row with the first reason it cannot be staged (or null)."""
+    return _with_reason(conform_legacy(legacy).unionByName(conform_csv(csv)))
+
+
 def _priority() -> list[Column]:
     return [F.col("_priority"), F.col("source_row")]
 
@@ -96,6 +100,16 @@ def stage_transactions(legacy: DataFrame, csv: DataFrame) -> DataFrame:
     return dedupe_by_priority(usable, STAGE_KEY, _priority()).select(*STAGED_COLUMNS)
 
 
+def stage_export(csv: DataFrame) -> DataFrame:
+    """One row per key of a CSV export on its own: the first usable line of each."""
+    usable = _with_reason(conform_csv(csv)).filter(F.col("_reason").isNull())
+    return dedupe_by_priority(usable, STAGE_KEY, _priority()).select(*STAGED_COLUMNS)
+
+
+def in_calendar(start: dt.date, end: dt.date) -> Column:
+    return F.col("streaming_date").between(F.lit(start), F.lit(end))
+
+
 def staging_rejects(legacy: DataFrame, csv: DataFrame) -> DataFrame:
     """Every source row staging leaves out, with the first reason that applies.
 
@@ -211,9 +225,8 @@ def fact_cells(
     to at most one row per cell before the asset join; attach the sport; aggregate
     to the fact's grain.
     """
-    in_calendar = staged.filter(
-        (F.col("streaming_date") >= F.lit(start)) & (F.col("streaming_date") <= F.lit(end))
-    ).select("transaction_id", "user_id", "asset_id", "streaming_date", "minutes_streamed", "device_type")
+    counted = staged.filter(in_calendar(start, end)).select(
+        "transaction_id", "user_id", "asset_id", "streaming_date", "minutes_streamed", "device_type")
 
     user_key = spread_null_key(
         F.col("user_id"),
@@ -224,7 +237,7 @@ def fact_cells(
         F.coalesce(F.col("country_id"), F.lit(0)).alias("_country"),
     )
     with_country = (
-        in_calendar.withColumn("_user_key", user_key)
+        counted.withColumn("_user_key", user_key)
         .join(countries, "_user_key", "left")
         .withColumn("country_pk", F.coalesce(F.col("_country"), F.lit(0)).cast("int"))
     )
@@ -300,7 +313,7 @@ STAR_TABLES = ("dim_country", "dim_sport", "dim_date", "fact", "user_country_map
 
 
 def star_paths(folder: str) -> dict[str, str]:
-    names = STAR_TABLES + ("staged", "fact_cells", "staged_check", "load_report", "validation")
+    names = STAR_TABLES + ("staged", "fact_cells", "staged_check", "load_report", "validation", "held_keys")
     return {name: f"{folder.rstrip('/')}/{name}" for name in names}
 
 

@@ -33,21 +33,23 @@ def refresh_table(df: DataFrame, path: str) -> None:
 
 
 def write_partitioned_fact(
-    df: DataFrame, path: str, year_col: str = "streaming_year", order_col: str = "date_pk"
+    df: DataFrame, path: str, year_col: str = "streaming_year", order_col: str = "date_pk",
+    keep_other_years: bool = False,
 ) -> None:
     """Store the fact with one folder per year, replacing what was there.
 
     Rows are range-partitioned on the date key first, so each task writes a run of
     consecutive days and each year folder holds a few files rather than one per task;
     a report that filters on the year column reads only that year's folder.  Years that
-    the new fact lacks go too, whatever overwrite mode the session prefers.
+    the new fact lacks go too, whatever overwrite mode the session prefers, unless
+    ``keep_other_years`` is set: then their files are not touched.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.repartitionByRange(parts, order_col)
         .sortWithinPartitions(year_col)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic" if keep_other_years else "static")
         .partitionBy(year_col)
         .parquet(path)
     )

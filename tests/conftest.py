@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
+from data_folders import table_dir
 from tessera.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def table_dir(name: str) -> str:
-    """Folder of one data set below the test data root, such as 'sf0.01' or 'odd'."""
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="tessera-tests-")
