@@ -17,11 +17,13 @@ from tessera.plans import audience_reports as ar
 from tessera.plans import catalog as ct
 from tessera.plans import ingest as ig
 from tessera.plans import maintenance as mt
+from tessera.plans import name_checks as nc
 from tessera.plans import restaurant as rm
 from tessera.plans import restaurant_checks as rc
 from tessera.plans import revenue_reports as rr
 from tessera.plans import star_checks as sc
 from tessera.plans import viewing_reports as vr
+from tessera.plans import viewing_summaries as vs
 from tessera.plans import warehouse as wh
 from tessera.plans.star_load import load_star_schema as _load_star
 from tessera.plans.star_updates import add_export
@@ -174,6 +176,35 @@ def sport_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ar.sport_audience_overlap(stage_transactions(spark, tables_dir), map_asset_sport(spark, tables_dir))
 
 
+def viewing_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's longest run of consecutive days with viewing."""
+    return ar.viewing_streaks(stage_transactions(spark, tables_dir))
+
+
+def viewing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewing totals for every combination of year, sport, country and device."""
+    return vr.viewing_totals(stored_star(spark, tables_dir))
+
+
+def _stored_summaries(spark: SparkSession, tables_dir: str, name: str, daily: DataFrame) -> DataFrame:
+    """Store daily summaries, replacing those of an earlier run, and read them back."""
+    folder = workspace.job_folder(spark, "viewing-summaries", workspace.fingerprint(tables_dir), name)
+    refresh_table(daily, folder)
+    return read_table(spark, folder)
+
+
+def viewers_over_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct viewers of the day, week, four weeks and year up to every day, from stored daily summaries."""
+    daily = vs.daily_viewers(stage_transactions(spark, tables_dir))
+    return vs.viewers_over_periods(_stored_summaries(spark, tables_dir, "viewers", daily))
+
+
+def viewing_time_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 95th percentile of viewing times per sport and year, from stored daily summaries."""
+    daily = vs.daily_viewing_times(stage_transactions(spark, tables_dir), map_asset_sport(spark, tables_dir))
+    return vs.viewing_time_spread(_stored_summaries(spark, tables_dir, "times", daily))
+
+
 def weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, hours and active days per week of the calendar's last year."""
     return vr.weekly_activity(stored_star(spark, tables_dir))
@@ -331,6 +362,18 @@ def match_restaurant_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rm.match_restaurant_names(src.visit_extract, src.restaurant_master).select(*rm.MATCH_COLUMNS)
 
 
+def audit_name_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List entries that hold each export name as plain text and as a regular expression."""
+    src = SourceTables(spark, tables_dir)
+    return nc.audit_name_patterns(src.visit_extract, src.restaurant_master)
+
+
+def suggest_known_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known names that misspelt restaurant and server names may stand for."""
+    src = SourceTables(spark, tables_dir)
+    return nc.suggest_known_names(src.visit_extract, src.restaurant_master, src.visit_requests, stored_model(spark, tables_dir))
+
+
 def build_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored restaurant table."""
     return stored_model(spark, tables_dir).restaurant
@@ -510,17 +553,27 @@ def store_new_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_version(spark, "store-new-visits", out.rows, out.results)
 
 
-def apply_visit_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Add all pending requests as a new version of the model and report every restaurant from it."""
-    src, before = SourceTables(spark, tables_dir), stored_model(spark, tables_dir)
-    folder, after = workspace.new_version_folder(spark, "applied-requests"), before
+def _with_pending_requests(spark: SparkSession, tables_dir: str) -> rm.RestaurantModel:
+    """Store a new version of the model that also holds all pending requests."""
+    src, model = SourceTables(spark, tables_dir), stored_model(spark, tables_dir)
+    folder = workspace.new_version_folder(spark, "applied-requests")
     for step, (store, requests) in {"keyed": (ig.store_visits, src.keyed_requests),
                                     "named": (ig.store_new_visits, src.visit_requests)}.items():
-        added = store(after, requests).rows
+        added = store(model, requests).rows
         for name, rows in added.items():
             rows.write.parquet(f"{folder}/{step}/{name}")
-        after = after.with_rows({name: spark.read.parquet(f"{folder}/{step}/{name}") for name in added})
-    return rr.growth_by_restaurant(before, after)
+        model = model.with_rows({name: spark.read.parquet(f"{folder}/{step}/{name}") for name in added})
+    return rm.store_version(spark, model, f"{folder}/model")
+
+
+def apply_visit_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add all pending requests as a new version of the model and report every restaurant from it."""
+    return rr.growth_by_restaurant(stored_model(spark, tables_dir), _with_pending_requests(spark, tables_dir))
+
+
+def reconcile_visits_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the export line by line with the model's version that holds all pending requests."""
+    return rc.reconcile_visits(SourceTables(spark, tables_dir).visit_extract, _with_pending_requests(spark, tables_dir))
 
 
 def label_state_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

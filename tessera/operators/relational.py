@@ -58,8 +58,8 @@ def count_orphans(child: DataFrame, column: str, parent: DataFrame, parent_key:
     )
 
 
-def substring_index(master: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """Every substring of each lower-cased master text with the smallest id holding it.
+def substring_pairs(master: DataFrame, text_col: str, id_col: str) -> DataFrame:
+    """Every ``substring`` of each lower-cased master text with the text's id.
 
     This turns "which master text contains this name" into an equi-join on the
     substring instead of testing every name against every master text.  The master
@@ -77,8 +77,12 @@ def substring_index(master: DataFrame, text_col: str, id_col: str) -> DataFrame:
         "_s",
         F.explode(F.sequence(F.lit(0), F.greatest(F.length("_t") - F.col("_s") + 1, F.lit(0)))).alias("_n"),
     )
-    subs = parts.select("_id", F.expr("substring(_t, _s, _n)").alias("substring"))
-    return subs.groupBy("substring").agg(F.min("_id").alias(id_col))
+    return parts.select(F.col("_id").alias(id_col), F.expr("substring(_t, _s, _n)").alias("substring"))
+
+
+def substring_index(master: DataFrame, text_col: str, id_col: str) -> DataFrame:
+    """Every substring of each lower-cased master text with the smallest id holding it."""
+    return substring_pairs(master, text_col, id_col).groupBy("substring").agg(F.min(id_col).alias(id_col))
 
 
 def lowest_by(df: DataFrame, keys: Sequence[str], value: str, name: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Audience reports: who keeps watching, and which sports share viewers.
+"""Audience reports: who keeps watching, who watches day after day, and which sports share viewers.
 
-Both read staged viewings of identified users inside the calendar.  A user is reduced
+All read staged viewings of identified users inside the calendar.  A user is reduced
 to a set that cannot outgrow the calendar or the list of sports, so a user with very
 many viewings costs no more than others after the first, partial aggregation.
 """
@@ -54,3 +54,19 @@ def sport_audience_overlap(staged: DataFrame, asset_sport: DataFrame) -> DataFra
         .select("sport_a", "sport_b", "viewers_a", "viewers_b", "shared_viewers",
                 ratio_half_up(F.col("shared_viewers"), either, 4).cast("decimal(5,4)").alias("overlap"))
     )
+
+
+def viewing_streaks(staged: DataFrame) -> DataFrame:
+    """Each user's longest run of consecutive days with viewing, with their days and runs in all.
+
+    Of equally long runs the earliest counts.  Only distinct days are put in order, so a
+    user has at most one row for each day of the calendar, however much they watch.
+    """
+    days = _identified(staged).select("user_id", F.col("streaming_date").alias("day")).distinct()
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
+    # Days of one run lie equally far ahead of their places.
+    runs = days.withColumn("run", F.date_sub("day", place)).groupBy("user_id", "run").agg(
+        F.count(F.lit(1)).alias("length"), F.min("day").alias("first_day"))
+    return runs.groupBy("user_id").agg(
+        F.sum("length").alias("active_days"), F.count(F.lit(1)).alias("streaks"), F.max("length").cast("int").alias("longest_streak"),
+        F.min_by("first_day", F.struct(-F.col("length"), F.col("first_day"))).alias("streak_start"))

@@ -359,6 +359,13 @@ def read_model(spark: SparkSession, folder: str) -> RestaurantModel:
     return RestaurantModel(**tables)
 
 
+def store_version(spark: SparkSession, model: RestaurantModel, folder: str) -> RestaurantModel:
+    """Store a whole version of the model, which ``read_model`` opens later; the one it came from stays."""
+    for name, rows in model.tables().items():
+        write_model_table(spark, rows, folder, name)
+    return read_model(spark, folder)
+
+
 def load_restaurant_model(spark: SparkSession, extract: DataFrame, master: DataFrame, folder: str) -> DataFrame:
     """Build and store the nine tables from the export and the list; return rows stored per table.
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import cleaning as cl
+from tessera.operators.keys import assign_keys, value_bucket
 from tessera.operators.relational import count_orphans
 from tessera.plans.restaurant import RestaurantModel
 from tessera.plans.star_checks import duplicate_key_count
@@ -361,3 +362,38 @@ def reconcile_load(extract: DataFrame, model: RestaurantModel) -> DataFrame:
         "test_no", "check_name", F.col("source_value").cast("decimal(38,4)").alias("source_value"),
         F.col("target_value").cast("decimal(38,4)").alias("target_value"), F.coalesce(passed, F.lit(False)).alias("passed")
     ).orderBy("test_no")
+
+
+LINE_AMOUNTS = {"food": "FoodBill", "alcohol": "AlcoholBill", "tip": "TipAmount"}
+
+
+def reconcile_visits(extract: DataFrame, model: RestaurantModel) -> DataFrame:
+    """Every export line whose visit is missing or has another amount, and every visit without a line.
+
+    The n-th line belongs to visit n.  Both sides are brought together by one shuffle on the
+    visit; amounts are compared exactly and shown with four places.  Works on any version of
+    the model, so it can also show what a maintenance job changed.
+    """
+    exact = "decimal(38,18)"
+    lines = assign_keys(
+        extract.select(F.col("line_no").cast("long").alias("line_no"), *(cl.exact_number(field).alias(f"source_{name}") for name, field in LINE_AMOUNTS.items())),
+        [F.col("line_no")], "visit_id", value_bucket(F.col("line_no")))
+    orders = model.order.select("visit_id", F.col("food_bill").cast(exact).alias("target_food"), F.col("alcohol_bill").cast(exact).alias("target_alcohol"))
+    tips = model.payment.join(model.order.select("order_id", "visit_id"), "order_id").select("visit_id", F.col("tip").cast(exact).alias("target_tip"))
+    sides = model.visit.select("visit_id", F.lit(True).alias("stored"))
+    for side in (lines, orders, tips):
+        sides = sides.unionByName(side, allowMissingColumns=True)
+    visits = sides.groupBy("visit_id").agg(
+        F.max("line_no").alias("line_no"), F.max("stored").alias("stored"),
+        *(F.sum(f"{side}_{name}").alias(f"{side}_{name}") for side in ("source", "target") for name in LINE_AMOUNTS))
+
+    def deviation(name: str, wrong: Column, source: Column | None = None, target: Column | None = None) -> Column:
+        shown = [F.round(F.lit(None) if value is None else value, 4).cast("decimal(38,4)").alias(side)
+                 for side, value in (("source_value", source), ("target_value", target))]
+        return F.when(wrong, F.struct(F.lit(name).alias("difference"), *shown))
+
+    line, stored = F.col("line_no").isNotNull(), F.col("stored").isNotNull()
+    amounts = [deviation(name, line & stored & ~F.col(f"source_{name}").eqNullSafe(F.col(f"target_{name}")),
+                         F.col(f"source_{name}"), F.col(f"target_{name}")) for name in LINE_AMOUNTS]
+    found = F.array_compact(F.array(deviation("lost", line & ~stored), deviation("added", stored & ~line), *amounts))
+    return visits.select("visit_id", "line_no", F.explode(found).alias("_found")).select("visit_id", "line_no", "_found.*")

@@ -352,3 +352,29 @@ def device_share_by_year(star: Star) -> DataFrame:
         )
         .orderBy("year", F.col("total_events").desc(), F.col("device_type").asc_nulls_first())
     )
+
+
+TOTAL_ATTRIBUTES = ("year", "sport_name", "country_name", "device_type")
+
+
+def viewing_totals(star: Star) -> DataFrame:
+    """Events, hours and active days for every combination of year, sport, country and device.
+
+    All 16 choices of attributes are totalled in one pass over the fact.  ``level`` names the
+    attributes of a row; the others are null.  Within a level, a null stands for an unknown
+    sport, country or device.
+    """
+    sports = star.dim_sport.select("sport_pk", "sport_name")
+    countries = star.dim_country.select("country_pk", "country_name")
+    rows = star.fact.withColumnRenamed("streaming_year", "year").join(sports, "sport_pk", "left").join(countries, "country_pk", "left")
+    # Days are totalled first, so that distinct ones need not be counted in every combination.
+    daily = rows.groupBy(*TOTAL_ATTRIBUTES, "date_pk").agg(
+        F.sum("streaming_event_count").alias("events"), F.sum("streaming_time_sec").alias("seconds"))
+    totals = daily.cube(*TOTAL_ATTRIBUTES).agg(
+        F.grouping_id().alias("_left_out"), F.sum("events").alias("total_events"),
+        hours_from_seconds(F.sum("seconds")).cast("decimal(38,2)").alias("total_streaming_hours"),
+        F.count_distinct("date_pk").alias("active_days"))
+    # The first attribute has the highest bit; a set bit means that it is left out.
+    names = [F.when(F.col("_left_out").bitwiseAND(1 << place) == 0, name) for place, name in zip((3, 2, 1, 0), TOTAL_ATTRIBUTES)]
+    return totals.select(F.concat_ws(",", *names).alias("level"), *TOTAL_ATTRIBUTES, "total_events",
+                         "total_streaming_hours", "active_days")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera import jobs
 from tessera.plans import restaurant_checks as rc
 from tessera.plans import revenue_reports as rr
+from tessera.plans.restaurant import read_model, store_version
 from tessera.sources.sinks import write_partitioned_fact
 from tessera.sources.text_files import scan_csv
 from tessera.streaming import staging, visit_requests
@@ -112,6 +113,24 @@ def test_added_visits_reach_the_reports(spark, own_dir):
     assert {row.restaurant: row.total_visits for row in jobs.restaurant_summary(spark, own_dir).collect()} == before
 
 
+def test_a_new_version_can_be_opened_and_reconciled(spark, own_dir):
+    extract = spark.read.parquet(os.path.join(own_dir, "visit_extract.parquet"))
+    first = jobs.stored_model(spark, own_dir)
+    added = first.visit.limit(1).withColumn("visit_id", F.lit(10**9).cast("long"))
+    folder = tempfile.mkdtemp(prefix="model-version-")
+    store_version(spark, first.with_rows({"visit": added}), folder)
+    model = read_model(spark, folder)
+    assert sum(row.total_visits for row in rr.restaurant_summary(model).collect()) == first.visit.count() + 1
+    assert [tuple(row) for row in rc.reconcile_visits(extract, model).where("difference = 'added'").collect()] == [(10**9, None, "added", None, None)]
+    # Plant one fault of each kind; what agreed before is all that may turn up.
+    known = set(map(tuple, rc.reconcile_visits(extract, first).collect()))
+    model.visit = first.visit.where("visit_id <> 5")
+    model.order = first.order.withColumn("food_bill", F.expr("IF(visit_id = 7, food_bill + 0.01, food_bill)"))
+    model.payment = first.payment.withColumn("tip", F.expr("IF(order_id = 8, NULL, tip)"))
+    new = {(row.visit_id, row.difference) for row in rc.reconcile_visits(extract, model).collect() if tuple(row) not in known}
+    assert new == {(5, "lost"), (7, "food"), (8, "tip")}
+
+
 @pytest.mark.parametrize("off,passed", [("0.00996", True), ("0.01", False)])
 def test_amounts_are_compared_before_rounding(spark, own_dir, off, passed):
     model = jobs.stored_model(spark, own_dir)
