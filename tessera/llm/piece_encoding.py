@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from math import inf
 
 import pyarrow as pa
@@ -18,48 +19,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"  # stands for a blank in pieces
+# Runs of letters and runs of other characters, each with the blanks before it.  Digits that
+# stand above or below the line count as other characters.
+LETTER = r"[^\W\d_²³¹¼-¾⁰-₉]"
+WORDS = rf"{BLANK}*{LETTER}+|{BLANK}*(?:(?!{LETTER})[^{BLANK}])+|{BLANK}+"
 # Longer words are too rare to be worth remembering.
 LONGEST_KNOWN_WORD = 64
+# Pairs of neighbours to remember; beyond that the table starts afresh.
+MOST_PAIRS = 500_000
 
 
-class PieceEncoder:
+class PieceEncoder(dict):
     """Piece ids of texts, by a BPE model with byte pieces.
 
-    Words repeat so often that looking them up is several times faster than encoding them
-    anew, so the last ``known_words`` different ones are remembered.
+    The encoder is a table of the words it knows, since looking a word up is far faster than
+    encoding it anew.  The table starts afresh when it holds ``most`` words.
     """
 
-    def __init__(self, model_file: str, known_words: int = 400_000):
+    def __init__(self, model_file: str, most: int = 300_000):
         import ahocorasick
         import sentencepiece
 
+        super().__init__()
+        self.most = most
         model = self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
-        if any(map(model.is_unused, ids)) or not any(map(model.is_byte, ids)):
-            raise ValueError("the model must have byte pieces and no unused ones")
+        own = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+        self.texts = list(map(model.id_to_piece, ids))
+        piece_ids = {self.texts[i]: i for i in own}
+        if any(map(model.is_unused, ids)) or not any(map(model.is_byte, ids)) or not set("".join(piece_ids)) <= set(piece_ids):
+            raise ValueError("the model needs byte pieces and one for each character, and no unused pieces")
         self.byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self.piece_ids = {model.id_to_piece(i): i for i in ids
-                          if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
-        self.scores = {piece: model.get_score(i) for piece, i in self.piece_ids.items()}
+        self.scores = {self.texts[i]: model.get_score(i) for i in own}
+        # A character without a piece goes by the id for unknown ones; it never merges.
+        self.unknown = model.unk_id()
+        self.sizes = list(map(len, self.texts))
+        self.sizes[self.unknown] = 1
+        # For each piece the next shorter one that it begins with, or -1.
+        self.shorter = [-1] * len(ids)
+        for text, i in piece_ids.items():
+            self.shorter[i] = next((piece_ids[text[:end]] for end in range(len(text) - 1, 0, -1) if text[:end] in piece_ids), -1)
         self.matches = ahocorasick.Automaton()
-        for piece in self.piece_ids:
-            self.matches.add_word(piece, len(piece) - 1)
+        for text, i in piece_ids.items():
+            self.matches.add_word(text, i)
         self.matches.make_automaton()
-        # Where a blank only ever begins a piece, no piece reaches from one word into the next.
-        whole_words = not any(BLANK in piece.lstrip(BLANK) for piece in self.piece_ids)
-        self.words = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+" if whole_words else r"(?s).+")
-        self.merges = lru_cache(1 << 16)(self._merges)
-        self.agree = lru_cache(1 << 18)(self._agree)
-        self.shorter = lru_cache(1 << 16)(self._shorter)
-        self.word_ids = lru_cache(known_words)(self._word_ids)
+        # Texts can be cut wherever no piece reaches across, as between letters and commas.
+        cut = next(pattern for pattern in (WORDS, r"(?s).+") if all(len(re.findall(pattern, text)) == 1 for text in piece_ids))
+        self.words = re.compile(cut)
+        self.merges = lru_cache(None)(self._merges)
+        self.agreed: dict[int, bool] = {}
 
-    def _merges(self, text: str) -> tuple[list[float], list[str], list[str]] | None:
-        """How the characters of a text merge into one piece, or None if they don't.
+    def _merges(self, piece: int) -> tuple[list[float], list[str], list[str]] | None:
+        """How the characters of a piece merge into it, or None if they don't.
 
         The best-scored pair merges first, of equal ones the first.  Returns the cost of each
         merge and, before each merge and at the end, the first and the last part.
         """
-        parts, costs, firsts, lasts = list(text), [], [text[0]], [text[-1]]
+        parts = list(self.texts[piece])
+        costs, firsts, lasts = [], [parts[0]], [parts[-1]]
         while len(parts) > 1:
             cost, i = min((-self.scores.get(a + b, -inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if cost == inf:
@@ -70,14 +87,16 @@ class PieceEncoder:
             lasts.append(parts[-1])
         return [*costs, inf], firsts, lasts
 
-    def _agree(self, left: str, right: str) -> bool:
-        """Whether merging two neighbours anew gives the same two; ``left`` is empty at the start.
+    def _agree(self, left: int, right: int) -> bool:
+        """Whether merging two neighbours anew gives the same two.
 
         Both merge side by side, the cheaper next merge first.  They agree unless the parts that
         touch each other would merge before that.
         """
+        if right == self.unknown:
+            return True
         after = self.merges(right)
-        if not left or after is None:
+        if left == self.unknown or after is None:
             return after is not None
         (costs, _, lasts), (next_costs, firsts, _), i, j = self.merges(left), after, 0, 0
         while True:
@@ -91,47 +110,54 @@ class PieceEncoder:
             else:
                 j += 1
 
-    def _shorter(self, piece: str) -> str:
-        """The next shorter piece that ``piece`` begins with, or an empty text."""
-        return next((piece[:end] for end in range(len(piece) - 1, 0, -1) if end == 1 or piece[:end] in self.scores), "")
-
-    def pieces(self, word: str) -> list[str]:
-        """Divide a word into pieces and characters that belong to no piece."""
-        longest = [1] * len(word)
-        for last, before in self.matches.iter(word):  # by their ends, so the longest comes last
-            longest[last - before] = before + 1
-        found, failed, place, agree = [""], bytearray(len(word) + 1), 0, self.agree
-        piece = word[:longest[0]]
+    def pieces(self, word: str) -> list[int]:
+        """Divide a word into pieces and unknown characters."""
+        sizes, shorter, agreed = self.sizes, self.shorter, self.agreed
+        longest = [self.unknown] * len(word)
+        for last, piece in self.matches.iter(word):  # by their ends, so the longest comes last
+            longest[last + 1 - sizes[piece]] = piece
+        # What comes before the word is like an unknown character: it never merges.
+        found, failed, place, piece = [self.unknown], bytearray(len(word) + 1), 0, longest[0]
         while True:
-            while piece and (failed[place + len(piece)] or not agree(found[-1], piece)):
-                piece = self.shorter(piece)
-            if piece:
+            left = found[-1]
+            while piece >= 0:
+                if not failed[place + sizes[piece]]:
+                    fits = agreed.get(left << 32 | piece)
+                    if fits is None:
+                        if len(agreed) >= MOST_PAIRS:
+                            agreed.clear()
+                        fits = agreed[left << 32 | piece] = self._agree(left, piece)
+                    if fits:
+                        break
+                piece = shorter[piece]
+            if piece >= 0:
                 found.append(piece)
-                place += len(piece)
+                place += sizes[piece]
                 if place == len(word):
                     return found[1:]
-                piece = word[place:place + longest[place]]
+                piece = longest[place]
             else:
                 failed[place] = 1
                 piece = found.pop()
-                place -= len(piece)
-
-    def _word_ids(self, word: str) -> tuple[int, ...]:
-        ids = []
-        for piece in self.pieces(word):
-            if piece in self.piece_ids:
-                ids.append(self.piece_ids[piece])
-            else:
-                ids.extend(self.byte_ids[byte] for byte in piece.encode())
-        return tuple(ids)
+                place -= sizes[piece]
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.pieces(word)
+        if self.unknown in ids:
+            found, ids, place = ids, [], 0
+            for piece in found:
+                ids.extend([piece] if piece != self.unknown else [self.byte_ids[byte] for byte in word[place].encode()])
+                place += self.sizes[piece]
+        if len(word) <= LONGEST_KNOWN_WORD:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = tuple(ids)
+        return ids
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text, with the model's end id last."""
-        ids = []
-        for word in self.words.findall(self.model.normalize(text)):
-            # A very long word would only take the place of many that return.
-            ids.extend((self.word_ids if len(word) <= LONGEST_KNOWN_WORD else self._word_ids)(word))
-        return [*ids, self.model.eos_id()]
+        words = self.words.findall(self.model.normalize(text))
+        return [*chain.from_iterable(map(self.__getitem__, words)), self.model.eos_id()]
 
 
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:

@@ -73,7 +73,7 @@ def encoder() -> PieceEncoder:
 
 
 def test_pieces_are_those_of_merging(encoder):
-    rng, pieces = random.Random(8), [piece.replace("▁", " ") for piece in encoder.piece_ids]
+    rng, pieces = random.Random(8), [piece.replace("▁", " ") for piece in encoder.scores]
     # Made up for the test: control strings and characters that no piece holds.
     odd = ["a", "e", "th", " ", "   ", "\n", "é", "▁", "\0", "\U0001f600", "梦", "</s>", "<0x41>", "́", "1", "--"]
     texts = ["", " ", "a" * 50_000, " " * 20_000, "ab" * 20_000, "".join(rng.choices("etaoin", k=50_000))]
