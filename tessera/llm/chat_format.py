@@ -54,6 +54,22 @@ def _flatten(part: Column) -> Column:
         F.concat(F.lit("<|"), kind, F.lit("|>")))
 
 
+def _body(parts: Column) -> Column:
+    """A message's text: its parts one after another.
+
+    A control string can also arise where two texts meet, so it is escaped there too, as if
+    they had been one text.
+    """
+    told = F.filter(parts, lambda part: ~_is_text(part) | (F.length(part["text"]) > 0))
+
+    def meets(part: Column, i: Column) -> Column:
+        before = F.get(told, i - 1)
+        across = _is_text(before) & _is_text(part) & before["text"].endswith("<") & part["text"].startswith("|")
+        return F.concat(F.when((i > 0) & across, "\\").otherwise(""), _flatten(part))
+
+    return F.array_join(F.transform(told, meets), "")
+
+
 def format_conversations(messages: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
     """One row per conversation: its formatted text, loss spans and attachments.
 
@@ -71,7 +87,7 @@ def format_conversations(messages: DataFrame, loss_roles: Sequence[str] = ("assi
     parts = F.coalesce(F.col("parts").cast(PART_TYPE), F.array().cast(PART_TYPE))
     rows = messages.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("parts"),
-        F.array_join(F.transform(parts, _flatten), "").alias("body"),
+        _body(parts).alias("body"),
     )
     head = F.concat(F.lit(START), _escape_role(F.col("role")), F.lit("\n"))
     by_turn = Window.partitionBy("conv_id").orderBy("turn", "role", "body", F.to_json("parts"))
