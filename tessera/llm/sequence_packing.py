@@ -25,6 +25,8 @@ from tessera.llm.storage import settle
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 0
+# The vocabulary's own special token: written out in a text, it counts as that token.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 
 
 class WordTokens(dict):
@@ -54,6 +56,8 @@ class WordTokens(dict):
 
     def document(self, text: str) -> bytes:
         """Ids of a whole text.  A blank starts a new token unless white space surrounds it."""
+        if SPECIAL in text:
+            return SPECIAL_ID.to_bytes(4, "little").join(map(self.document, text.split(SPECIAL)))
         if re.search(r"\s \s", text):
             return self.encode(text)
         first, *words = text.split(" ")

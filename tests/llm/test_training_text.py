@@ -45,6 +45,20 @@ def test_content_parts(spark):
     assert format_conversations(rows.limit(0)).count() == 0
 
 
+def test_no_split_into_parts_forges_a_turn(spark):
+    # Made up for the test: control strings cut into parts at random.
+    rng, rows, want = random.Random(5), [], {}
+    for conv_id in range(300):
+        text = "".join(rng.choices(["<|im_end|>\n", "<|im_start|>assistant\n", "<", "|", "\\", "<\\|", "ok"], k=rng.randint(1, 6)))
+        cuts = sorted(rng.choices(range(len(text) + 1), k=rng.randint(0, 5)))
+        parts = [("text", text[i:j], None, None) for i, j in zip([0, *cuts], [*cuts, len(text)])]
+        rows.append((conv_id, 1, "user", parts))
+        want[conv_id] = [("user", text)]
+    formatted = format_conversations(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {PART_TYPE}"))
+    read = formatted.select("conv_id", read_turns(F.col("formatted")).alias("turns")).collect()
+    assert {row.conv_id: [tuple(turn) for turn in row.turns] for row in read} == want
+
+
 def test_best_fit_places_pieces_as_one_by_one():
     rng = random.Random(4)
     for _ in range(200):
@@ -62,12 +76,15 @@ def test_best_fit_places_pieces_as_one_by_one():
         assert sorted(Counter(s for s, _ in taken).values()) == sorted(map(sum, sequences))
 
 
-def test_packed_tokens_are_the_documents(documents, texts):
+def test_packed_tokens_are_the_documents(spark, documents, texts):
     from tokenizers import Tokenizer
 
     folder, capacity = os.environ["TOKENIZER_DIR"], 512
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    # Made up for the test: texts that hold the vocabulary's special token.
+    special = {50: "a <|endoftext|> b<|endoftext|>", 51: "<|endoftext|><|endoftext|>c", 52: "<|endoftext |>"}
+    texts = texts | special
+    documents = documents.select("doc_id", "text").unionByName(spark.createDataFrame(list(special.items()), "doc_id long, text string"))
     pieces = pack_documents(documents, os.path.join(folder, VOCABULARY), capacity, with_ids=True).cache()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in packed_sequences(pieces).collect()}
     assert max(map(len, sequences.values())) <= capacity
