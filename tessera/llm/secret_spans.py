@@ -9,6 +9,7 @@ better.  Both models are trained from labelled samples.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,9 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/=_-"
 LEAST_RANDOM = 16
 CANDIDATE = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{%d,}" % LEAST_RANDOM
 
+# Matches whose positions are summed up at once.
+BLOCK = 400
+
 SPAN = "array<struct<start:int,end:int,match:string>>"
 KINDS = ("assign", "access", "hex", "random")
 
@@ -68,22 +72,35 @@ def train_randomness(samples: DataFrame) -> RandomnessModel:
         for i in range(width**2)))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed a single time, however often it is used for list elements."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def locate(text: Column, pattern: str) -> Column:
     """Every leftmost non-overlapping match: start and end in code points, and the match."""
-    empty = F.array().cast(SPAN)
-
-    def step(spans: Column, i: Column) -> Column:
-        start = F.coalesce(F.try_element_at(spans["found"], F.lit(-1))["end"], F.lit(0)) + F.length(F.get(spans["gaps"], i))
-        match = F.get(spans["matches"], i)
-        span = F.struct(start.alias("start"), (start + F.length(match)).alias("end"), match.alias("match"))
-        return F.struct(spans["gaps"].alias("gaps"), spans["matches"].alias("matches"),
-                        F.concat(spans["found"], F.array(span)).alias("found"))
+    def ends(sizes: Column, start: Column) -> Column:
+        """Where each of some parts ends.  Each step copies the list, so it must stay short."""
+        return F.aggregate(sizes, F.array(start), lambda found, size: F.concat(
+            found, F.array(F.try_element_at(found, F.lit(-1)) + size)))
+
+    def place(block: Column, start: Column) -> Column:
+        sizes = F.transform(block, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["match"]), F.lit(0)))
+        return F.zip_with(block, F.slice(ends(sizes, start), 2, BLOCK), lambda p, end: F.struct(
+            (end - F.length(p["match"])).alias("start"), end.alias("end"), p["match"].alias("match")))
+
+    def place_all(blocks: Column) -> Column:
+        # Running sums go over blocks of matches first, then within each block.
+        sizes = F.transform(blocks, lambda block: F.aggregate(
+            block, F.lit(0), lambda total, p: total + F.length(p["gap"]) + F.coalesce(F.length(p["match"]), F.lit(0))))
+        return F.flatten(F.zip_with(blocks, F.slice(ends(sizes, F.lit(0)), 1, F.size(blocks)), place))
 
     # The text between matches and the matches alternate, which gives the positions.
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    begin = F.struct(F.split(text, pattern, -1).alias("gaps"), matches.alias("matches"), empty.alias("found"))
-    located = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), begin, step, lambda s: s["found"])
-    return F.when(text.rlike(pattern), located).otherwise(empty)
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    located = _once(pairs, lambda pairs: _once(
+        F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK)), lambda first: F.slice(pairs, first, BLOCK)), place_all))
+    # After the last match comes a gap alone.
+    return F.when(text.rlike(pattern), F.filter(located, lambda s: s["match"].isNotNull())).otherwise(F.array().cast(SPAN))
 
 
 def labelled_strings(documents: DataFrame, sample_documents: int = 20_000) -> DataFrame:
@@ -137,6 +154,6 @@ def secret_report(secrets: DataFrame) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return secrets.select(
-        "doc_id", *(count(kind) for kind in KINDS),
+        "doc_id", *(count(kind) for kind in KINDS[:3]),
         F.sha2(told(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
-        told(F.col("secrets")).alias("spans"))
+        told(F.col("secrets")).alias("spans"), count(KINDS[3]))
