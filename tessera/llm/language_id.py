@@ -115,19 +115,20 @@ def rows_per_language(counts: list[int], sample_documents: int) -> int:
     return max([1, *counts])
 
 
-def train_language_model(labelled: DataFrame, sample_documents: int = 6_000, seed: int = 0) -> ByteConvolution:
+def train_language_model(labelled: DataFrame, sample_documents: int = 6_000, seed: int = 0) -> ByteConvolution | None:
     """Train on one window from each of about ``sample_documents`` rows of (doc_id, text, lang).
 
     Every language with a labelled text is learned: rare ones give all their rows, and the
     others share what is left evenly.  Rows without text or language are skipped.  Rows and
     windows are drawn by a hash of the id, so a rerun draws the same ones; twice the sample,
     or two rows per language if that is more, is the most that the driver ever receives.
+    Without any labelled text there is no model.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & (F.length(F.trim("text")) > 0))
     draw = F.xxhash64("doc_id", F.lit(seed))
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.min(draw).alias("first")).collect()
     if not sizes:
-        raise ValueError("no labelled text to learn from")
+        return None
     most = rows_per_language([size["rows"] for size in sizes], sample_documents)
     shares = labelled.sparkSession.createDataFrame(
         [(size["lang"], max(1, size["rows"] // most), size["first"]) for size in sizes], "lang string, share long, first long")
@@ -149,10 +150,11 @@ def train_language_model(labelled: DataFrame, sample_documents: int = 6_000, see
     return model
 
 
-def identify_languages(documents: DataFrame, model: ByteConvolution, at_once: int = 32) -> DataFrame:
+def identify_languages(documents: DataFrame, model: ByteConvolution | None, at_once: int = 32) -> DataFrame:
     """One row per document: doc_id, lang_pred and score, the mean probability of its windows.
 
     Whole texts are read.  A null text, or one without any letter, is ``und`` with score 0.
+    Without a model, the language of all other texts is null, with score 0 too.
     Rows are judged one by one on their text alone; other columns are ignored.
     """
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,6 +177,8 @@ def identify_languages(documents: DataFrame, model: ByteConvolution, at_once: in
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                             F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+    if model is None:
+        return rows.select("doc_id", F.when(~F.col("lettered"), UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     return rows.mapInArrow(identify, "doc_id long, lang_pred string, score double")
 
 
@@ -184,7 +188,10 @@ def held_out(documents: DataFrame) -> DataFrame:
 
 
 def label_languages(documents: DataFrame) -> DataFrame:
-    """Train on documents that aren't held out and predict all: doc_id, held_out, lang_pred, score."""
+    """Train on documents that aren't held out and predict all: doc_id, held_out, lang_pred, score.
+
+    An empty table gives no rows; see ``identify_languages`` for one without labels.
+    """
     texts = documents.select("doc_id", "text", "lang")
     model = train_language_model(held_out(texts).where(~F.col("held_out")).drop("held_out"))
     return held_out(identify_languages(texts, model)).select("doc_id", "held_out", "lang_pred", "score")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.workspace import checkpoint_root
@@ -20,16 +20,29 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def own_id() -> Column:
+    """A document's doc_id or, where that is null, a negative one made from its text."""
+    return F.coalesce(F.col("doc_id").cast("long"), -1 - F.shiftrightunsigned(F.xxhash64("text"), 1))
+
+
+def identified(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``own_id`` as their doc_id, so that no two texts without an id share a verdict."""
+    return documents.withColumn("doc_id", own_id())
+
+
 def with_ids_in(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose doc_id is among ``ids`` (null matches null), all columns kept."""
-    wanted = ids.select(F.col("doc_id").alias("_wanted_id"))
-    return documents.join(wanted, documents["doc_id"].eqNullSafe(wanted["_wanted_id"]), "left_semi")
+    """The rows of ``documents`` whose ``own_id`` is among ``ids``; all columns kept."""
+    return _filtered(documents, ids, "left_semi")
 
 
 def without_ids_in(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose doc_id is not among ``ids`` (null matches null), all columns kept."""
-    unwanted = ids.select(F.col("doc_id").alias("_unwanted_id"))
-    return documents.join(unwanted, documents["doc_id"].eqNullSafe(unwanted["_unwanted_id"]), "left_anti")
+    """The rows of ``documents`` whose ``own_id`` is not among ``ids``; all columns kept."""
+    return _filtered(documents, ids, "left_anti")
+
+
+def _filtered(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    rows = documents.withColumn("_own_id", own_id())
+    return rows.join(ids.select(F.col("doc_id").alias("_own_id")), "_own_id", how).select(*documents.columns)
 
 
 def table(spark, folder: str, name: str) -> DataFrame:

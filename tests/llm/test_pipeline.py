@@ -28,3 +28,18 @@ def test_stages(spark):
     assert left == [{4, 5, 6}, {4, 5, 6, 20}, {4, 5, 6, 20, 21}, {3, 4, 5, 6, 20, 21}]
     packed = corpus_pipeline.run(spark, folder)
     assert {row.doc_id for row in packed.collect()} == set(texts) - left[-1]
+
+
+def test_odd_tables(spark):
+    item = prose(70, 40)
+    # Documents without an id: clean ones, one without letters, one with a benchmark item, and two equal ones.
+    texts = [prose(1, 60), prose(2, 60), "123", None, prose(3, 50) + " " + item, prose(4, 60), prose(4, 60).replace(" ", "\n")]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    folder = tempfile.mkdtemp(prefix="corpus-odd-")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs, empty = spark.createDataFrame([(None, text, None, "s", 1) for text in texts], schema), spark.createDataFrame([], schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs, empty = stage(spark, docs, folder), stage(spark, empty, folder)
+    left = [row.text for row in docs.collect()]
+    assert len(left) == 3 and {text.replace("\n", " ") for text in left} == {texts[0], texts[1], texts[5]}
+    assert corpus_pipeline.STAGES[-1][1](spark, empty, folder).count() == empty.count() == 0
