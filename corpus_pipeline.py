@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept.  Its result is written as
 Parquet and read again, so a stage can be rerun alone and nothing is computed twice.
+
+Documents without an id are judged one by one, by their texts.  Repeated rows with the same
+id and text share a verdict.  Empty tables, and tables without any language label, pass through.
 """
 
 from __future__ import annotations
@@ -17,29 +20,29 @@ from tessera.llm.jobs import vocabulary_file
 from tessera.llm.language_id import UNDETERMINED, label_languages
 from tessera.llm.near_duplicates import find_near_duplicates
 from tessera.llm.sequence_packing import pack_documents
-from tessera.llm.storage import table, with_ids_in, without_ids_in
+from tessera.llm.storage import identified, table, with_ids_in, without_ids_in
 from tessera.workspace import job_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no language: null texts and texts without a letter."""
-    unknown = label_languages(docs).where(F.col("lang_pred") == UNDETERMINED)
+    unknown = label_languages(identified(docs)).where(F.col("lang_pred") == UNDETERMINED)
     return without_ids_in(docs, unknown)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return with_ids_in(docs, find_exact_duplicates(docs).where("kept"))
+    return with_ids_in(docs, find_exact_duplicates(identified(docs)).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of similar texts."""
-    return without_ids_in(docs, find_near_duplicates(docs).where("not kept"))
+    return without_ids_in(docs, find_near_duplicates(identified(docs)).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return without_ids_in(docs, find_benchmark_overlaps(docs, table(spark, sf_dir, "benchmark")))
+    return without_ids_in(docs, find_benchmark_overlaps(identified(docs), table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
