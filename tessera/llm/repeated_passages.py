@@ -143,11 +143,11 @@ def _crowded_parts(pieces: DataFrame, length: int) -> DataFrame:
 def find_repeated_passages(documents: DataFrame, length: int = 200, crowd: int = CROWD) -> DataFrame:
     """``row`` and ``spans`` (array of start and end in bytes) of every text with repeats.
 
-    ``row`` is ``row_key`` of the document.  Spans may overlap or touch.  ``crowd`` is the
+    ``row`` is the document's identity (see ``ROW_KEY``).  Spans may overlap or touch.  ``crowd`` is the
     number of pieces beyond which an anchor is not left to one task; results do not depend on it.
     """
-    texts = documents.select(row_key().alias("row"), F.encode("text", "UTF-8").alias("text"))
-    pieces = settle(texts.mapInArrow(_cut(length), "row long, start array<int>, starts array<int>, "
+    texts = _texts(documents)
+    pieces = settle(texts.mapInArrow(_cut(length), f"row {ROW_KEY}, start array<int>, starts array<int>, "
                                                    "anchor array<long>, piece array<long>"))
     pieces = pieces.select("row", F.explode(F.arrays_zip("start", "starts", "anchor", "piece")).alias("p")).select("row", "p.*")
     anchors = pieces.groupBy("anchor").agg(
@@ -175,9 +175,13 @@ def find_repeated_passages(documents: DataFrame, length: int = 200, crowd: int =
         "start", (F.col("start") + F.col("starts") + (length - 1)).alias("end"))).alias("spans"))
 
 
-def row_key():
-    """A document's identity: rows share it only if they share id and text."""
-    return F.xxhash64("doc_id", "text")
+# A document's identity: rows share it only if they share id and text.
+ROW_KEY = "struct<doc_id:long,digest:long>"
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    """``row`` and ``text`` as bytes.  All joins with texts start from this, so Spark shuffles them once."""
+    return documents.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("row"), F.encode("text", "UTF-8").alias("text"))
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = 200, crowd: int = CROWD) -> DataFrame:
@@ -192,13 +196,13 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200, crowd: int
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = find_repeated_passages(rows, length, crowd)
-    joined = rows.withColumn("row", row_key()).join(found, "row", "left").select("doc_id", "text", "spans")
+    joined = _texts(rows).join(found, "row", "left").select("row.doc_id", "text", "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part, out = batch.slice(first, 500), []
-                for text, spans in zip(part.column("text").cast(pa.binary()), part.column("spans")):
+                for text, spans in zip(part.column("text"), part.column("spans")):
                     text, kept, removed, end = text.as_py(), [], [], 0
                     for span in sorted((s["start"], s["end"]) for s in spans.as_py() or ()):
                         if removed and span[0] <= removed[-1]["end"]:
