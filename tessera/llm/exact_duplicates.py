@@ -31,6 +31,11 @@ def without_white_space(text: Column) -> Column:
     return out
 
 
+def text_digest() -> Column:
+    """Hex digest of a document's text without white space."""
+    return F.sha2(without_white_space(F.col("text")), 256)
+
+
 def _big(value: int) -> Column:
     return F.lit(str(value)).cast("decimal(38,0)")
 

@@ -8,6 +8,7 @@ numpy, on the driver, from a bounded sample of labelled texts.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -115,14 +116,25 @@ def rows_per_language(counts: list[int], sample_documents: int) -> int:
     return max([1, *counts])
 
 
-def train_language_model(labelled: DataFrame, sample_documents: int = 6_000, seed: int = 0) -> ByteConvolution | None:
+def scrambled(windows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Windows in no language: half have their own bytes in random order, half random letters and digits."""
+    mixed = rng.permuted(windows, axis=1)
+    symbols = np.frombuffer((string.ascii_letters + string.digits + "+/ ").encode(), np.uint8)
+    for window in mixed[::2]:
+        window[:] = rng.choice(symbols[:rng.integers(16, len(symbols) + 1)], WINDOW)
+    return mixed
+
+
+def train_language_model(labelled: DataFrame, sample_documents: int = 6_000, seed: int = 0,
+                         learn_noise: bool = False) -> ByteConvolution | None:
     """Train on one window from each of about ``sample_documents`` rows of (doc_id, text, lang).
 
     Every language with a labelled text is learned: rare ones give all their rows, and the
     others share what is left evenly.  Rows without text or language are skipped.  Rows and
     windows are drawn by a hash of the id, so a rerun draws the same ones; twice the sample,
     or two rows per language if that is more, is the most that the driver ever receives.
-    Without any labelled text there is no model.
+    Without any labelled text there is no model.  With ``learn_noise`` the model also learns
+    what text in no language looks like, and calls it ``und``.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & (F.length(F.trim("text")) > 0))
     draw = F.xxhash64("doc_id", F.lit(seed))
@@ -144,9 +156,13 @@ def train_language_model(labelled: DataFrame, sample_documents: int = 6_000, see
     for window, row in zip(windows, rows):
         held = row["text"].encode()[:WINDOW]
         window[:len(held)] = np.frombuffer(held, np.uint8)
+    labels = np.array([languages.index(row["lang"]) for row in rows])
     rng = np.random.default_rng(seed)
+    if learn_noise:
+        windows, labels = np.concatenate([windows, scrambled(windows, rng)]), np.append(labels, np.full(len(rows), len(languages)))
+        languages = [*languages, UNDETERMINED]
     model = ByteConvolution.untrained(languages, rng)
-    model.train(windows, np.array([languages.index(row["lang"]) for row in rows]), rng)
+    model.train(windows, labels, rng)
     return model
 
 
@@ -187,11 +203,23 @@ def held_out(documents: DataFrame) -> DataFrame:
     return documents.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)))
 
 
-def label_languages(documents: DataFrame) -> DataFrame:
+def label_languages(documents: DataFrame, learn_noise: bool = False) -> DataFrame:
     """Train on documents that aren't held out and predict all: doc_id, held_out, lang_pred, score.
 
-    An empty table gives no rows; see ``identify_languages`` for one without labels.
+    An empty table gives no rows; see ``identify_languages`` for one without labels and
+    ``train_language_model`` for ``learn_noise``.
     """
     texts = documents.select("doc_id", "text", "lang")
-    model = train_language_model(held_out(texts).where(~F.col("held_out")).drop("held_out"))
+    model = train_language_model(held_out(texts).where(~F.col("held_out")).drop("held_out"), learn_noise=learn_noise)
     return held_out(identify_languages(texts, model)).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def without_language(documents: DataFrame, sure: float = 0.9) -> DataFrame:
+    """Documents in no known language: null texts, texts without a letter, and random strings.
+
+    A text with letters counts only if the network is ``sure`` on average over all its
+    windows, so that short, shouted or number-laden prose stays.  Without labelled
+    texts there is no network, and all texts with letters stay.
+    """
+    noise = (F.col("score") == 0) | (F.col("score") >= sure)
+    return label_languages(documents, learn_noise=True).where((F.col("lang_pred") == UNDETERMINED) & noise)

@@ -30,19 +30,10 @@ def identified(documents: DataFrame) -> DataFrame:
     return documents.withColumn("doc_id", own_id())
 
 
-def with_ids_in(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose ``own_id`` is among ``ids``; all columns kept."""
-    return _filtered(documents, ids, "left_semi")
-
-
 def without_ids_in(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose ``own_id`` is not among ``ids``; all columns kept."""
-    return _filtered(documents, ids, "left_anti")
-
-
-def _filtered(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     rows = documents.withColumn("_own_id", own_id())
-    return rows.join(ids.select(F.col("doc_id").alias("_own_id")), "_own_id", how).select(*documents.columns)
+    return rows.join(ids.select(F.col("doc_id").alias("_own_id")), "_own_id", "left_anti").select(*documents.columns)
 
 
 def table(spark, folder: str, name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import string
 import tempfile
 
 import corpus_pipeline
@@ -43,3 +45,20 @@ def test_odd_tables(spark):
     left = [row.text for row in docs.collect()]
     assert len(left) == 3 and {text.replace("\n", " ") for text in left} == {texts[0], texts[1], texts[5]}
     assert corpus_pipeline.STAGES[-1][1](spark, empty, folder).count() == empty.count() == 0
+
+
+def test_repeated_rows_leave_one(spark):
+    twice, schema = prose(1, 40), "doc_id long, text string, lang string"
+    docs = spark.createDataFrame([(1, twice, "a"), (1, twice, "a"), (1, prose(2, 40), "a"), (2, twice, None), (3, prose(3, 40), "a")], schema)
+    left = corpus_pipeline.drop_exact_duplicates(spark, docs, "").collect()
+    assert sorted((row.doc_id, row.text) for row in left) == sorted([(1, twice), (1, prose(2, 40)), (3, prose(3, 40))])
+
+
+def test_random_strings_go_and_prose_stays(spark):
+    # Made-up strings of random letters and digits, as broken downloads leave them.
+    rng = random.Random(5)
+    noise = {i: "".join(rng.choices(string.ascii_letters + string.digits, k=900)) for i in range(1000, 1010)}
+    clean = {i: prose(i, 60) for i in range(400)}
+    docs = spark.createDataFrame([(i, text, "xx" if i < 1000 else None) for i, text in (clean | noise).items()],
+                                 "doc_id long, text string, lang string")
+    assert {row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == set(clean)
