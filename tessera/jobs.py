@@ -22,6 +22,7 @@ from tessera.plans import restaurant as rm
 from tessera.plans import restaurant_checks as rc
 from tessera.plans import revenue_reports as rr
 from tessera.plans import star_checks as sc
+from tessera.plans import star_erasure as se
 from tessera.plans import viewing_reports as vr
 from tessera.plans import viewing_summaries as vs
 from tessera.plans import warehouse as wh
@@ -96,6 +97,14 @@ def add_export_to_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return add_export(spark, folder, src.csv_txns)
 
 
+def erase_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the star, then erase all viewers that the subscriber list lacks; what each year lost."""
+    src, folder = _viewing_sources(spark, tables_dir), workspace.new_version_folder(spark, "erased-star")
+    _star_builder(spark, tables_dir)(folder)
+    viewers = se.viewers_without_subscription(src.legacy_txns, src.csv_txns, src.subscribers)
+    return se.erase_viewers(spark, folder, src.legacy_txns, src.csv_txns, viewers)
+
+
 def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy and CSV transactions merged and de-duplicated; the legacy row wins."""
     src = _viewing_sources(spark, tables_dir)

@@ -94,6 +94,12 @@ def _priority() -> list[Column]:
     return [F.col("_priority"), F.col("source_row")]
 
 
+def usable_viewings(legacy: DataFrame, csv: DataFrame) -> DataFrame:
+    """All rows of both sources that can be staged, with ``place``: of rows with one key, the smallest is staged."""
+    usable = staging_candidates(legacy, csv).filter(F.col("_reason").isNull())
+    return usable.select(*STAGED_COLUMNS, F.struct(*_priority()).alias("place"))
+
+
 def stage_transactions(legacy: DataFrame, csv: DataFrame) -> DataFrame:
     """One row per (transaction_id, asset_id, streaming_date): legacy beats CSV, then lowest position."""
     usable = staging_candidates(legacy, csv).filter(F.col("_reason").isNull())
@@ -313,7 +319,7 @@ STAR_TABLES = ("dim_country", "dim_sport", "dim_date", "fact", "user_country_map
 
 
 def star_paths(folder: str) -> dict[str, str]:
-    names = STAR_TABLES + ("staged", "fact_cells", "staged_check", "load_report", "validation", "held_keys")
+    names = STAR_TABLES + ("staged", "fact_cells", "staged_check", "load_report", "validation", "held_keys", "erased_viewers")
     return {name: f"{folder.rstrip('/')}/{name}" for name in names}
 
 
