@@ -21,6 +21,7 @@ from tessera.plans import name_checks as nc
 from tessera.plans import restaurant as rm
 from tessera.plans import restaurant_checks as rc
 from tessera.plans import revenue_reports as rr
+from tessera.plans import server_keys as sk
 from tessera.plans import star_checks as sc
 from tessera.plans import star_erasure as se
 from tessera.plans import viewing_reports as vr
@@ -620,6 +621,14 @@ def update_keys_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_version(spark, "update-keys", out.tables, out.report)
 
 
+def repair_server_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every employee one server row of their own and move the visits there."""
+    model, paths = stored_model(spark, tables_dir), rm.model_paths(_model_folder(spark, tables_dir))
+    return sk.repair_server_keys(
+        spark, model, SourceTables(spark, tables_dir).visit_extract, read_table(spark, paths["numbered_lines"]),
+        read_table(spark, paths["employee_map"]), workspace.new_version_folder(spark, "server-keys"))
+
+
 # ---------------------------------------------------------------------------
 # published reports
 
