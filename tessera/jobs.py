@@ -24,6 +24,7 @@ from tessera.plans import revenue_reports as rr
 from tessera.plans import server_keys as sk
 from tessera.plans import star_checks as sc
 from tessera.plans import star_erasure as se
+from tessera.plans import viewing_forecast as vf
 from tessera.plans import viewing_reports as vr
 from tessera.plans import viewing_summaries as vs
 from tessera.plans import warehouse as wh
@@ -196,6 +197,11 @@ def viewing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vr.viewing_totals(stored_star(spark, tables_dir))
 
 
+def forecast_sport_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of each sport's weekly viewing hours for the calendar's last whole quarter, beside the actual ones."""
+    return vf.forecast_sport_hours(stored_star(spark, tables_dir))
+
+
 def _stored_summaries(spark: SparkSession, tables_dir: str, name: str, daily: DataFrame) -> DataFrame:
     """Store daily summaries, replacing those of an earlier run, and read them back."""
     folder = workspace.job_folder(spark, "viewing-summaries", workspace.fingerprint(tables_dir), name)
