@@ -501,9 +501,9 @@ def quarantine_invalid_visits(spark: SparkSession, tables_dir: str) -> DataFrame
     folder = workspace.new_version_folder(spark, "quarantine")
     # The rejected visits are stored first and read back, so the three valid tables
     # reuse them instead of each recomputing every rule.
-    rejected_path = f"{folder}/rejected_visit"
-    rc.quarantine_invalid_visits(model).write.mode("overwrite").parquet(rejected_path)
-    rejected = read_table(spark, rejected_path)
+    rc.quarantine_invalid_visits(model).write.mode("overwrite").parquet(f"{folder}/failed_rules")
+    rejected = read_table(spark, f"{folder}/failed_rules")
+    rejected.join(model.visit, "visit_id", "left").write.mode("overwrite").parquet(f"{folder}/rejected_visit")
     parts = rc.split_valid_visits(model, rejected)
     for name in ("visit", "order", "payment"):
         parts[name].write.mode("overwrite").parquet(f"{folder}/{name}")

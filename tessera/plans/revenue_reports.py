@@ -179,7 +179,12 @@ def server_workload(model: RestaurantModel) -> DataFrame:
 
     Visits without a server never meet the server table: they are dropped before the
     aggregation, which runs per server id before the (small) server table is joined.
+    Restaurants and customers are counted from distinct pairs, not from the joined rows.
     """
+    def distinct_per_server(column: str, name: str) -> DataFrame:
+        pairs = served.filter(F.col(column).isNotNull()).select("server_id", column).distinct()
+        return pairs.groupBy("server_id").agg(F.count(F.lit(1)).alias(name))
+
     served = model.visit.filter(F.col("server_id").isNotNull()).select("visit_id", "server_id", "rest_id", "cust_id")
     amounts = (
         served.join(model.order.select("order_id", "visit_id", "food_bill", "alcohol_bill"), "visit_id", "left")
@@ -188,13 +193,13 @@ def server_workload(model: RestaurantModel) -> DataFrame:
     )
     per_server = amounts.groupBy("server_id").agg(
         F.count_distinct("visit_id").alias("visits"),
-        F.count_distinct("rest_id").alias("restaurants"),
-        F.count_distinct("cust_id").alias("customers"),
         F.round(F.sum("net"), 2).cast("decimal(38,2)").alias("total_revenue"),
     )
     return (
         model.server.select("server_id", "server_name")
         .join(per_server, "server_id", "left")
+        .join(distinct_per_server("rest_id", "restaurants"), "server_id", "left")
+        .join(distinct_per_server("cust_id", "customers"), "server_id", "left")
         .select(
             "server_id", "server_name",
             F.coalesce("visits", F.lit(0)).cast("long").alias("visits"),

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tessera import jobs
+from tessera import jobs, workspace
 from tessera.plans import maintenance as mt
 from tessera.plans import restaurant_checks as rc
 from tessera.plans import star_checks as sc
@@ -156,3 +156,13 @@ def test_update_keys_cascade_and_refusal(spark, model):
     # a new key equal to a key that stays: refused
     taken = spark.createDataFrame([(1, 2)], "old_key long, new_key long")
     assert not mt.update_keys_cascade(spark, model, "restaurant", taken).tables
+
+
+def test_rejected_visits_keep_their_columns(spark, small_dir, model, monkeypatch):
+    folder = workspace.job_folder(spark, "quarantine", "columns")
+    monkeypatch.setattr(workspace, "new_version_folder", lambda spark, kind: folder)
+    rejected = {row.visit_id: row.failed_rules for row in jobs.quarantine_invalid_visits(spark, small_dir).collect()}
+    stored = spark.read.parquet(f"{folder}/rejected_visit")
+    assert set(stored.columns) == {*model.visit.columns, "failed_rules"}
+    assert rejected and {row.visit_id: row.failed_rules for row in stored.collect()} == rejected
+    assert stored.drop("failed_rules").select(*model.visit.columns).exceptAll(model.visit).count() == 0
