@@ -101,3 +101,10 @@ def test_visit_and_order_join_without_shuffle(spark, small_dir):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
     assert "Exchange" not in plan.split("== Physical Plan ==")[1].split("\n\n")[0]
+
+
+def test_fact_rows_are_dealt_once_for_numbering_and_storage(spark, small_dir):
+    cells = jobs.stored_star(spark, small_dir).fact.drop("fact_pk")
+    tree = _plan(wh.number_fact(cells)).split("\n\n")[0]
+    # The rows, the days' sizes, the running total of these, and the offsets sent to all tasks.
+    assert tree.count("Exchange") == 4 and tree.count("BroadcastExchange") == 1 and "SortMergeJoin" not in tree
