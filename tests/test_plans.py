@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tessera import jobs
 from tessera.plans import restaurant as rm
 from tessera.plans import warehouse as wh
+from tessera.plans.star_checks import staged_key_check
+from tessera.plans.star_load import store_staged
 from tessera.sources.tables import SourceTables
 
 
@@ -103,6 +105,21 @@ def test_visit_and_order_join_without_shuffle(spark, small_dir):
     assert "Exchange" not in plan.split("== Physical Plan ==")[1].split("\n\n")[0]
 
 
+def test_staging_key_check_reads_the_rows_where_they_lie(spark, tmp_path):
+    row = "'t' transaction_id, 'u' user_id, 'a' asset_id, DATE'2020-01-01' streaming_date, 5 minutes_streamed, 'd' device_type, 'csv' source_system"
+    twice = spark.sql(f"SELECT {row} UNION ALL SELECT {row}")
+    shuffles = []
+
+    def check(staged):
+        shuffles.append(_plan(staged.groupBy(*wh.STAGE_KEY).count()).count("Exchange"))
+        return staged_key_check(staged)
+
+    result = store_staged(spark, twice, str(tmp_path / "staged"), check).first()
+    assert shuffles == [0] and (result.duplicate_keys, result.passed) == (1, False)
+    assert spark.read.parquet(str(tmp_path / "staged")).count() == 2
+    assert not [table.name for table in spark.catalog.listTables() if table.name.startswith("staged_")]
+
+
 def test_fact_rows_are_dealt_once_for_numbering_and_storage(spark, small_dir):
     cells = jobs.stored_star(spark, small_dir).fact.drop("fact_pk")
     tree = _plan(wh.number_fact(cells)).split("\n\n")[0]
