@@ -125,3 +125,10 @@ def test_fact_rows_are_dealt_once_for_numbering_and_storage(spark, small_dir):
     tree = _plan(wh.number_fact(cells)).split("\n\n")[0]
     # The rows, the days' sizes, the running total of these, and the offsets sent to all tasks.
     assert tree.count("Exchange") == 4 and tree.count("BroadcastExchange") == 1 and "SortMergeJoin" not in tree
+
+
+def test_fact_cells_are_totalled_once(spark, small_dir):
+    src, star = SourceTables(spark, small_dir), jobs.stored_star(spark, small_dir)
+    staged = src.legacy_txns.select("transaction_id", "user_id", "asset_id", "streaming_date", "minutes_streamed", "device_type")
+    tree = _plan(wh.fact_cells(staged, star.user_country_map, star.asset_sport_map, star.dim_sport)).split("\n\n")[0]
+    assert tree.count("HashAggregate") == 2
