@@ -9,6 +9,7 @@ the (small) report rows, computed as Spark aggregates rather than on the driver.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -363,17 +364,30 @@ def viewing_totals(star: Star) -> DataFrame:
     All 16 choices of attributes are totalled in one pass over the fact.  ``level`` names the
     attributes of a row; the others are null.  Within a level, a null stands for an unknown
     sport, country or device.
+
+    A year's active days are the bits of six numbers.  So the fact shrinks to one row per year,
+    sport, country and device before it is totalled in every combination, and the days of
+    different years, which are never the same, add up.
     """
     sports = star.dim_sport.select("sport_pk", "sport_name")
     countries = star.dim_country.select("country_pk", "country_name")
-    rows = star.fact.withColumnRenamed("streaming_year", "year").join(sports, "sport_pk", "left").join(countries, "country_pk", "left")
-    # Days are totalled first, so that distinct ones need not be counted in every combination.
-    daily = rows.groupBy(*TOTAL_ATTRIBUTES, "date_pk").agg(
-        F.sum("streaming_event_count").alias("events"), F.sum("streaming_time_sec").alias("seconds"))
-    totals = daily.cube(*TOTAL_ATTRIBUTES).agg(
-        F.grouping_id().alias("_left_out"), F.sum("events").alias("total_events"),
+    place = "CAST((date_pk DIV 100 % 100 - 1) * 31 + date_pk % 100 - 1 AS INT)"
+    words = [f"_days_{i}" for i in range(6)]
+    measures = [F.sum("events").alias("events"), F.sum("seconds").alias("seconds")]
+    cells = star.fact.groupBy(F.col("streaming_year").alias("year"), "sport_pk", "country_pk", "device_type").agg(
+        F.sum("streaming_event_count").alias("events"), F.sum("streaming_time_sec").alias("seconds"),
+        *[F.bit_or(F.expr(f"IF({place} DIV 64 = {i}, shiftleft(1L, {place} % 64), 0L)")).alias(word) for i, word in enumerate(words)])
+    rows = cells.join(sports, "sport_pk", "left").join(countries, "country_pk", "left")
+    others = TOTAL_ATTRIBUTES[1:]
+    within_years = [["year", *some] for size in range(len(others) + 1) for some in combinations(others, size)]
+    yearly = rows.groupingSets(within_years, *TOTAL_ATTRIBUTES).agg(
+        F.grouping_id().alias("_others_out"), *measures, *[F.bit_or(word).alias(word) for word in words])
+    days = sum((F.bit_count(word) for word in words[1:]), F.bit_count(words[0]))
+    level = ["_others_out", *others]
+    totals = yearly.withColumn("days", days).groupingSets([["year", *level], level], "year", *level).agg(
+        (F.col("_others_out") + F.grouping("year") * 8).alias("_left_out"), F.sum("events").alias("total_events"),
         hours_from_seconds(F.sum("seconds")).cast("decimal(38,2)").alias("total_streaming_hours"),
-        F.count_distinct("date_pk").alias("active_days"))
+        F.sum("days").alias("active_days"))
     # The first attribute has the highest bit; a set bit means that it is left out.
     names = [F.when(F.col("_left_out").bitwiseAND(1 << place) == 0, name) for place, name in zip((3, 2, 1, 0), TOTAL_ATTRIBUTES)]
     return totals.select(F.concat_ws(",", *names).alias("level"), *TOTAL_ATTRIBUTES, "total_events",

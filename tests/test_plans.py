@@ -132,3 +132,9 @@ def test_fact_cells_are_totalled_once(spark, small_dir):
     staged = src.legacy_txns.select("transaction_id", "user_id", "asset_id", "streaming_date", "minutes_streamed", "device_type")
     tree = _plan(wh.fact_cells(staged, star.user_country_map, star.asset_sport_map, star.dim_sport)).split("\n\n")[0]
     assert tree.count("HashAggregate") == 2
+
+
+def test_viewing_totals_combine_no_single_days(spark, small_dir):
+    steps = _plan(jobs.viewing_totals(spark, small_dir)).split("\n\n")
+    combined = [step for step in steps if ") Expand" in step.strip().split("\n")[0]]
+    assert combined and not any("date_pk" in step for step in combined)
