@@ -59,14 +59,19 @@ def sport_audience_overlap(staged: DataFrame, asset_sport: DataFrame) -> DataFra
 def viewing_streaks(staged: DataFrame) -> DataFrame:
     """Each user's longest run of consecutive days with viewing, with their days and runs in all.
 
-    Of equally long runs the earliest counts.  Only distinct days are put in order, so a
-    user has at most one row for each day of the calendar, however much they watch.
+    Of equally long runs the earliest counts.  A user is reduced to the set of their days,
+    at most one for each day of the calendar however much they watch, and each set is looked
+    at on its own; so a task sorts no more than one row per user.
     """
-    days = _identified(staged).select("user_id", F.col("streaming_date").alias("day")).distinct()
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
-    # Days of one run lie equally far ahead of their places.
-    runs = days.withColumn("run", F.date_sub("day", place)).groupBy("user_id", "run").agg(
-        F.count(F.lit(1)).alias("length"), F.min("day").alias("first_day"))
-    return runs.groupBy("user_id").agg(
-        F.sum("length").alias("active_days"), F.count(F.lit(1)).alias("streaks"), F.max("length").cast("int").alias("longest_streak"),
-        F.min_by("first_day", F.struct(-F.col("length"), F.col("first_day"))).alias("streak_start"))
+    users = _identified(staged).groupBy("user_id").agg(F.array_sort(F.collect_set("streaming_date")).alias("days"))
+    # Where runs begin: the day before is not among the days.
+    begins = F.filter(
+        F.sequence(F.lit(0), F.size("days") - 1),
+        lambda i: (i == 0) | (F.get("days", i - 1) < F.date_sub(F.get("days", i), 1)))
+    runs = users.withColumn("begins", begins)
+    lengths = F.transform("begins", lambda begin, run: F.coalesce(F.get("begins", run + 1), F.size("days")) - begin)
+    longest = runs.withColumn("lengths", lengths).withColumn("longest", F.array_max("lengths"))
+    first_longest = F.get("begins", (F.array_position("lengths", F.col("longest")) - 1).cast("int"))
+    return longest.select(
+        "user_id", F.size("days").cast("long").alias("active_days"), F.size("begins").cast("long").alias("streaks"),
+        F.col("longest").alias("longest_streak"), F.get("days", first_longest).alias("streak_start"))

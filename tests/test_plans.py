@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera import jobs
 from tessera.plans import restaurant as rm
 from tessera.plans import warehouse as wh
+from tessera.plans.audience_reports import viewing_streaks
 from tessera.plans.star_checks import staged_key_check
 from tessera.plans.star_load import store_staged
 from tessera.sources.tables import SourceTables
@@ -138,3 +139,8 @@ def test_viewing_totals_combine_no_single_days(spark, small_dir):
     steps = _plan(jobs.viewing_totals(spark, small_dir)).split("\n\n")
     combined = [step for step in steps if ") Expand" in step.strip().split("\n")[0]]
     assert combined and not any("date_pk" in step for step in combined)
+
+
+def test_viewing_streaks_put_no_days_of_all_users_in_order(spark, small_dir):
+    staged = SourceTables(spark, small_dir).legacy_txns
+    assert "Window" not in _plan(viewing_streaks(staged))
