@@ -24,6 +24,11 @@ def test_assign_keys_dense_and_partition_independent(spark):
     assert sorted(r.k for r in started.collect()) == list(range(101, 101 + len(values)))
 
 
+def test_numbering_puts_few_rows_in_order_at_once(spark):
+    sizes = spark.range(300_000).groupBy(value_bucket(F.col("id"))).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 100_000
+
+
 def test_assign_keys_with_ties_broken_by_second_column(spark):
     rows = [(20240101, 2, "b"), (20240101, 1, None), (20240102, 0, "a"), (20240101, 1, "a")]
     df = spark.createDataFrame(rows, "d int, c int, dev string")
