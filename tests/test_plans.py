@@ -121,6 +121,13 @@ def test_staging_key_check_reads_the_rows_where_they_lie(spark, tmp_path):
     assert not [table.name for table in spark.catalog.listTables() if table.name.startswith("staged_")]
 
 
+def test_staged_rows_are_stored_small(spark, tmp_path):
+    rows = spark.range(5).selectExpr("'t' || id transaction_id", "'u' user_id", "'a' asset_id", "DATE'2020-01-01' streaming_date",
+                                     "5 minutes_streamed", "'d' device_type", "'csv' source_system")
+    store_staged(spark, rows, str(tmp_path / "staged"))
+    assert all(".zstd." in file.name for file in (tmp_path / "staged").glob("part-*"))
+
+
 def test_fact_rows_are_dealt_once_for_numbering_and_storage(spark, small_dir):
     cells = jobs.stored_star(spark, small_dir).fact.drop("fact_pk")
     tree = _plan(wh.number_fact(cells)).split("\n\n")[0]
@@ -135,6 +142,23 @@ def test_fact_cells_are_totalled_once(spark, small_dir):
     assert tree.count("HashAggregate") == 2
 
 
+def _shuffled_columns(df, key: str) -> list[str]:
+    """The columns that each shuffle by ``key`` moves, when no table is small enough to go to all tasks."""
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        steps = _plan(df.select("*")).split("\n\n")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return [next(line for line in step.splitlines() if line.startswith("Input")) for step in steps
+            if f"hashpartitioning({key}" in step]
+
+
+def test_staging_moves_no_source_names(spark, small_dir):
+    moved = _shuffled_columns(jobs.stage_transactions(spark, small_dir), "transaction_id")
+    assert len(moved) == 1 and "source_system" not in moved[0]
+
+
 def test_viewing_totals_combine_no_single_days(spark, small_dir):
     steps = _plan(jobs.viewing_totals(spark, small_dir)).split("\n\n")
     combined = [step for step in steps if ") Expand" in step.strip().split("\n")[0]]
