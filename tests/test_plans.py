@@ -154,6 +154,13 @@ def _shuffled_columns(df, key: str) -> list[str]:
             if f"hashpartitioning({key}" in step]
 
 
+def test_viewings_meet_their_users_without_the_asset(spark, small_dir):
+    src, star = SourceTables(spark, small_dir), jobs.stored_star(spark, small_dir)
+    cells = wh.fact_cells(src.legacy_txns, star.user_country_map, star.asset_sport_map, star.dim_sport)
+    moved = _shuffled_columns(cells, "_user_key")
+    assert len(moved) == 2 and not any("asset_id" in columns for columns in moved)
+
+
 def test_staging_moves_no_source_names(spark, small_dir):
     moved = _shuffled_columns(jobs.stage_transactions(spark, small_dir), "transaction_id")
     assert len(moved) == 1 and "source_system" not in moved[0]
