@@ -54,6 +54,13 @@ def test_added_exports_give_the_fact_of_a_full_load(spark, source):
     assert spark.read.parquet(wh.star_paths(folder)["validation"]).count() == 5
 
 
+def test_held_keys_are_stored_small(spark, tmp_path):
+    viewings = spark.sql("SELECT 't' transaction_id, 'a' asset_id, DATE'2020-01-01' streaming_date")
+    su.hold_viewing_keys(viewings, str(tmp_path), "first")
+    stored = [file.name for file in tmp_path.rglob("part-*")]
+    assert stored and all(".zstd." in name for name in stored)
+
+
 def test_only_years_that_gain_viewings_are_rewritten(spark, source):
     folder = load(spark, source, source.legacy_txns, source.csv_txns.where("false"))
     keys = {row.fact_pk: row.date_pk for row in wh.read_star(spark, folder).fact.collect()}
