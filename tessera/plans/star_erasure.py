@@ -21,7 +21,7 @@ from tessera.sources.sinks import read_table, refresh_table, stored_rows, write_
 
 KEY = list(wh.STAGE_KEY)
 # Pending tables that name viewers; they are emptied once the star has changed.
-PERSONAL = ("keys", "replaced")
+PERSONAL = ("named", "keys", "replaced")
 
 
 def viewers_without_subscription(legacy: DataFrame, csv: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -36,10 +36,13 @@ def _digest() -> Column:
 
 def _replaced_viewings(spark: SparkSession, area: str, viewings: DataFrame) -> DataFrame:
     """Store, per key that an erased viewer held, the viewing counted so far (``old``) and the next one (``new``)."""
-    listed = read_table(spark, pending_path(area, "erased"))
-    viewings = viewings.withColumn("viewer", _digest())
-    refresh_table(viewings.join(listed.filter("is_new"), "viewer", "left_semi").select(*KEY).distinct(), pending_path(area, "keys"))
-    rivals = viewings.join(read_table(spark, pending_path(area, "keys")), KEY, "left_semi").join(listed, "viewer", "left")
+    # Digests are taken once per viewer; viewings are then found by the much shorter ids.
+    seen = viewings.select("user_id").filter("user_id IS NOT NULL").distinct().withColumn("viewer", _digest())
+    refresh_table(seen.join(read_table(spark, pending_path(area, "erased")), "viewer").select("user_id", "is_new"),
+                  pending_path(area, "named"))
+    named = read_table(spark, pending_path(area, "named"))
+    refresh_table(viewings.join(named.filter("is_new"), "user_id", "left_semi").select(*KEY).distinct(), pending_path(area, "keys"))
+    rivals = viewings.join(read_table(spark, pending_path(area, "keys")), KEY, "left_semi").join(named, "user_id", "left")
     row = F.struct(*wh.STAGED_COLUMNS)
     # Viewers erased earlier do not count any more; min_by skips rows whose place is null.
     counted, stays = F.when(F.coalesce("is_new", F.lit(True)), F.col("place")), F.when(F.col("is_new").isNull(), F.col("place"))

@@ -65,6 +65,22 @@ def test_a_year_can_lose_all_its_viewings(spark):
     assert wh.read_star(spark, folder).fact.where("streaming_year = 2021").count() == 0
 
 
+def test_viewings_of_erased_viewers_are_found_by_id(spark, monkeypatch):
+    source, plans = SourceTables(spark, table_dir("sf0.001")), {}
+    store = se.refresh_table
+
+    def refresh(df, path):
+        # The first write counts: tables that name viewers are emptied at the end.
+        plans.setdefault(path.rsplit("/", 1)[-1], df._jdf.queryExecution().optimizedPlan().toString())
+        store(df, path)
+
+    folder = load(spark, source, source.legacy_txns, source.csv_txns)
+    monkeypatch.setattr(se, "refresh_table", refresh)
+    viewers = source.subscribers.select("user_id").limit(3)
+    se.erase_viewers(spark, folder, source.legacy_txns, source.csv_txns, viewers)
+    assert "sha2" in plans["named"] and "sha2" not in plans["keys"] + plans["replaced"]
+
+
 def test_job_reports_the_years_of_the_first_fact(spark):
     folder = table_dir("sf0.001")
     report = {row.streaming_year: row.events_before for row in jobs.erase_viewers(spark, folder).collect()}
