@@ -8,14 +8,13 @@ the (small) report rows, computed as Spark aggregates rather than on the driver.
 
 from __future__ import annotations
 
-import datetime as dt
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.measures import hours_from_seconds, ratio_half_up, round_half_up, whole_number_text
-from tessera.plans.warehouse import CALENDAR_END, CALENDAR_START, Star
+from tessera.plans.warehouse import Star
 
 def _hours() -> Column:
     return hours_from_seconds(F.sum("streaming_time_sec")).alias("total_streaming_hours")
@@ -161,28 +160,16 @@ def country_sport_matrix(star: Star, years: int = 3) -> DataFrame:
     )
 
 
-def active_users_by_country_year(
-    staged: DataFrame, star: Star, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
-) -> DataFrame:
+def active_users_by_country_year(viewer_years: DataFrame, star: Star) -> DataFrame:
     """Per known country and viewing year: distinct subscribers with any staged viewing.
 
-    Staged rows inside the calendar with a user count; a user belongs to the country
-    of the user-to-country map (one row per user), so users without a mapped, known
-    country are left out.  Rows are reduced to distinct (user, year) pairs first, with
-    partial aggregation, so a user with a very large share of the rows is one row per
-    task and year before the shuffle; counting rows per country then counts users.
+    ``viewer_years`` holds one row per user and year with a viewing.  A user belongs to
+    the country of the user-to-country map (one row per user), so users without a mapped,
+    known country are left out, and counting rows per country counts users.
     """
-    pairs = (
-        staged.filter(
-            (F.col("streaming_date") >= F.lit(start)) & (F.col("streaming_date") <= F.lit(end))
-            & F.col("user_id").isNotNull()
-        )
-        .select("user_id", F.year("streaming_date").cast("int").alias("year"))
-        .distinct()
-    )
     countries = star.user_country_map.select("user_id", F.col("country_id").alias("country_pk"))
     return (
-        pairs.join(countries, "user_id")
+        viewer_years.join(countries, "user_id")
         .join(star.dim_country, "country_pk")
         .groupBy("country_pk", "country_name", "year")
         .agg(F.count(F.lit(1)).alias("active_users"))

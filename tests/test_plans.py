@@ -135,6 +135,13 @@ def test_fact_rows_are_dealt_once_for_numbering_and_storage(spark, small_dir):
     assert tree.count("Exchange") == 4 and tree.count("BroadcastExchange") == 1 and "SortMergeJoin" not in tree
 
 
+def test_placed_cells_are_numbered_where_they_lie(spark, small_dir):
+    placed = jobs.stored_star(spark, small_dir).fact.drop("fact_pk").withColumn("place", F.lit(1))
+    tree = _plan(wh.number_placed(placed)).split("\n\n")[0]
+    # The days' sizes, the running total of these, and the offsets sent to all tasks.
+    assert tree.count("Exchange") == 3 and tree.count("BroadcastExchange") == 1
+
+
 def test_fact_cells_are_totalled_once(spark, small_dir):
     src, star = SourceTables(spark, small_dir), jobs.stored_star(spark, small_dir)
     staged = src.legacy_txns.select("transaction_id", "user_id", "asset_id", "streaming_date", "minutes_streamed", "device_type")

@@ -46,6 +46,17 @@ def test_reports_follow_a_rewritten_source(spark, own_dir):
     assert jobs.build_visits(spark, own_dir).count() == 50
 
 
+def test_active_users_stage_the_viewings_once(spark, own_dir, monkeypatch):
+    staged, stage = [], jobs.wh.stage_transactions
+    monkeypatch.setattr(jobs.wh, "stage_transactions", lambda *sources: staged.append(1) or stage(*sources))
+    first = jobs.active_users_by_country_year(spark, own_dir).collect()
+    assert len(staged) == 1 and first
+    # A star loaded without its viewers' years gives the same report.
+    _rewrite(spark, own_dir, "countries", lambda df: df)
+    jobs.load_star_schema(spark, own_dir)
+    assert jobs.active_users_by_country_year(spark, own_dir).collect() == first
+
+
 def test_star_refresh_drops_years_that_left_the_source(spark, own_dir):
     def facts():
         jobs.load_star_schema(spark, own_dir)
