@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import threading
 from decimal import Decimal
 
 import pytest
@@ -57,6 +58,20 @@ def test_active_users_stage_the_viewings_once(spark, own_dir, monkeypatch):
     assert jobs.active_users_by_country_year(spark, own_dir).collect() == first
 
 
+def test_both_models_load_at_the_same_time(spark, own_dir, monkeypatch):
+    both = threading.Barrier(2)
+
+    def meeting(load):
+        def run(*args, **kwargs):
+            both.wait(timeout=60)  # breaks if one load waits for the other to end
+            return load(*args, **kwargs)
+        return run
+
+    monkeypatch.setattr(jobs, "_load_star", meeting(jobs._load_star))
+    monkeypatch.setattr(jobs.rm, "load_restaurant_model", meeting(jobs.rm.load_restaurant_model))
+    assert [r for r in jobs.create_model_tables(spark, own_dir).collect() if r.conforms]
+
+
 def test_star_refresh_drops_years_that_left_the_source(spark, own_dir):
     def facts():
         jobs.load_star_schema(spark, own_dir)
